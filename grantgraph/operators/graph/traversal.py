@@ -67,26 +67,34 @@ def reachable(
     start rows of its group, with the fewest steps as ``dist``.
 
     ``group`` keys independent searches (one per seed or per pair) run in the same jobs.
+    Each hop's new vertices are checkpointed once; the visited set is the union of those
+    checkpointed layers, so no plan grows with the number of hops.
     """
     group = list(group or [])
-    visited = cut_lineage(start.select(*group, *VERTEX_KEY).distinct().withColumn(dist, F.lit(0)))
-    frontier = visited
+    keys = group + list(VERTEX_KEY)
+    layer = cut_lineage(start.select(*keys).distinct().withColumn(dist, F.lit(0)))
+    layers = [layer]
     for hop in range(1, depth + 1):
-        nxt = _step(frontier, adj, group)
-        nxt = nxt.join(visited.select(*group, *VERTEX_KEY), group + list(VERTEX_KEY), "left_anti")
-        nxt = cut_lineage(nxt.withColumn(dist, F.lit(hop)))
-        if nxt.isEmpty():
+        nxt = _step(layer, adj, group)
+        for seen in layers:
+            nxt = nxt.join(seen.select(*keys), keys, "left_anti")
+        layer = cut_lineage(nxt.withColumn(dist, F.lit(hop)))
+        if layer.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(nxt))
-        frontier = nxt
-    return visited
+        layers.append(layer)
+    out = layers[0]
+    for more in layers[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def _restrict_to_vertices(adj: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Keep only steps whose both ends are vertices of the graph."""
+    """Keep only steps whose both ends are vertices of the graph, materialized once so
+    that every hop reads the prepared adjacency instead of recomputing it."""
     k = vertices.select(*VERTEX_KEY)
     adj = adj.join(k, (adj["u_label"] == k["label"]) & (adj["u_id"] == k["id"]), "left_semi")
-    return adj.join(k, (adj["v_label"] == k["label"]) & (adj["v_id"] == k["id"]), "left_semi")
+    adj = adj.join(k, (adj["v_label"] == k["label"]) & (adj["v_id"] == k["id"]), "left_semi")
+    return cut_lineage(adj)
 
 
 def induced_edges(edges: DataFrame, keys: DataFrame, edge_labels=None) -> DataFrame:
@@ -200,30 +208,34 @@ def paths(
     steps = _restrict_to_vertices(
         adjacency(graph.edges, None, direction, keep_label=True), graph.vertices
     )
-    back = _restrict_to_vertices(
+    back = steps if reverse == direction else _restrict_to_vertices(
         adjacency(graph.edges, None, reverse, keep_label=True), graph.vertices
     )
 
     # distance of every vertex to each pair's target, following edges backwards
-    dist = cut_lineage(
+    keys = ["pair", *VERTEX_KEY]
+    layer = cut_lineage(
         p.select("pair", F.col("pair.dst_label").alias("label"), F.col("pair.dst_id").alias("id"),
                  F.lit(0).alias("d"))
     )
-    frontier = dist
-    limit = depth - 1 if mode == "all" else depth
-    for hop in range(1, limit + 1):
-        f = frontier.select("pair", F.col("label").alias("_f_label"), F.col("id").alias("_f_id"))
+    layers = [layer]
+    for hop in range(1, depth + 1):
+        f = layer.select("pair", F.col("label").alias("_f_label"), F.col("id").alias("_f_id"))
         nxt = f.join(
             back,
             (f["_f_label"] == back["u_label"]) & (f["_f_id"] == back["u_id"])
             & (f["pair.label"].isNull() | (f["pair.label"] == back["label"])),
         ).select("pair", F.col("v_label").alias("label"), F.col("v_id").alias("id")).distinct()
-        nxt = nxt.join(dist.select("pair", *VERTEX_KEY), ["pair", *VERTEX_KEY], "left_anti")
-        nxt = cut_lineage(nxt.withColumn("d", F.lit(hop)))
-        if nxt.isEmpty():
+        for seen in layers:
+            nxt = nxt.join(seen.select(*keys), keys, "left_anti")
+        layer = cut_lineage(nxt.withColumn("d", F.lit(hop)))
+        if layer.isEmpty():
             break
-        dist = cut_lineage(dist.unionByName(nxt))
-        frontier = nxt
+        layers.append(layer)
+    dist = layers[0]
+    for more in layers[1:]:
+        dist = dist.unionByName(more)
+    dist = cut_lineage(dist)
 
     start = p.select(
         "pair",
@@ -232,8 +244,6 @@ def paths(
         F.col("pair.src_id").alias("id"),
     )
     start = start.join(dist, ["pair", *VERTEX_KEY], "inner")
-    if mode == "shortest":
-        start = start.where(F.col("d") <= depth)
     done = start.where(
         (F.col("label") == F.col("pair.dst_label")) & (F.col("id") == F.col("pair.dst_id"))
     )
