@@ -206,3 +206,11 @@ def patent_row_range(spark: SparkSession, tables_dir: str, start: int = 100, end
     from grantgraph.sources.delimited import scan_row_range
 
     return scan_row_range(read_table(spark, tables_dir, "patent"), start, end)
+
+
+def similar_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean patent's ten most similar patents by TF-IDF cosine."""
+    from grantgraph.operators.terms import latest_clean_documents, similar_documents, term_weights
+
+    weights = term_weights(latest_clean_documents(read_table(spark, tables_dir, "patent")))
+    return similar_documents(weights, k=10)
