@@ -144,3 +144,19 @@ def latest_versions(patents: DataFrame, file_order: tuple[str, ...] = ()) -> Dat
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
         .select(*[F.col("_row")[c].alias(c) for c in cols])
     )
+
+
+def project_columns(df: DataFrame, columns) -> DataFrame:
+    """Keep the named columns, in the given order (pruned down to the scan)."""
+    return df.select(*columns)
+
+
+def drop_null_rows(df: DataFrame) -> DataFrame:
+    """Drop rows with a NULL in any column; an empty array is not NULL and survives."""
+    return df.dropna(how="any")
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Make a table queryable from Spark SQL under ``name`` (a session temporary view)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -13,12 +13,15 @@ takes the value of the last event that set it. That is three keyed aggregations
 joins, so a key with a huge number of changes is combined map-side.
 
 Edges are folded per vertex pair, because an added edge's id depends on deletes before
-it. Only pairs that have changes are folded (with ``applyInPandas``); all other edges
-pass through an anti-join untouched.
+it. Only pairs that have changes are folded: their stored edges and changes are hashed
+by pair, sorted, and walked pair by pair inside ``mapInPandas`` (one Python call per
+Arrow batch, not per pair); all other edges pass through an anti-join untouched.
 """
 
 from __future__ import annotations
 
+from typing import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,19 +133,23 @@ def apply_vertex_changes(
 
 
 def _fold_pair(props: list[str], prop_types: dict):
-    def fold(rows: pd.DataFrame) -> pd.DataFrame:
-        stored = rows[rows["_kind"] == "edge"]
-        live: list[dict] = [
+    """The per-pair fold: stored edges of one vertex pair, then its changes in order."""
+
+    def present(v) -> bool:
+        return v is not None and not (isinstance(v, float) and v != v)
+
+    def fold(records: list[dict]) -> list[dict]:
+        live = [
             {"label": r["label"], "edge_id": int(r["edge_id"]), **{p: r[p] for p in props}}
-            for _, r in stored.iterrows()
+            for r in records if r["_kind"] == "edge"
         ]
-        changes = rows[rows["_kind"] == "change"].sort_values(["_at", "_cid"])
-        for _, c in changes.iterrows():
-            label = c["label"] if pd.notna(c["label"]) else None
-            eid = int(c["edge_id"]) if pd.notna(c["edge_id"]) else None
+        changes = sorted((r for r in records if r["_kind"] == "change"), key=lambda r: (r["_at"], r["_cid"]))
+        for c in changes:
+            label = c["label"] if present(c["label"]) else None
+            eid = int(c["edge_id"]) if present(c["edge_id"]) else None
             action = c["action"]
             if action == "add":
-                if label is None or not bool(c["_ends_ok"]):
+                if label is None or not c["_ends_ok"]:
                     continue
                 top = max((e["edge_id"] for e in live if e["label"] == label), default=0)
                 live.append({"label": label, "edge_id": top + 1, **{p: c[p] for p in props}})
@@ -157,7 +164,7 @@ def _fold_pair(props: list[str], prop_types: dict):
             elif action == "update":
                 for e in picked:
                     for p in props:
-                        if pd.notna(c[p]):
+                        if present(c[p]):
                             e[p] = c[p]
             elif action == "drop":
                 named = set(c["props"]) if c["props"] is not None else set()
@@ -165,27 +172,56 @@ def _fold_pair(props: list[str], prop_types: dict):
                     for p in props:
                         if p in named:
                             e[p] = None
-        first = rows.iloc[0]
-        out = pd.DataFrame(
-            [
-                {
-                    "src_label": first["src_label"], "src_id": first["src_id"],
-                    "dst_label": first["dst_label"], "dst_id": first["dst_id"],
-                    **e,
-                }
-                for e in live
-            ],
-            columns=list(EDGE_KEY) + props,
-        )
-        for p in props:
-            if prop_types[p] in ("int", "bigint"):
-                out[p] = out[p].astype("Int64")
-        out["edge_id"] = out["edge_id"].astype("int64")
-        return out
+        first = records[0]
+        pair = {c: first[c] for c in EDGE_PAIR}
+        return [{**pair, **e} for e in live]
 
     return fold
 
 
+def _fold_sorted_partitions(fold, columns: list[str], int_props: list[str]):
+    """Run ``fold`` over each vertex pair of partitions sorted by pair; a pair may span
+    Arrow batches, so the last, possibly incomplete pair of a batch waits for the next."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[dict] = []
+
+        def emit(rows: list[dict]) -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=columns)
+            for p in int_props:
+                out[p] = out[p].astype("Int64")
+            out["edge_id"] = out["edge_id"].astype("int64")
+            return out
+
+        for batch in batches:
+            records = pending + batch.to_dict("records")
+            pending = []
+            if not records:
+                continue
+            last = tuple(records[-1][c] for c in EDGE_PAIR)
+            done: list[dict] = []
+            group: list[dict] = []
+            current = None
+            for r in records:
+                key = tuple(r[c] for c in EDGE_PAIR)
+                if key == last:
+                    pending.append(r)
+                    continue
+                if key != current and group:
+                    done.extend(fold(group))
+                    group = []
+                current = key
+                group.append(r)
+            if group:
+                done.extend(fold(group))
+            if done:
+                yield emit(done)
+        if pending:
+            yield emit(fold(pending))
+
+    return run
+
+
 def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame) -> DataFrame:
     """The final edge table after an edge change log (see the module notes)."""
     props = [c for c in edges.columns if c not in EDGE_KEY]
@@ -226,5 +262,10 @@ def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame
         + [StructField(p, edges.schema[p].dataType) for p in props]
     )
     types = {p: edges.schema[p].dataType.simpleString() for p in props}
-    folded = both.groupBy(*EDGE_PAIR).applyInPandas(_fold_pair(props, types), out_schema)
+    int_props = [p for p in props if types[p] in ("int", "bigint", "smallint", "tinyint")]
+    ordered = both.repartition(*EDGE_PAIR).sortWithinPartitions(*EDGE_PAIR)
+    folded = ordered.mapInPandas(
+        _fold_sorted_partitions(_fold_pair(props, types), out_schema.fieldNames(), int_props),
+        out_schema,
+    )
     return untouched.unionByName(folded)

@@ -47,3 +47,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings for large runs: adaptive execution re-plans joins from runtime sizes, splits
+# skewed join partitions (a hub owner or hub vertex), and merges small shuffle partitions.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Apply ``SCALE_SETTINGS`` to a session (runtime SQL settings only)."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
