@@ -21,7 +21,11 @@ def _stop_words_literal() -> str:
 
 
 def read_sql(name: str) -> str:
-    text = (_HERE / f"{name}.sql").read_text()
+    return expand_sql((_HERE / f"{name}.sql").read_text())
+
+
+def expand_sql(text: str) -> str:
+    """Expand the shared placeholders in a SQL text."""
     if "{{clean_rows}}" in text:
         text = text.replace("{{clean_rows}}", (_HERE / "clean_rows.sql").read_text().strip())
     if "{{stop_words}}" in text:
