@@ -6,7 +6,7 @@ holding a large share of links costs one partial row per task, not a hot reducer
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.functions.fields import year_month_key
@@ -124,3 +124,43 @@ def assignee_name_variants(assignees: DataFrame) -> DataFrame:
         )
         .where(F.col("ids") >= 2)
     )
+
+
+def feed_lateness(patents: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per weekly file: rows, rows whose grant date lies more than ``late_days`` before the
+    file's own date (late deliveries), and the largest lag in days.
+
+    The file date comes from the name ``ipgYYMMDD.xml``; grant dates that are not real
+    calendar dates ('2009-02-30') have no lag and are never late.
+    """
+    file_date = F.try_to_timestamp(
+        F.concat(F.lit("20"), F.regexp_extract("filename", r"^ipg(\d{6})", 1)), F.lit("yyyyMMdd")
+    ).cast("date")
+    grant = F.try_to_timestamp(F.substring("date", 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+    lag = F.datediff(file_date, grant)
+    return (
+        patents.select("filename", file_date.alias("file_date"), lag.alias("lag"))
+        .groupBy("filename", "file_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("lag") > late_days, 1)).alias("late_rows"),
+            F.max("lag").cast("int").alias("max_lag_days"),
+        )
+    )
+
+
+def top_names_merged(named_links: DataFrame, k: int = 10) -> DataFrame:
+    """Owner names merged by their normal form: links, distinct owner ids and spellings per
+    form, the ``k`` forms with most links (ties by form), with ``rank``."""
+    keyed = named_links.where(F.col("assignee").isNotNull()).select(
+        name_key("assignee").alias("name_key"), "assignee_id", "assignee"
+    )
+    counts = keyed.groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_distinct("assignee_id").alias("ids"),
+        F.count_distinct("assignee").alias("spellings"),
+    )
+    top = top_k(counts, [F.desc("count"), F.asc("name_key")], k)
+    # only the k rows of the top-k reach the un-partitioned ranking window
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("name_key")))
+    return top.select(rank.cast("int").alias("rank"), "name_key", "count", "ids", "spellings")

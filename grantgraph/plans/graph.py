@@ -325,3 +325,25 @@ def apply_edge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_path(spark, "edges_after_changes")
     e.write.partitionBy("label").parquet(out)
     return spark.read.schema(g.edges.schema).option("basePath", out).parquet(out).select(*EDGE_KEY, *g.edge_properties)
+
+
+def citation_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per citing grant year: citations between dated patents, the mean, smallest and largest
+    gap in years to the cited patent, and how many cite a later patent."""
+    g = stored_graph(spark, tables_dir)
+    dated = g.vertices.where((F.col("label") == "PATENT") & F.col("year").isNotNull()).select("id", "year")
+    citing = dated.select(F.col("id").alias("src_id"), F.col("year").alias("src_year"))
+    cited = dated.select(F.col("id").alias("dst_id"), F.col("year").alias("dst_year"))
+    cites = g.edges.where(
+        (F.col("label") == "CITES") & (F.col("src_label") == "PATENT") & (F.col("dst_label") == "PATENT")
+    ).select("src_id", "dst_id")
+    lag = cites.join(citing, ["src_id"]).join(cited, ["dst_id"]).select(
+        F.col("src_year").alias("year"), (F.col("src_year") - F.col("dst_year")).alias("lag")
+    )
+    return lag.groupBy("year").agg(
+        F.count(F.lit(1)).alias("citations"),
+        F.avg("lag").alias("mean_lag"),
+        F.min("lag").cast("int").alias("min_lag"),
+        F.max("lag").cast("int").alias("max_lag"),
+        F.count(F.when(F.col("lag") < 0, 1)).alias("forward"),
+    )

@@ -214,3 +214,13 @@ def similar_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     weights = term_weights(latest_clean_documents(read_table(spark, tables_dir, "patent")))
     return similar_documents(weights, k=10)
+
+
+def late_patent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly file, how many rows arrived more than a week after their grant date."""
+    return reports.feed_lateness(read_table(spark, tables_dir, "patent"), 7)
+
+
+def top_assignees_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten owners with most links after merging spelling variants of one name."""
+    return reports.top_names_merged(_named_links(spark, tables_dir), 10)
