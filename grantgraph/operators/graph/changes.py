@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from grantgraph.operators.graph.load import drop_dangling
 from grantgraph.operators.graph.model import EDGE_KEY, EDGE_PAIR, VERTEX_KEY
+from grantgraph.session import cut_lineage
 
 ACTIONS = ("add", "update", "delete", "drop")
 
@@ -70,7 +71,13 @@ def vertex_change_state(vertices: DataFrame, changes: DataFrame) -> DataFrame:
             )
         ).alias("first_add"),
     )
-    base = vertices.select(*VERTEX_KEY).distinct().withColumn("in_base", F.lit(True))
+    # only the stored keys that have changes are looked up, never the whole vertex table
+    base = (
+        vertices.select(*VERTEX_KEY)
+        .join(born.select(*VERTEX_KEY), list(VERTEX_KEY), "left_semi")
+        .distinct()
+        .withColumn("in_base", F.lit(True))
+    )
     state = born.join(base, list(VERTEX_KEY), "left").select(
         *VERTEX_KEY,
         (F.col("in_base").isNotNull() & F.col("last_del").isNull()).alias("from_base"),
@@ -111,15 +118,24 @@ def apply_vertex_changes(
     vertex is added again later: edges only ever reference stored vertices here.
     """
     props = [c for c in vertices.columns if c not in VERTEX_KEY]
-    state = vertex_change_state(vertices, changes)
-    v = vertices.join(state, list(VERTEX_KEY), "full_outer")
-    v = v.where(F.coalesce(F.col("present"), F.lit(True))).select(
-        *VERTEX_KEY,
-        *[
-            F.when(F.col("_s_" + p).isNotNull(), F.col("_s_" + p)["v"]).otherwise(F.col(p)).alias(p)
-            for p in props
-        ],
+    # materialized once: it feeds the anti-join, the semi-join and the merge below
+    state = cut_lineage(vertex_change_state(vertices, changes))
+    changed = state.select(*VERTEX_KEY)
+    # untouched vertices pass through an anti-join; only changed keys meet their stored row
+    untouched = vertices.join(changed, list(VERTEX_KEY), "left_anti")
+    stored = vertices.join(changed, list(VERTEX_KEY), "left_semi")
+    resolved = (
+        state.where(F.col("present"))
+        .join(stored, list(VERTEX_KEY), "left")
+        .select(
+            *VERTEX_KEY,
+            *[
+                F.when(F.col("_s_" + p).isNotNull(), F.col("_s_" + p)["v"]).otherwise(F.col(p)).alias(p)
+                for p in props
+            ],
+        )
     )
+    v = untouched.unionByName(resolved)
     deleted = (
         changes.where(
             (F.col("action") == "delete") & F.col("label").isNotNull() & F.col("id").isNotNull()

@@ -66,7 +66,12 @@ def add_edges(
         & F.col("label").isNotNull()
     ).select(*EDGE_GROUP, F.col(order).alias("_order"), *_payload(adds, edges, props))
     a = drop_dangling(a, vertices, "drop")
-    top = edges.groupBy(*EDGE_GROUP).agg(F.max("edge_id").alias("_m"))
+    groups = a.select(*EDGE_GROUP).distinct()
+    top = (
+        edges.join(groups, list(EDGE_GROUP), "left_semi")
+        .groupBy(*EDGE_GROUP)
+        .agg(F.max("edge_id").alias("_m"))
+    )
     a = a.join(top, list(EDGE_GROUP), "left")
     w = Window.partitionBy(*EDGE_GROUP).orderBy("_order")
     new = a.withColumn(

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from grantgraph.functions.text import array_to_string
 from grantgraph.operators import cleaning, reports
 from grantgraph.session import new_work_path
-from grantgraph.sources.delimited import scan_csv, sink_csv
+from grantgraph.operators.sketches import approx_distinct_by, frequent_values
+from grantgraph.operators.terms import (
+    latest_clean_documents,
+    similar_documents,
+    term_weights,
+    word_vectors,
+)
+from grantgraph.sources.delimited import scan_csv, scan_row_range, sink_csv
 from grantgraph.sources.tables import read_table
 
 GRAPH_FIRST_YEAR = 2008
@@ -170,15 +177,11 @@ def dedupe_raw_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_assignees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner names with at least 1% of the named links, from a bounded-memory summary."""
-    from grantgraph.operators.sketches import frequent_values
-
     return frequent_values(_named_links(spark, tables_dir), "assignee", phi=0.01, k=2000)
 
 
 def approx_distinct_owners_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct owner ids linked to clean patents, per year."""
-    from grantgraph.operators.sketches import approx_distinct_by
-
     links = cleaning.clean_links(
         read_table(spark, tables_dir, "patent_assignee"), _clean(spark, tables_dir), ("year",)
     )
@@ -189,29 +192,21 @@ def approx_distinct_owners_by_year(spark: SparkSession, tables_dir: str) -> Data
 
 def patent_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every term of every latest clean patent version."""
-    from grantgraph.operators.terms import latest_clean_documents, term_weights
-
     return term_weights(latest_clean_documents(read_table(spark, tables_dir, "patent")))
 
 
 def patent_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A word embedding learned from the content words of clean patents."""
-    from grantgraph.operators.terms import word_vectors
-
     return word_vectors(patent_tokens(spark, tables_dir).select("words"))
 
 
 def patent_row_range(spark: SparkSession, tables_dir: str, start: int = 100, end: int = 150) -> DataFrame:
     """Raw patent rows numbered 100 to 149 within their file, with ``row_number``."""
-    from grantgraph.sources.delimited import scan_row_range
-
     return scan_row_range(read_table(spark, tables_dir, "patent"), start, end)
 
 
 def similar_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean patent's ten most similar patents by TF-IDF cosine."""
-    from grantgraph.operators.terms import latest_clean_documents, similar_documents, term_weights
-
     weights = term_weights(latest_clean_documents(read_table(spark, tables_dir, "patent")))
     return similar_documents(weights, k=10)
 
