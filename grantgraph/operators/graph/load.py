@@ -7,10 +7,11 @@ so that text which is not a number becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.graph.model import EDGE_GROUP, EDGE_KEY, VERTEX_KEY
+from grantgraph.operators.ranking import number_within_groups
 
 TYPE_NAMES = {"INT": "int", "STRING": "string", "BIGINT": "bigint", "DOUBLE": "double"}
 
@@ -53,16 +54,14 @@ def load_vertices(df: DataFrame, label: str, id_column, properties: dict | None
 
 def number_edges(edges: DataFrame, order: list[str] | None = None, start: Column | None = None) -> DataFrame:
     """Give edges of each ``(src, dst, label)`` the ids 1, 2, ... ordered by ``order``
-    (default: the property columns), or ``start + 1``, ... when ``start`` is a column."""
+    (default: the property columns, NULL first), or ``start + 1``, ... when ``start`` is a
+    column. Skew-safe: many copies of one edge are numbered across tasks."""
     props = [c for c in edges.columns if c not in EDGE_KEY]
-    order_cols = [F.col(c).asc_nulls_first() for c in (order if order is not None else props)]
-    if not order_cols:
-        order_cols = [F.col("src_id")]
-    w = Window.partitionBy(*EDGE_GROUP).orderBy(*order_cols)
-    rn = F.row_number().over(w).cast("bigint")
+    order_cols = list(order if order is not None else props)
+    numbered = number_within_groups(edges.drop("edge_id"), list(EDGE_GROUP), order_cols, "edge_id")
     if start is not None:
-        rn = rn + start
-    return edges.withColumn("edge_id", rn).select(*EDGE_KEY, *props)
+        numbered = numbered.withColumn("edge_id", F.col("edge_id") + start)
+    return numbered.select(*EDGE_KEY, *props)
 
 
 def drop_dangling(edges: DataFrame, vertices: DataFrame, on_dangling: str = "drop") -> DataFrame:

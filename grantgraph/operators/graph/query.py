@@ -86,10 +86,16 @@ def count_by_label(df: DataFrame) -> DataFrame:
 
 
 def count_edges_between(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each distinct pair row (with optional label filter), its number of edges; 0 if none."""
+    """For each distinct pair row (with optional label filter), its number of edges; 0 if none.
+
+    Edges of the asked pairs are first counted per ``(src, dst, label)``, so many parallel
+    edges of one pair become one count before they meet the pair table.
+    """
     pcols = list(EDGE_PAIR) + ["label"]
     p = pairs.select(*pcols).distinct()
-    e = with_prefix(edges.select(*EDGE_GROUP), EDGE_GROUP, "_e_")
+    asked = edges.join(p.select(*EDGE_PAIR).distinct(), list(EDGE_PAIR), "left_semi")
+    counted = asked.groupBy(*EDGE_GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    e = with_prefix(counted, list(EDGE_GROUP) + ["_n"], "_e_")
     cond = F.lit(True)
     for c in EDGE_PAIR:
         cond = cond & (p[c] == e["_e_" + c])
@@ -97,7 +103,7 @@ def count_edges_between(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     return (
         p.join(e, cond, "left")
         .groupBy(*pcols)
-        .agg(F.count(e["_e_label"]).alias("count"))
+        .agg(F.coalesce(F.sum(e["_e__n"]), F.lit(0)).cast("bigint").alias("count"))
     )
 
 
