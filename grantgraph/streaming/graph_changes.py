@@ -15,6 +15,7 @@ replayed batch overwrites its own folders, so restarts neither skip nor repeat c
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,13 @@ def merge_vertex_changes(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     timeout: float | None = None,
+    buckets: int = 16,
 ):
-    """Run the upsert stream over change files arriving in ``changes_source``."""
+    """Run the upsert stream over change files arriving in ``changes_source``.
+
+    The change history is stored by batch and by a hash bucket of the vertex key, so a
+    batch reads back only the history of the buckets it touches.
+    """
     state = state_dir.rstrip("/")
     reader = spark.readStream.schema(changes_schema)
     if max_files_per_trigger:
@@ -41,16 +47,23 @@ def merge_vertex_changes(
     stream = reader.parquet(changes_source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/log/batch_id={batch_id}")
+        bucket = F.pmod(F.xxhash64("label", "id"), F.lit(buckets)).cast("int")
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{state}/log/batch_id={batch_id}"
+        )
         session = batch.sparkSession
-        log = session.read.option("basePath", f"{state}/log").parquet(f"{state}/log")
-        log = log.where(F.col("batch_id") <= batch_id).drop("batch_id")
+        mine = session.read.parquet(f"{state}/log/batch_id={batch_id}")
         touched = (
-            session.read.parquet(f"{state}/log/batch_id={batch_id}")
-            .where(F.col("label").isNotNull() & F.col("id").isNotNull())
-            .select(*VERTEX_KEY)
+            mine.where(F.col("label").isNotNull() & F.col("id").isNotNull())
+            .select(*VERTEX_KEY, "bucket")
             .distinct()
         )
+        # at most `buckets` small numbers: they prune the history to the touched buckets
+        hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        log = session.read.option("basePath", f"{state}/log").parquet(f"{state}/log")
+        log = log.where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(hit))
+        log = log.drop("batch_id", "bucket")
+        touched = touched.drop("bucket")
         base = session.read.parquet(base_vertices)
         props = [c for c in base.columns if c not in VERTEX_KEY]
         base_t = base.join(touched, list(VERTEX_KEY), "left_semi")
@@ -80,9 +93,9 @@ def current_vertices(spark: SparkSession, base_vertices: str, state_dir: str) ->
     delta_dir = f"{state_dir.rstrip('/')}/delta"
     try:
         deltas = spark.read.option("basePath", delta_dir).parquet(delta_dir)
-    except Exception as err:  # no batch has completed yet
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return base
+            return base  # no batch has completed yet
         raise
     latest = deltas.groupBy(*VERTEX_KEY).agg(
         F.max_by(F.struct("present", *props), F.col("batch_id")).alias("_d")
@@ -96,7 +109,7 @@ def current_edges(spark: SparkSession, base_edges: str, state_dir: str) -> DataF
     """Base edges without those of stored vertices removed by any delete so far."""
     edges = spark.read.parquet(base_edges)
     log_dir = f"{state_dir.rstrip('/')}/log"
-    log = spark.read.option("basePath", log_dir).parquet(log_dir)
+    log = spark.read.option("basePath", log_dir).parquet(log_dir).drop("batch_id", "bucket")
     deleted = (
         log.where((F.col("action") == "delete") & F.col("label").isNotNull() & F.col("id").isNotNull())
         .select(*VERTEX_KEY)

@@ -43,3 +43,30 @@ def test_monthly_counts_after_restart(spark, data_dir, scratch):
     got = {r["year_month"]: r["count"] for r in stream.read_monthly_counts(spark, table).collect()}
     want = {r["year_month"]: r["count"] for r in reports.month_trend(cleaning.clean_patents(raw)).collect()}
     assert got == want
+
+
+def test_graph_change_stream_restart_matches_batch(spark, data_dir, scratch):
+    from grantgraph.operators.graph.changes import apply_vertex_changes
+    from grantgraph.streaming import graph_changes
+
+    base = f"{data_dir}/odd/graph_vertices.parquet"
+    log = spark.read.parquet(f"{data_dir}/odd/vertex_changes.parquet")
+    log.repartitionByRange(4, "change_id").write.parquet(f"{scratch}/changes")
+    state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
+    q = graph_changes.merge_vertex_changes(
+        spark, base, f"{scratch}/changes", log.schema, state, ckpt,
+        max_files_per_trigger=1, available_now=False,
+    )
+    deadline = time.time() + 120
+    while not [p for p in q.recentProgress if p["numInputRows"] > 0] and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    graph_changes.merge_vertex_changes(
+        spark, base, f"{scratch}/changes", log.schema, state, ckpt, max_files_per_trigger=1
+    )
+    got = graph_changes.current_vertices(spark, base, state)
+    edges = spark.read.parquet(f"{data_dir}/odd/graph_edges.parquet")
+    want, want_edges = apply_vertex_changes(spark.read.parquet(base), edges, log)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got_edges = graph_changes.current_edges(spark, f"{data_dir}/odd/graph_edges.parquet", state)
+    assert got_edges.exceptAll(want_edges).count() == 0 and want_edges.exceptAll(got_edges).count() == 0
