@@ -137,3 +137,43 @@ def test_edge_changes_match_sequential_fold(spark, changes):
         for r in apply_edge_changes(v, e, log).collect()
     )
     assert got == fold_edges(vertices, edges, rows)
+
+
+def test_edge_change_log_on_odd_tables(spark, data_dir):
+    base = f"{data_dir}/odd"
+    v = spark.read.parquet(f"{base}/graph_vertices.parquet")
+    e = spark.read.parquet(f"{base}/graph_edges.parquet")
+    log = spark.read.parquet(f"{base}/edge_changes.parquet")
+    vertices = {(r["label"], r["id"]) for r in v.collect()}
+    live = [r.asDict() for r in e.collect()]
+    pair_cols = ("src_label", "src_id", "dst_label", "dst_id")
+    for c in sorted((r.asDict() for r in log.collect()), key=lambda c: (c["changed_at"], c["change_id"])):
+        pair = tuple(c[k] for k in pair_cols)
+        if None in pair:
+            continue
+        same = [x for x in live if tuple(x[k] for k in pair_cols) == pair]
+        if c["action"] == "add":
+            if c["label"] is None or (pair[0], pair[1]) not in vertices or (pair[2], pair[3]) not in vertices:
+                continue
+            top = max((x["edge_id"] for x in same if x["label"] == c["label"]), default=0)
+            live.append({**dict(zip(pair_cols, pair)), "label": c["label"], "edge_id": top + 1,
+                         "share": c["share"], "since_year": c["since_year"]})
+            continue
+        picked = [x for x in same if (c["label"] is None or x["label"] == c["label"])
+                  and (c["edge_id"] is None or x["edge_id"] == c["edge_id"])]
+        if c["action"] == "delete":
+            live = [x for x in live if all(x is not p for p in picked)]
+        elif c["action"] == "update":
+            for x in picked:
+                for p in ("share", "since_year"):
+                    if c[p] is not None:
+                        x[p] = c[p]
+        elif c["action"] == "drop":
+            for x in picked:
+                for p in c["props"] or []:
+                    if p in ("share", "since_year"):
+                        x[p] = None
+    cols = ["src_label", "src_id", "dst_label", "dst_id", "label", "edge_id", "share", "since_year"]
+    want = sorted(tuple(x[k] for k in cols) for x in live)
+    got = sorted(tuple(r[k] for k in cols) for r in apply_edge_changes(v, e, log).collect())
+    assert got == want
