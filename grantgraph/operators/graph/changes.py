@@ -148,7 +148,7 @@ def apply_vertex_changes(
     return v, e
 
 
-def _fold_pair(props: list[str], prop_types: dict):
+def _fold_pair(props: list[str]):
     """The per-pair fold: stored edges of one vertex pair, then its changes in order."""
 
     def present(v) -> bool:
@@ -281,7 +281,7 @@ def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame
     int_props = [p for p in props if types[p] in ("int", "bigint", "smallint", "tinyint")]
     ordered = both.repartition(*EDGE_PAIR).sortWithinPartitions(*EDGE_PAIR)
     folded = ordered.mapInPandas(
-        _fold_sorted_partitions(_fold_pair(props, types), out_schema.fieldNames(), int_props),
+        _fold_sorted_partitions(_fold_pair(props), out_schema.fieldNames(), int_props),
         out_schema,
     )
     return untouched.unionByName(folded)

@@ -33,7 +33,7 @@ def expand_sql(text: str) -> str:
     return text
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Every query name with a SQL file, mapped to its expanded SQL."""
     return {
         p.stem: read_sql(p.stem)

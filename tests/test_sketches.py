@@ -23,7 +23,7 @@ def test_heavy_hitters_bounds_on_skewed_values(spark):
         assert 0 <= count - got <= n / (k + 1)
 
 
-def test_frequent_values_contract(spark, data_dir):
+def test_frequent_values_bounds(spark, data_dir):
     named = patents._named_links(spark, f"{data_dir}/sf0.01")
     exact = {r["assignee"]: r["count"] for r in named.groupBy("assignee").count().collect()}
     n = sum(exact.values())

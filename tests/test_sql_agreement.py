@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from grantgraph.plans import graph, patent_graph, patents
-from grantgraph.plans.sql import reference_sql
+from grantgraph.plans.sql import result_sql
 from tests.helpers import duck, duck_rows, rows
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 def query(name):
