@@ -347,3 +347,35 @@ def citation_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("lag").cast("int").alias("max_lag"),
         F.count(F.when(F.col("lag") < 0, 1)).alias("forward"),
     )
+
+
+def owner_citation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ASSIGNEE vertex: patents it owns (distinct, over EDGE edges) and the citations
+    those patents receive (incoming CITES edges, each counted once per owned patent).
+
+    Citations are counted per patent first, so a much-cited patent or a hub owner meets
+    the ownership table as one row per patent, never as raw citation rows.
+    """
+    g = stored_graph(spark, tables_dir)
+    owned = (
+        g.edges.where(
+            (F.col("label") == "EDGE") & (F.col("src_label") == "PATENT") & (F.col("dst_label") == "ASSIGNEE")
+        )
+        .select(F.col("dst_id").alias("id"), F.col("src_id").alias("patent"))
+        .distinct()
+    )
+    cited = (
+        g.edges.where((F.col("label") == "CITES") & (F.col("dst_label") == "PATENT"))
+        .groupBy(F.col("dst_id").alias("patent"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    per_owner = owned.join(cited, ["patent"], "left").groupBy("id").agg(
+        F.count(F.lit(1)).alias("patents"),
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("citations"),
+    )
+    owners = g.vertices.where(F.col("label") == "ASSIGNEE").select("label", "id")
+    return owners.join(per_owner, ["id"], "left").select(
+        "label", "id",
+        F.coalesce("patents", F.lit(0)).cast("bigint").alias("patents"),
+        F.coalesce("citations", F.lit(0)).cast("bigint").alias("citations"),
+    )
