@@ -219,8 +219,14 @@ def paths(
                  F.lit(0).alias("d"))
     )
     layers = [layer]
+    at_source = (F.col("label") == F.col("pair.src_label")) & (F.col("id") == F.col("pair.src_id"))
     for hop in range(1, depth + 1):
-        f = layer.select("pair", F.col("label").alias("_f_label"), F.col("id").alias("_f_id"))
+        grow = layer
+        if mode == "shortest":
+            # a pair whose source is in this layer has its shortest length: stop growing it
+            # (pairs found earlier were already dropped, so they have no rows here)
+            grow = layer.join(layer.where(at_source).select("pair"), ["pair"], "left_anti")
+        f = grow.select("pair", F.col("label").alias("_f_label"), F.col("id").alias("_f_id"))
         nxt = f.join(
             back,
             (f["_f_label"] == back["u_label"]) & (f["_f_id"] == back["u_id"])
