@@ -95,3 +95,18 @@ def test_json_export_omits_nulls(spark, scratch):
     docs = sorted((r["kind"], r["json"]) for r in rows)
     assert docs == [("vertex", '{"label":"A","id":"x","name":"a \\"q\\" é"}'), ("vertex", '{"label":"P","id":"1","year":2008}')]
     assert json.loads(docs[0][1])["name"] == 'a "q" é'
+
+
+def test_json_export_round_trips_the_stored_graph(spark, data_dir):
+    from grantgraph.plans import graph
+
+    tables = f"{data_dir}/odd"
+    rows = graph.export_graph_json(spark, tables).collect()
+    g = graph.stored_graph(spark, tables)
+    for kind, df in (("vertex", g.vertices), ("edge", g.edges)):
+        want = sorted(json.dumps({k: v for k, v in r.asDict().items() if v is not None}, sort_keys=True)
+                      for r in df.collect())
+        got = sorted(json.dumps(json.loads(r["json"]), sort_keys=True) for r in rows if r["kind"] == kind)
+        assert got == want
+    # compact form: no blanks between tokens, non-ASCII text written as itself
+    assert all(json.dumps(json.loads(r["json"]), separators=(",", ":"), ensure_ascii=False) == r["json"] for r in rows)
