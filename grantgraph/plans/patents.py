@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from grantgraph.functions.text import array_to_string
 from grantgraph.operators import cleaning, reports
-from grantgraph.session import new_work_path
 from grantgraph.operators.sketches import approx_distinct_by, frequent_values
 from grantgraph.operators.terms import (
     latest_clean_documents,
@@ -15,7 +14,8 @@ from grantgraph.operators.terms import (
     term_weights,
     word_vectors,
 )
-from grantgraph.sources.delimited import scan_csv, scan_row_range, sink_csv
+from grantgraph.session import new_work_path
+from grantgraph.sources.delimited import scan_csv, scan_row_range, sink_csv, text_schema
 from grantgraph.sources.tables import read_table
 
 GRAPH_FIRST_YEAR = 2008
@@ -62,7 +62,7 @@ def patent_tokens_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     rendered = tokens.select("id", array_to_string("words").alias("words_text"))
     out = new_work_path(spark, "patent_tokens_text")
     sink_csv(rendered, out)
-    return scan_csv(spark, out).select("id", F.coalesce("words_text", F.lit("")).alias("words_text"))
+    return scan_csv(spark, out, schema=text_schema(["id", "words_text"]))
 
 
 def write_patents_by_year(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
