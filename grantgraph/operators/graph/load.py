@@ -65,8 +65,11 @@ def number_edges(edges: DataFrame, order: list[str] | None = None, start: Column
 
 
 def drop_dangling(edges: DataFrame, vertices: DataFrame, on_dangling: str = "drop") -> DataFrame:
-    """Handle edges whose source or target is not a vertex: 'drop' them (default) or
-    'error' if any exists. Two semi-joins against the vertex keys."""
+    """Handle edges whose source or target is not a vertex: 'drop' them (default), raise
+    on 'error' if any exists, or keep them on 'create' (add ``dangling_vertices`` to the
+    vertex table). Two semi-joins against the vertex keys."""
+    if on_dangling == "create":
+        return edges
     k = vertices.select(*VERTEX_KEY).distinct()
     ok = edges.join(k, (edges["src_label"] == k["label"]) & (edges["src_id"] == k["id"]), "left_semi")
     ok = ok.join(k, (ok["dst_label"] == k["label"]) & (ok["dst_id"] == k["id"]), "left_semi")
@@ -76,7 +79,15 @@ def drop_dangling(edges: DataFrame, vertices: DataFrame, on_dangling: str = "dro
         if not edges.exceptAll(ok).isEmpty():
             raise ValueError("edges reference vertices that do not exist")
         return ok
-    raise ValueError("on_dangling must be 'drop' or 'error'")
+    raise ValueError("on_dangling must be 'drop', 'error' or 'create'")
+
+
+def dangling_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Bare vertices (``label, id`` only) for edge endpoints missing from ``vertices``."""
+    ends = edges.select(F.col("src_label").alias("label"), F.col("src_id").alias("id")).unionByName(
+        edges.select(F.col("dst_label").alias("label"), F.col("dst_id").alias("id"))
+    )
+    return ends.distinct().join(vertices.select(*VERTEX_KEY), list(VERTEX_KEY), "left_anti")
 
 
 def load_edges(

@@ -130,3 +130,17 @@ def test_added_columns_must_not_clash(spark, g):
     v = g.vertices.withColumn("dist", F.lit(1))
     with pytest.raises(ValueError):
         traversal.egonet(Graph(v, g.edges), keys(spark, ("A", "1")), 1)
+
+
+def test_dangling_edges_drop_error_or_create(spark, g):
+    from grantgraph.operators.graph.load import dangling_vertices, load_edges
+
+    # Made-up links: one points at an owner that is not a vertex.
+    links = spark.createDataFrame([("1", "1"), ("1", "9")], "p string, a string")
+    kept = load_edges(links, "P", "A", "OWNED", "p", "a", vertices=g.vertices)
+    assert [(r["src_id"], r["dst_id"]) for r in kept.collect()] == [("1", "1")]
+    with pytest.raises(ValueError):
+        load_edges(links, "P", "A", "OWNED", "p", "a", vertices=g.vertices, on_dangling="error")
+    all_edges = load_edges(links, "P", "A", "OWNED", "p", "a", vertices=g.vertices, on_dangling="create")
+    assert all_edges.count() == 2
+    assert [tuple(r) for r in dangling_vertices(all_edges, g.vertices).collect()] == [("A", "9")]
