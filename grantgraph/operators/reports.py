@@ -25,6 +25,25 @@ def links_with_names(links: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
+def owner_link_counts(links: DataFrame, owners: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Links per exact owner name (and per ``by`` columns such as ``year``), counted before
+    the names are attached.
+
+    Links are first counted per owner id, so a hub owner holding a large share of all links
+    reaches the name join as one row (per ``by`` value) instead of as all its links; ids
+    that share a name are then summed. NULL and unknown owner ids drop out at the join.
+    Also returns ``ids``: the ids merged into each name.
+    """
+    per_id = links.where(F.col("assignee_id").isNotNull()).groupBy("assignee_id", *by).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    names = owners.select(F.col("id").alias("_owner_id"), "assignee")
+    named = per_id.join(names, per_id["assignee_id"] == names["_owner_id"], "inner")
+    return named.groupBy("assignee", *by).agg(
+        F.sum("_n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("ids")
+    )
+
+
 def count_by_year(clean: DataFrame) -> DataFrame:
     return clean.groupBy("year").count()
 
@@ -52,19 +71,14 @@ def month_trend(clean: DataFrame) -> DataFrame:
     )
 
 
-def top_assignees(named_links: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` names with most links; ties by name ascending, NULL last."""
-    counts = count_by_assignee(named_links)
-    return top_k(counts, [F.desc("count"), F.asc_nulls_last("assignee")], k)
-
-
-def assignee_year_counts(named_links_by_year: DataFrame) -> DataFrame:
-    """Links per (exact name, year); NULL names are one group per year."""
-    return named_links_by_year.groupBy("assignee", "year").count()
+def top_assignees(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` names with most links; ties by name ascending, NULL last. ``counts`` has
+    ``assignee, count`` (from ``owner_link_counts`` or ``count_by_assignee``)."""
+    return top_k(counts.select("assignee", "count"), [F.desc("count"), F.asc_nulls_last("assignee")], k)
 
 
-def top_assignees_by_year(named_links_by_year: DataFrame, k: int = 10) -> DataFrame:
-    counts = named_links_by_year.groupBy("year", "assignee").count()
+def top_assignees_by_year(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Per year, the ``k`` names with most links. ``counts`` has ``assignee, year, count``."""
     ranked = top_k_per_group(
         counts, ["year"], [F.desc("count"), F.asc_nulls_last("assignee")], k
     )
@@ -149,16 +163,17 @@ def feed_lateness(patents: DataFrame, late_days: int = 7) -> DataFrame:
     )
 
 
-def top_names_merged(named_links: DataFrame, k: int = 10) -> DataFrame:
+def top_names_merged(counts: DataFrame, k: int = 10) -> DataFrame:
     """Owner names merged by their normal form: links, distinct owner ids and spellings per
-    form, the ``k`` forms with most links (ties by form), with ``rank``."""
-    keyed = named_links.where(F.col("assignee").isNotNull()).select(
-        name_key("assignee").alias("name_key"), "assignee_id", "assignee"
+    form, the ``k`` forms with most links (ties by form), with ``rank``. ``counts`` has
+    ``assignee, count, ids`` per exact name (``owner_link_counts``)."""
+    keyed = counts.where(F.col("assignee").isNotNull()).select(
+        name_key("assignee").alias("name_key"), "assignee", "count", "ids"
     )
     counts = keyed.groupBy("name_key").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.count_distinct("assignee_id").alias("ids"),
-        F.count_distinct("assignee").alias("spellings"),
+        F.sum("count").cast("bigint").alias("count"),
+        F.sum("ids").cast("bigint").alias("ids"),
+        F.count(F.lit(1)).alias("spellings"),
     )
     top = top_k(counts, [F.desc("count"), F.asc("name_key")], k)
     # only the k rows of the top-k reach the un-partitioned ranking window

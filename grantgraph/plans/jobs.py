@@ -76,8 +76,8 @@ def trend_reports(
     paths = {k_: f"{out}/{k_}" for k_ in ("year", "month", "assignee")}
     sink_csv(reports.year_trend(clean), paths["year"], mode=mode)
     sink_csv(reports.month_trend(clean), paths["month"], mode=mode)
-    named = reports.links_with_names(links, owners)
-    sink_csv(reports.top_assignees(named, k), paths["assignee"], mode=mode)
+    counts = reports.owner_link_counts(links, owners)
+    sink_csv(reports.top_assignees(counts, k), paths["assignee"], mode=mode)
     return paths
 
 

@@ -34,6 +34,14 @@ def _named_links(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (
     return reports.links_with_names(links, owners)
 
 
+def _owner_counts(spark: SparkSession, tables_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Links of clean patents per exact owner name (and ``by``), pre-counted per owner id."""
+    clean = _clean(spark, tables_dir)
+    links = cleaning.clean_links(read_table(spark, tables_dir, "patent_assignee"), clean, by)
+    owners = cleaning.clean_assignees(read_table(spark, tables_dir, "assignee"))
+    return reports.owner_link_counts(links, owners, by)
+
+
 def clean_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent utility patents with title and abstract: ``id, year, month, day`` as text."""
     return _clean(spark, tables_dir)
@@ -98,12 +106,12 @@ def links_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.count_by_assignee(_named_links(spark, tables_dir))
+    return _owner_counts(spark, tables_dir).select("assignee", "count")
 
 
 def top_assignees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten owner names with the most links to clean patents."""
-    return reports.top_assignees(_named_links(spark, tables_dir), 10)
+    return reports.top_assignees(_owner_counts(spark, tables_dir), 10)
 
 
 def year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,11 +123,11 @@ def month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_assignees_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_assignees_by_year(_named_links(spark, tables_dir, ("year",)), 10)
+    return reports.top_assignees_by_year(_owner_counts(spark, tables_dir, ("year",)), 10)
 
 
 def assignee_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.assignee_year_counts(_named_links(spark, tables_dir, ("year",)))
+    return _owner_counts(spark, tables_dir, ("year",)).select("assignee", "year", "count")
 
 
 def co_assignee_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,4 +226,4 @@ def late_patent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_assignees_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten owners with most links after merging spelling variants of one name."""
-    return reports.top_names_merged(_named_links(spark, tables_dir), 10)
+    return reports.top_names_merged(_owner_counts(spark, tables_dir), 10)

@@ -78,9 +78,11 @@ def test_trends_and_top_assignees(spark):
     assert years == [("2008", 2), ("2009", 1), ("2017", 1), ("2018", 1)]
     months = [tuple(r) for r in reports.month_trend(clean).collect()]
     assert months == [("200801", 2), ("200902", 1), ("201708", 1), ("201803", 1)]
-    named = reports.links_with_names(cleaning.clean_links(l, clean), cleaning.clean_assignees(a))
-    top = [tuple(r) for r in reports.top_assignees(named).collect()]
+    links, owners = cleaning.clean_links(l, clean), cleaning.clean_assignees(a)
+    top = [tuple(r) for r in reports.top_assignees(reports.owner_link_counts(links, owners)).collect()]
     assert top == [("Acme, Inc.", 3), ("Kim Lee", 2), (None, 1)]
+    named = reports.links_with_names(links, owners)
+    assert [tuple(r) for r in reports.top_assignees(reports.count_by_assignee(named)).collect()] == top
 
 
 def test_build_patent_graph(spark):
