@@ -131,7 +131,10 @@ def assignee_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def co_assignee_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.co_assignee_pairs(_named_links(spark, tables_dir))
+    clean = _clean(spark, tables_dir)
+    links = cleaning.clean_links(read_table(spark, tables_dir, "patent_assignee"), clean).distinct()
+    owners = cleaning.clean_assignees(read_table(spark, tables_dir, "assignee"))
+    return reports.co_assignee_pairs(reports.links_with_names(links, owners))
 
 
 def top_terms_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
