@@ -44,6 +44,7 @@ def label_filter(column: str, labels) -> Column:
 
 
 def vertex_keys(vertices: DataFrame) -> DataFrame:
+    """The ``label, id`` columns of a vertex table."""
     return vertices.select(*VERTEX_KEY)
 
 
@@ -68,6 +69,7 @@ def seed_keys(vertices: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_prefix(df: DataFrame, cols, prefix: str) -> DataFrame:
+    """The named columns renamed with a prefix (to keep join sides apart)."""
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 

@@ -73,10 +73,12 @@ def search(df: DataFrame, criteria) -> DataFrame:
 
 
 def count_vertices(vertices: DataFrame, labels=None) -> DataFrame:
+    """Number of vertices of the given labels (all when none given)."""
     return vertices.where(label_filter("label", labels)).agg(F.count(F.lit(1)).alias("count"))
 
 
 def count_edges(edges: DataFrame, labels=None) -> DataFrame:
+    """Number of edges of the given labels (all when none given)."""
     return edges.where(label_filter("label", labels)).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -146,10 +148,12 @@ def degrees(vertices: DataFrame, edges: DataFrame, edge_labels=None) -> DataFram
 
 
 def out_degree(vertices: DataFrame, edges: DataFrame, edge_labels=None) -> DataFrame:
+    """``label, id, out_degree`` for every vertex."""
     return degrees(vertices, edges, edge_labels).select(*VERTEX_KEY, "out_degree")
 
 
 def in_degree(vertices: DataFrame, edges: DataFrame, edge_labels=None) -> DataFrame:
+    """``label, id, in_degree`` for every vertex."""
     return degrees(vertices, edges, edge_labels).select(*VERTEX_KEY, "in_degree")
 
 

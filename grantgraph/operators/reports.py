@@ -45,10 +45,12 @@ def owner_link_counts(links: DataFrame, owners: DataFrame, by: tuple[str, ...] =
 
 
 def count_by_year(clean: DataFrame) -> DataFrame:
+    """Clean patent rows per year text."""
     return clean.groupBy("year").count()
 
 
 def count_by_month(clean: DataFrame) -> DataFrame:
+    """Clean patent rows per (year, month) text."""
     return clean.groupBy("year", "month").count()
 
 

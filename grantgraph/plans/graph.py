@@ -16,6 +16,7 @@ from grantgraph.sources.tables import read_table
 
 
 def stored_graph(spark: SparkSession, tables_dir: str) -> Graph:
+    """The stored graph: ``graph_vertices`` and ``graph_edges``."""
     return Graph(
         read_table(spark, tables_dir, "graph_vertices"), read_table(spark, tables_dir, "graph_edges")
     )
@@ -47,10 +48,12 @@ def count_edges_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_edges_between_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed edges from each pair's source to its target (0 if none)."""
     return query.count_edges_between(stored_graph(spark, tables_dir).edges, _pairs(spark, tables_dir))
 
 
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-, out- and total degree of every vertex."""
     g = stored_graph(spark, tables_dir)
     return query.degrees(g.vertices, g.edges)
 
@@ -97,41 +100,50 @@ def most_cited_patents_by_year(spark: SparkSession, tables_dir: str, k: int = 10
 
 
 def vertices_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices named by the key table (a NULL label matches any label)."""
     return query.vertices_by_key(stored_graph(spark, tables_dir).vertices, _keys(spark, tables_dir))
 
 
 def vertices_by_label(spark: SparkSession, tables_dir: str, labels=("ASSIGNEE",)) -> DataFrame:
+    """All vertices of the given labels."""
     return query.vertices_by_label(stored_graph(spark, tables_dir).vertices, list(labels))
 
 
 def vertices_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices of any label whose id is in the key table."""
     return query.vertices_by_id(stored_graph(spark, tables_dir).vertices, _keys(spark, tables_dir))
 
 
 def edges_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges from each pair's source to its target, of the pair's label if given."""
     return query.edges_between(stored_graph(spark, tables_dir).edges, _pairs(spark, tables_dir))
 
 
 def select_vertex_properties(
     spark: SparkSession, tables_dir: str, properties=("year", "num_claims")
 ) -> DataFrame:
+    """Key columns and the requested properties of every vertex."""
     return query.select_properties(stored_graph(spark, tables_dir).vertices, list(properties))
 
 
 def vertices_by_property(spark: SparkSession, tables_dir: str, name="year", value=2015) -> DataFrame:
+    """Vertices whose property equals a value."""
     return query.where_property(stored_graph(spark, tables_dir).vertices, name, value)
 
 
 def edges_by_property(spark: SparkSession, tables_dir: str, name="share", value=50) -> DataFrame:
+    """Edges whose property equals a value."""
     return query.where_property(stored_graph(spark, tables_dir).edges, name, value)
 
 
 def search_vertices(spark: SparkSession, tables_dir: str, criteria=None) -> DataFrame:
+    """Vertices matching every equality of a criteria dict."""
     criteria = criteria or {"label": "PATENT", "year": 2012, "month": 6}
     return query.search(stored_graph(spark, tables_dir).vertices, criteria)
 
 
 def search_edges(spark: SparkSession, tables_dir: str, criteria=None) -> DataFrame:
+    """Edges matching every equality of a criteria dict."""
     criteria = criteria or {"label": "LICENSED_TO", "since_year": 2010}
     return query.search(stored_graph(spark, tables_dir).edges, criteria)
 
@@ -139,6 +151,7 @@ def search_edges(spark: SparkSession, tables_dir: str, criteria=None) -> DataFra
 def search_by_degree(
     spark: SparkSession, tables_dir: str, predicate: str = "in_degree >= 5 AND out_degree = 0"
 ) -> DataFrame:
+    """Vertices whose degrees satisfy a SQL predicate, with the degrees."""
     g = stored_graph(spark, tables_dir)
     return query.search_by_degree(g.vertices, g.edges, predicate)
 
@@ -147,26 +160,31 @@ def search_by_degree(
 
 
 def out_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges leaving the seed vertices."""
     g = stored_graph(spark, tables_dir)
     return query.out_edges(g.vertices, g.edges, _keys(spark, tables_dir))
 
 
 def in_edges(spark: SparkSession, tables_dir: str, edge_labels=("EDGE", "LICENSED_TO")) -> DataFrame:
+    """Ownership and licence edges entering the seed vertices."""
     g = stored_graph(spark, tables_dir)
     return query.in_edges(g.vertices, g.edges, _keys(spark, tables_dir), list(edge_labels))
 
 
 def incident_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each seed, every edge touching it in either direction."""
     g = stored_graph(spark, tables_dir)
     return query.incident_edges(g.vertices, g.edges, _keys(spark, tables_dir))
 
 
 def out_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each seed, the target of each outgoing edge with its properties."""
     g = stored_graph(spark, tables_dir)
     return query.neighbors(g.vertices, g.edges, _keys(spark, tables_dir), "out")
 
 
 def in_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each seed, the distinct PATENT vertices with an edge into it."""
     g = stored_graph(spark, tables_dir)
     return query.neighbors(
         g.vertices, g.edges, _keys(spark, tables_dir), "in", neighbor_labels=["PATENT"], distinct=True
@@ -174,6 +192,7 @@ def in_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each seed, the distinct vertices joined to it in either direction."""
     g = stored_graph(spark, tables_dir)
     return query.neighbors(g.vertices, g.edges, _keys(spark, tables_dir), "both", distinct=True)
 
@@ -190,18 +209,22 @@ def egonet(spark: SparkSession, tables_dir: str, depth: int = 2) -> DataFrame:
 
 
 def egonet_graph(spark: SparkSession, tables_dir: str, depth: int = 2) -> Graph:
+    """The egonet of the seeds as a graph: vertices with ``dist`` and the edges among them."""
     return traversal.egonet(stored_graph(spark, tables_dir), _keys(spark, tables_dir), depth)
 
 
 def egonet_edges(spark: SparkSession, tables_dir: str, depth: int = 2) -> DataFrame:
+    """Every edge among the vertices of the seeds' egonet."""
     return egonet_graph(spark, tables_dir, depth).edges
 
 
 def egonet_sizes(spark: SparkSession, tables_dir: str, depth: int = 2) -> DataFrame:
+    """For each seed alone, the vertex and edge counts of its egonet."""
     return traversal.egonet_sizes(stored_graph(spark, tables_dir), _keys(spark, tables_dir), depth)
 
 
 def subgraph_graph(spark: SparkSession, tables_dir: str, edge_labels=("EDGE", "CITES")) -> Graph:
+    """The seeds and the ownership and citation edges among them, as a graph."""
     return traversal.subgraph(stored_graph(spark, tables_dir), _keys(spark, tables_dir), list(edge_labels))
 
 
@@ -212,10 +235,12 @@ def subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shortest_paths(spark: SparkSession, tables_dir: str, depth: int = 4) -> DataFrame:
+    """All shortest paths of at most four steps for each pair, either direction."""
     return traversal.paths(stored_graph(spark, tables_dir), _pairs(spark, tables_dir), depth, "shortest")
 
 
 def all_simple_paths(spark: SparkSession, tables_dir: str, depth: int = 3) -> DataFrame:
+    """Every simple path of at most three steps for each pair, either direction."""
     return traversal.paths(stored_graph(spark, tables_dir), _pairs(spark, tables_dir), depth, "all")
 
 
@@ -223,6 +248,7 @@ def all_simple_paths(spark: SparkSession, tables_dir: str, depth: int = 3) -> Da
 
 
 def conform_graph_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices conformed to the declared per-label property schema."""
     declared = {
         "PATENT": {"year": "int", "month": "int", "day": "int"},
         "ASSIGNEE": {"assignee": "string"},
@@ -232,11 +258,13 @@ def conform_graph_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_graph_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label and property: type and non-NULL count, for vertices and edges."""
     g = stored_graph(spark, tables_dir)
     return schema.describe_schema(g.vertices, g.edges)
 
 
 def graph_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of the graph's five key invariants."""
     g = stored_graph(spark, tables_dir)
     return schema.integrity_report(g.vertices, g.edges)
 
@@ -249,6 +277,7 @@ def save_and_reload_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_graph_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex and edge as one JSON document per line, written split by kind."""
     out = new_work_path(spark, "graph_json")
     graph_store.export_graph_json(stored_graph(spark, tables_dir), out)
     return graph_store.read_graph_json(spark, out)
@@ -258,21 +287,25 @@ def export_graph_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vertex table after the log's adds (existing keys are kept)."""
     g = stored_graph(spark, tables_dir)
     return edits.add_vertices(g.vertices, _changes(spark, tables_dir, "vertex_changes", "add"))
 
 
 def add_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table after the log's adds, numbered after existing parallel edges."""
     g = stored_graph(spark, tables_dir)
     return edits.add_edges(g.vertices, g.edges, _changes(spark, tables_dir, "edge_changes", "add"))
 
 
 def update_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vertex table after merging the log's non-NULL updates."""
     g = stored_graph(spark, tables_dir)
     return edits.update_vertices(g.vertices, _changes(spark, tables_dir, "vertex_changes", "update"))
 
 
 def update_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table after merging the log's updates into the edges they select."""
     g = stored_graph(spark, tables_dir)
     return edits.update_edges(g.edges, _changes(spark, tables_dir, "edge_changes", "update"))
 
@@ -287,20 +320,24 @@ def delete_vertices_job(spark: SparkSession, tables_dir: str) -> Graph:
 
 
 def delete_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vertex table after the log's deletes (edges removed too, written as a graph)."""
     return delete_vertices_job(spark, tables_dir).vertices
 
 
 def delete_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table without the edges the log's deletes select."""
     g = stored_graph(spark, tables_dir)
     return edits.delete_edges(g.edges, _changes(spark, tables_dir, "edge_changes", "delete"))
 
 
 def drop_vertex_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vertex table with the properties named by the log's drops cleared."""
     g = stored_graph(spark, tables_dir)
     return edits.drop_vertex_properties(g.vertices, _changes(spark, tables_dir, "vertex_changes", "drop"))
 
 
 def drop_edge_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table with the properties named by the log's drops cleared."""
     g = stored_graph(spark, tables_dir)
     return edits.drop_edge_properties(g.edges, _changes(spark, tables_dir, "edge_changes", "drop"))
 
@@ -315,6 +352,7 @@ def apply_vertex_changes_job(spark: SparkSession, tables_dir: str) -> Graph:
 
 
 def apply_vertex_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final vertex table after the whole vertex change log, in event-time order."""
     return apply_vertex_changes_job(spark, tables_dir).vertices
 
 

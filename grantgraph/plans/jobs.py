@@ -47,16 +47,19 @@ def sanitize(
 
 
 def read_clean_patents(spark: SparkSession, path: str) -> DataFrame:
+    """Clean patents written by ``sanitize``: ``id, year, month, day`` as text."""
     return scan_csv(spark, path, schema=_text("id", "year", "month", "day"))
 
 
 def read_clean_assignees(spark: SparkSession, path: str) -> DataFrame:
+    """Clean owners written by ``sanitize``, with the name column read as ``assignee``."""
     return scan_csv(spark, path, schema=_text("id", "name")).select(
         "id", F.col("name").alias("assignee")
     )
 
 
 def read_clean_links(spark: SparkSession, path: str) -> DataFrame:
+    """Clean links written by ``sanitize``: ``patent_id, assignee_id``."""
     return scan_csv(spark, path, schema=_text("patent_id", "assignee_id"))
 
 

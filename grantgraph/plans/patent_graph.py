@@ -37,6 +37,7 @@ def build_patent_graph_from(
     patents: DataFrame, assignees: DataFrame, links: DataFrame,
     first_year: int = 2008, last_year: int = 2017,
 ) -> Graph:
+    """The patent graph from raw patent, owner and link tables."""
     clean = cleaning.clean_patents(patents)
     owners = cleaning.clean_assignees(assignees)
     clean_links = cleaning.clean_links(links, clean)
@@ -57,10 +58,12 @@ def build_patent_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_patent_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PATENT vertices from clean patents of 2008 to 2017."""
     return patent_vertices(cleaning.clean_patents(read_table(spark, tables_dir, "patent")))
 
 
 def load_assignee_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ASSIGNEE vertices for every owner, named by display name."""
     return assignee_vertices(cleaning.clean_assignees(read_table(spark, tables_dir, "assignee")))
 
 

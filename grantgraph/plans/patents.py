@@ -106,6 +106,7 @@ def links_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links to clean patents per exact owner name, for every name."""
     return _owner_counts(spark, tables_dir).select("assignee", "count")
 
 
@@ -115,22 +116,27 @@ def top_assignees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean patents per grant year, in year order."""
     return reports.year_trend(_clean(spark, tables_dir))
 
 
 def month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean patents per grant month, keyed YYYYMM, in time order."""
     return reports.month_trend(_clean(spark, tables_dir))
 
 
 def top_assignees_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each grant year, the ten owner names with the most links, ranked."""
     return reports.top_assignees_by_year(_owner_counts(spark, tables_dir, ("year",)), 10)
 
 
 def assignee_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links per (exact owner name, grant year), for owner trend lines."""
     return _owner_counts(spark, tables_dir, ("year",)).select("assignee", "year", "count")
 
 
 def co_assignee_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of owner names sharing clean patents, with the number shared."""
     clean = _clean(spark, tables_dir)
     links = cleaning.clean_links(read_table(spark, tables_dir, "patent_assignee"), clean).distinct()
     owners = cleaning.clean_assignees(read_table(spark, tables_dir, "assignee"))
@@ -138,11 +144,13 @@ def co_assignee_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_terms_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each grant year, the twenty most frequent content words, ranked."""
     tokens = patent_tokens(spark, tables_dir)
     return reports.top_terms_by_year(tokens, 20)
 
 
 def assignee_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organization name forms written differently or held by several ids."""
     return reports.assignee_name_variants(read_table(spark, tables_dir, "assignee"))
 
 

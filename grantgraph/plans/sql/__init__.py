@@ -21,6 +21,7 @@ def _stop_words_literal() -> str:
 
 
 def read_sql(name: str) -> str:
+    """The expanded SQL text of one statement file."""
     return expand_sql((_HERE / f"{name}.sql").read_text())
 
 

@@ -57,6 +57,7 @@ def export_graph_json(graph: Graph, path: str, mode: str = "errorifexists") -> N
 
 
 def read_graph_json(spark: SparkSession, path: str) -> DataFrame:
+    """Exported JSON Lines read back as ``kind, json``."""
     return spark.read.text(path).select(
         F.col("kind").cast("string").alias("kind"), F.col("value").alias("json")
     )
