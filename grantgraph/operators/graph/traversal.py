@@ -23,10 +23,18 @@ from grantgraph.operators.graph.model import (
 from grantgraph.session import cut_lineage
 
 
-def adjacency(edges: DataFrame, edge_labels=None, direction: str = "both", keep_label: bool = False) -> DataFrame:
-    """Distinct steps ``u_label, u_id, v_label, v_id`` (plus ``label`` if kept).
+def adjacency(
+    edges: DataFrame,
+    edge_labels=None,
+    direction: str = "both",
+    keep_label: bool = False,
+    distinct: bool = True,
+) -> DataFrame:
+    """Steps ``u_label, u_id, v_label, v_id`` (plus ``label`` if kept).
 
-    'out' follows edges forwards, 'in' backwards, 'both' either way.
+    'out' follows edges forwards, 'in' backwards, 'both' either way. With
+    ``distinct=False`` it is a plain projection of the edge table (no shuffle): each hop
+    de-duplicates its own output, and a small frontier is broadcast against the scan.
     """
     e = edges.where(label_filter("label", edge_labels))
     extra = ["label"] if keep_label else []
@@ -46,7 +54,7 @@ def adjacency(edges: DataFrame, edge_labels=None, direction: str = "both", keep_
         steps = fwd.unionByName(bwd)
     else:
         raise ValueError("direction must be 'out', 'in' or 'both'")
-    return steps.distinct()
+    return steps.distinct() if distinct else steps
 
 
 def _step(frontier: DataFrame, adj: DataFrame, group: list[str]) -> DataFrame:
@@ -118,12 +126,14 @@ def egonet(
     seed, 0 for seeds), and every allowed edge among them."""
     check_new_columns(graph.vertices, ["dist"])
     seeds = seed_keys(graph.vertices, keys)
-    adj = _restrict_to_vertices(adjacency(graph.edges, edge_labels, direction), graph.vertices)
+    adj = adjacency(graph.edges, edge_labels, direction, distinct=False)
     near = reachable(seeds, adj, depth)
-    v = graph.vertices.join(near, list(VERTEX_KEY), "inner").select(
-        *graph.vertices.columns, F.col("dist").cast("int").alias("dist")
+    v = cut_lineage(
+        graph.vertices.join(near, list(VERTEX_KEY), "inner").select(
+            *graph.vertices.columns, F.col("dist").cast("int").alias("dist")
+        )
     )
-    return Graph(v, induced_edges(graph.edges, near, edge_labels))
+    return Graph(v, induced_edges(graph.edges, v.select(*VERTEX_KEY), edge_labels))
 
 
 def egonet_sizes(
@@ -138,8 +148,9 @@ def egonet_sizes(
     start = seeds.select(
         F.col("label").alias("seed_label"), F.col("id").alias("seed_id"), "label", "id"
     )
-    adj = _restrict_to_vertices(adjacency(graph.edges, edge_labels, direction), graph.vertices)
+    adj = adjacency(graph.edges, edge_labels, direction, distinct=False)
     near = reachable(start, adj, depth, group=["seed_label", "seed_id"])
+    near = cut_lineage(near.join(graph.vertices.select(*VERTEX_KEY), list(VERTEX_KEY), "left_semi"))
     vcount = near.groupBy("seed_label", "seed_id").agg(F.count(F.lit(1)).alias("vertices"))
     e = graph.edges.where(label_filter("label", edge_labels)).select(
         "src_label", "src_id", "dst_label", "dst_id"

@@ -11,7 +11,7 @@ walk(sl, si, label, id, dist) AS (
   UNION
   SELECT w.sl, w.si, a.vl, a.vi, w.dist + 1 FROM walk w JOIN adj a ON a.ul = w.label AND a.ui = w.id WHERE w.dist < 2
 ),
-near AS (SELECT DISTINCT sl, si, label, id FROM walk),
+near AS (SELECT DISTINCT w.sl, w.si, w.label, w.id FROM walk w JOIN graph_vertices v USING (label, id)),
 vc AS (SELECT sl, si, count(*) AS vertices FROM near GROUP BY 1, 2),
 ec AS (
   SELECT a.sl, a.si, count(*) AS edges
