@@ -87,9 +87,9 @@ def reachable(
         for seen in layers:
             nxt = nxt.join(seen.select(*keys), keys, "left_anti")
         layer = cut_lineage(nxt.withColumn(dist, F.lit(hop)))
-        if layer.isEmpty():
-            break
         layers.append(layer)
+        if hop < depth and layer.isEmpty():
+            break
     out = layers[0]
     for more in layers[1:]:
         out = out.unionByName(more)
@@ -246,9 +246,9 @@ def paths(
         for seen in layers:
             nxt = nxt.join(seen.select(*keys), keys, "left_anti")
         layer = cut_lineage(nxt.withColumn("d", F.lit(hop)))
-        if layer.isEmpty():
-            break
         layers.append(layer)
+        if hop < depth and layer.isEmpty():
+            break
     dist = layers[0]
     for more in layers[1:]:
         dist = dist.unionByName(more)
@@ -290,7 +290,7 @@ def paths(
         arrived = (F.col("label") == F.col("pair.dst_label")) & (F.col("id") == F.col("pair.dst_id"))
         results.append(moved.where(arrived).select("pair", "path"))
         frontier = moved.where(~arrived)
-        if frontier.isEmpty():
+        if hop < depth and frontier.isEmpty():
             break
     out = results[0]
     for r in results[1:]:
