@@ -42,8 +42,8 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and return it with a short lineage.
 
-    Reliable checkpoints survive the loss of executors, unlike local checkpoints, so
-    iterative jobs (traversals) can be resumed from the last completed step.
+    Reliable checkpoints survive the loss of executors, unlike local checkpoints, so a
+    lost executor costs an iterative job (a traversal) only the work since its last step.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
