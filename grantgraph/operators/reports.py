@@ -181,3 +181,26 @@ def top_names_merged(counts: DataFrame, k: int = 10) -> DataFrame:
     # only the k rows of the top-k reach the un-partitioned ranking window
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("name_key")))
     return top.select(rank.cast("int").alias("rank"), "name_key", "count", "ids", "spellings")
+
+
+def delivery_duplicates(patents: DataFrame) -> DataFrame:
+    """Per weekly file: ``rows``, ``repeats`` (rows identical to another row of the same file,
+    counting every copy after the first) and ``corrections`` (distinct rows whose patent id
+    was already delivered in an earlier file).
+
+    Rows are compared by a SHA-256 digest of their JSON form (NULL and empty text differ),
+    so the repeat count shuffles ids, file names and digests instead of whole abstracts.
+    Corrections compare each id's versions with the id's first file, found by a keyed
+    ``min`` (combined map-side).
+    """
+    digest = F.sha2(F.to_json(F.struct(*patents.columns)), 256)
+    copies = patents.groupBy("id", "filename", digest.alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    first = patents.groupBy(F.col("id").alias("_fid")).agg(F.min("filename").alias("_first"))
+    versions = copies.join(first, copies["id"].eqNullSafe(first["_fid"]), "left")
+    return versions.groupBy("filename").agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats"),
+        F.count(F.when(F.col("filename") > F.col("_first"), 1)).cast("bigint").alias("corrections"),
+    )

@@ -238,3 +238,8 @@ def late_patent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_assignees_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten owners with most links after merging spelling variants of one name."""
     return reports.top_names_merged(_owner_counts(spark, tables_dir), 10)
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly file, rows delivered twice and rows correcting an earlier delivery."""
+    return reports.delivery_duplicates(read_table(spark, tables_dir, "patent"))
