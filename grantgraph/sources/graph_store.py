@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantgraph.operators.graph.model import Graph
+from grantgraph.operators.graph.model import Graph, label_filter
 
 
 def save_graph(graph: Graph, path: str, mode: str = "errorifexists") -> None:
@@ -32,15 +32,21 @@ def save_graph(graph: Graph, path: str, mode: str = "errorifexists") -> None:
     graph.edges.write.mode(mode).partitionBy("label").parquet(f"{base}/edges")
 
 
-def load_graph(spark: SparkSession, path: str) -> Graph:
-    """Read a stored graph back with its stored schema and column order."""
+def load_graph(
+    spark: SparkSession, path: str, vertex_labels=None, edge_labels=None
+) -> Graph:
+    """Read a stored graph back with its stored schema and column order.
+
+    ``vertex_labels`` and ``edge_labels`` restrict the read to some labels; the filter is
+    on the partition column, so folders of other labels are never listed or scanned.
+    """
     base = path.rstrip("/")
     doc = json.loads(spark.read.text(f"{base}/_schema").first()["value"])
     tables = []
-    for name in ("vertices", "edges"):
+    for name, labels in (("vertices", vertex_labels), ("edges", edge_labels)):
         schema = StructType.fromJson(doc[name])
         df = spark.read.schema(schema).option("basePath", f"{base}/{name}").parquet(f"{base}/{name}")
-        tables.append(df.select(*schema.fieldNames()))
+        tables.append(df.select(*schema.fieldNames()).where(label_filter("label", labels)))
     return Graph(*tables)
 
 

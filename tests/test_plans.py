@@ -61,3 +61,7 @@ def test_graph_label_partitions_are_pruned(spark, data_dir, scratch):
     back = graph_store.load_graph(spark, f"{scratch}/g")
     plan = plan_text(back.vertices.where(F.col("label") == "PATENT"))
     assert "PartitionFilters: [isnotnull(label" in plan and "(label" in plan
+    some = graph_store.load_graph(spark, f"{scratch}/g", vertex_labels=["ASSIGNEE"], edge_labels=["CITES"])
+    assert "PartitionFilters: [isnotnull(label" in plan_text(some.edges)
+    assert {r["label"] for r in some.vertices.select("label").distinct().collect()} == {"ASSIGNEE"}
+    assert {r["label"] for r in some.edges.select("label").distinct().collect()} <= {"CITES"}
