@@ -38,7 +38,11 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, data_dir, scratch):
 def test_monthly_counts_after_restart(spark, data_dir, scratch):
     raw = weekly_files(spark, data_dir, f"{scratch}/in")
     table, ckpt = f"{scratch}/m", f"{scratch}/mckpt"
-    stream.monthly_counts(spark, f"{scratch}/in", table, ckpt, max_files_per_trigger=2, timeout=120)
+    q = stream.monthly_counts(spark, f"{scratch}/in", table, ckpt, max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 120
+    while not [p for p in q.recentProgress if p["numInputRows"] > 0] and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()  # stopped part way through the files
     stream.monthly_counts(spark, f"{scratch}/in", table, ckpt, max_files_per_trigger=2, timeout=120)
     got = {r["year_month"]: r["count"] for r in stream.read_monthly_counts(spark, table).collect()}
     want = {r["year_month"]: r["count"] for r in reports.month_trend(cleaning.clean_patents(raw)).collect()}
