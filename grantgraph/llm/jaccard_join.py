@@ -27,16 +27,30 @@ from pyspark.sql import functions as F
 
 from grantgraph.llm.components import connected_components
 from grantgraph.llm.groups import changes, whole_groups
+from grantgraph.llm.membership import id_bitmap, in_bitmap
 from grantgraph.llm.text import mix, shingle_sets
 from grantgraph.session import cut_lineage
 
-GROUPS = 32
+GROUPS = 128
+COARSE = 16
 RUN = 3
 KEYS = 56
 LEAF = 16
 TILE = 2048  # most nodes of one key that are compared in one task at a time
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """One byte per group, or four where a count is larger."""
+    return counts.astype(np.uint8 if counts.max() < 256 else "<u4").tobytes()
+
+
+def _unpacked(counts: list[bytes]) -> np.ndarray:
+    """Counts of ``COARSE`` wide groups, then of all groups: the wide ones rule out most pairs."""
+    rows = np.array([np.frombuffer(x, dtype=np.uint8 if len(x) == GROUPS else "<u4") for x in counts], dtype=np.int32).reshape(-1, GROUPS)
+    rows = np.concatenate([rows.reshape(-1, COARSE, GROUPS // COARSE).sum(axis=2), rows], axis=1)
+    return rows.astype(np.uint16) if rows.max(initial=0) < 1 << 16 else rows
+
+
 def _node_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -55,7 +69,7 @@ def _node_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
                     n,
                     int(shingles.sum(dtype=np.uint64).astype(np.int64)),
                     int(np.bitwise_xor.reduce(mix(shingles), initial=np.uint64(0)).astype(np.int64)),
-                    np.minimum(counts, 65535).astype("<u2").tobytes(),
+                    _packed(counts),
                     keys.astype(np.int64),
                 )
             )
@@ -94,18 +108,26 @@ def similar_sets(pairs: DataFrame, docs: DataFrame, words: int, percent: int) ->
             found = [x.tobytes() for x in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = cut_lineage(docs.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, shingles binary"))
+    wanted = id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    found = cut_lineage(in_bitmap(docs, wanted, then=sets, schema="id long, shingles binary"))
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         found.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
     return both.select("a", "b", "left", "right").mapInArrow(lambda x: _compare(x, percent), "a long, b long")
 
 
-def can_reach(counts, counts2, sizes, sizes2, percent: int) -> np.ndarray:
-    """Whether sets of these sizes, sharing the summed smaller counts at most, reach ``percent``."""
-    shared = np.minimum(counts, counts2).sum(axis=1, dtype=np.int64)
-    return (100 + percent) * shared >= percent * (sizes + sizes2)
+def reachable(counts, counts2, sizes, sizes2, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Positions of the pairs of rows that, sharing the summed smaller counts at most, can reach ``percent``."""
+    kept = np.arange(len(left))
+    for part in slice(None, COARSE), slice(COARSE, None):
+        one, two, found = counts[:, part], counts2[:, part], []
+        for at in range(0, len(kept), 1 << 13):  # blocks that stay in the processor's cache
+            own = kept[at : at + (1 << 13)]
+            a, b = left[own], right[own]
+            shared = np.minimum(one[a], two[b]).sum(axis=1, dtype=np.int64)
+            found.append(own[(100 + percent) * shared >= percent * (sizes[a] + sizes2[b])])
+        kept = np.concatenate(found) if found else kept
+    return kept
 
 
 class CountTree:
@@ -133,20 +155,15 @@ class CountTree:
             other.levels.append(other.levels[-1])
         left, right = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
-            found = []
-            for at in range(0, len(left), 1 << 16):
-                found.append(self._able(other, depth, left[at : at + (1 << 16)], right[at : at + (1 << 16)], percent))
-            able = np.concatenate(found) if found else np.zeros(0, dtype=bool)
+            (top, low, high), (top2, low2, high2) = self.levels[depth], other.levels[depth]
+            near = 100 * np.minimum(high[left], high2[right]) >= percent * np.maximum(low[left], low2[right])
+            left, right = left[near], right[near]
+            able = reachable(top, top2, low, low2, left, right, percent)
             left, right = left[able], right[able]
             if depth:
                 left, right = self._below(other, depth - 1, left, right)
         return self.order[left], other.order[right]
 
-    def _able(self, other: CountTree, depth: int, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-        (top, low, high), (top2, low2, high2) = self.levels[depth], other.levels[depth]
-        sizes = 100 * np.minimum(high[left], high2[right]) >= percent * np.maximum(low[left], low2[right])
-        return sizes & can_reach(top[left], top2[right], low[left], low2[right], percent)
-
     def _below(self, other: CountTree, depth: int, left: np.ndarray, right: np.ndarray):
         def children(tree: CountTree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if len(tree.levels[depth][0]) == len(tree.levels[depth + 1][0]):
@@ -163,7 +180,7 @@ def _apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     """Pairs under one key that lie in different components and pass the bounds."""
     for table in whole_groups(batches, ["key", "i", "j"]):
         id, n, component, side = (table.column(x).to_numpy() for x in ("id", "n", "component", "side"))
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype="<u2").reshape(-1, GROUPS)
+        counts = _unpacked(table.column("counts").to_pylist())
         starts = changes(table, ["key", "i", "j"])
         sizes = np.diff(np.append(starts, table.num_rows))
         small = np.repeat(sizes <= 4 * LEAF, sizes)
@@ -172,7 +189,9 @@ def _apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(later) - later, later)
         able = (component[left] != component[right]) & ((side[left] == 2) | (side[left] != side[right]))
         left, right = left[able], right[able]
-        able = can_reach(counts[left], counts[right], n[left], n[right], percent)
+        near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
+        left, right = left[near], right[near]
+        able = reachable(counts, counts, n, n, left, right, percent)
         found = [(left[able], right[able])]
         for start, size in zip(starts[sizes > 4 * LEAF], sizes[sizes > 4 * LEAF]):
             rows = np.arange(start, start + size)

@@ -17,7 +17,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-PIECE_BYTES = 1 << 20  # texts are worked on in pieces of about this size, whole rows each
+PIECE_BYTES = 1 << 18  # texts are worked on in pieces of about this size, whole rows each
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
