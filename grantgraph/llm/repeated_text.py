@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.llm.groups import whole_groups
+from grantgraph.llm.membership import id_bitmap, in_bitmap
 from grantgraph.llm.text import RangeHashes, pieces
 from grantgraph.session import cut_lineage
 
@@ -66,6 +67,9 @@ def find_zones(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return rows[first], first - offsets[rows[first]], at - first, last + WINDOW - first, codes[at], hashes.of(first, last + WINDOW)
 
 
+FIRST, LEAD, SIZE = "shiftright(place, 20)", "cast(shiftright(place, 10) & 1023 as int)", "cast(place & 1023 as int)"
+
+
 def _zone_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, data, offsets in pieces(batch.column(1)):
@@ -73,10 +77,9 @@ def _zone_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(row + start)),
-                    *(pa.array(x.astype(np.int32)) for x in (first, lead, size)),
-                    *(pa.array(x.astype(np.int64)) for x in (anchor, content)),
+                    *(pa.array(x.astype(np.int64)) for x in (first << 20 | lead << 10 | size, anchor, content)),
                 ],
-                names=["id", "first", "lead", "size", "anchor", "content"],
+                names=["id", "place", "anchor", "content"],
             )
 
 
@@ -150,16 +153,12 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """For each ``id`` of docs (id, text) with repeats, its repeated byte ranges; they may overlap."""
     kind = docs.schema["id"].dataType.simpleString()
-    zones = docs.mapInArrow(_zone_rows, f"id {kind}, first int, lead int, size int, anchor long, content long")
+    zones = docs.mapInArrow(_zone_rows, f"id {kind}, place long, anchor long, content long")
     anchors = zones.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = cut_lineage(
-        zones.join(anchors.where("n > 1"), "anchor").select(*zones.columns, F.expr("low = high").alias("whole"))
-    )
-    mixed = cut_lineage(
-        shared.where("not whole").groupBy("anchor", "content")
-        .agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "lead", "size")).alias("at"))
-    )
-    crowds = mixed.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
+    shared = cut_lineage(zones.join(anchors.where("n > 1"), "anchor").select("id", "place", "anchor", "content", F.expr("low = high").alias("whole")))
+    mixed = shared.where("not whole").groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("at"))
+    crowds = mixed.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowd"))
+    mixed = cut_lineage(mixed.join(crowds, "anchor"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,32 +172,38 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                     names=["anchor", "content", "lead", "bytes"],
                 )
 
-    parts = mixed.select("at.*", "anchor", "content").groupBy("id").agg(
-        F.collect_list(F.struct("first", "lead", "size", "anchor", "content")).alias("parts")
-    )
-    strings = docs.join(parts, "id").select("text", "parts").mapInArrow(cut, "anchor long, content long, lead int, bytes binary")
-    strings = cut_lineage(strings)
-    few = (
-        strings.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_repeats, f"anchor long, content long, ranges {RANGES}")
-    )
-    windows = strings.join(crowds, "anchor", "left_semi").mapInArrow(_window_rows, "anchor long, content long, start int, window long")
+    holders = in_bitmap(docs, id_bitmap(mixed.select("at.id")))
+
+    def strings(which: str) -> DataFrame:
+        part = F.struct(F.expr(FIRST).alias("first"), F.expr(LEAD).alias("lead"), F.expr(SIZE).alias("size"), "anchor", "content")
+        parts = mixed.where(which).select("at.*", "anchor", "content").groupBy("id").agg(F.collect_list(part).alias("parts"))
+        return holders.join(parts, "id").select("text", "parts").mapInArrow(cut, "anchor long, content long, lead int, bytes binary")
+
+    few = strings("not crowd").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, f"anchor long, content long, ranges {RANGES}")
+    windows = strings("crowd").mapInArrow(_window_rows, "anchor long, content long, start int, window long")
     twice = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
     many = windows.join(twice, ["anchor", "window"]).groupBy("anchor", "content").agg(
         F.collect_list(F.struct("start", (F.col("start") + WINDOW).alias("end"))).alias("ranges")
     )
-    partly = few.unionByName(many).join(mixed.where("n = 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    full = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    equal = shared.where("whole").select("id", "first", full.alias("ranges"))
-    seen = shared.where("not whole").join(mixed.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    cut_short = shared.where("not whole").join(partly.where(F.size("ranges") > 0), ["anchor", "content"]).select("id", "first", "ranges")
-    moved = F.transform("ranges", lambda x: F.struct((x.start + F.col("first")).alias("start"), (x.end + F.col("first")).alias("end")))
+    full = F.array(F.struct(F.lit(0).alias("start"), F.expr(SIZE).alias("end")))
+    found = few.unionByName(many).where(F.size("ranges") > 0)
+    found = mixed.select("anchor", "content", "n").join(found, ["anchor", "content"], "left").where("n > 1 or ranges is not null")
+    partly = shared.where("not whole").join(found, ["anchor", "content"]).select("id", "place", F.when(F.col("n") > 1, full).otherwise(F.col("ranges")).alias("ranges"))
+    first = F.expr(FIRST).cast("int")
+    moved = F.transform("ranges", lambda x: F.struct((x.start + first).alias("start"), (x.end + first).alias("end")))
     return (
-        equal.unionByName(seen.select("id", "first", full.alias("ranges"))).unionByName(cut_short)
+        shared.where("whole").select("id", "place", full.alias("ranges")).unionByName(partly)
         .select("id", moved.alias("ranges")).groupBy("id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     )
 
 
+def _split(rows: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` (with an id) that may hold repeats, joined with their ranges, and the others, never shuffled."""
+    ranges = cut_lineage(repeated_ranges(docs))
+    bitmap = id_bitmap(ranges)
+    return in_bitmap(rows, bitmap).join(ranges, "id", "left"), in_bitmap(rows, bitmap, found=False)
+
+
 def _merged(ranges: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the ranges' union, in order."""
     own = ranges.values if ranges.is_valid else None
@@ -243,8 +248,10 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     kind = docs.schema[id].dataType.simpleString()
     docs = _read(docs, id, text)
-    found = docs.join(repeated_ranges(docs), "id", "left").select("id", "text", "ranges")
-    return found.mapInArrow(_remove, f"id {kind}, kept binary, removed {RANGES}").withColumnRenamed("id", id)
+    some, none = _split(docs, docs)
+    some = some.select("id", "text", "ranges").mapInArrow(_remove, f"id {kind}, kept binary, removed {RANGES}")
+    none = none.select("id", F.col("text").cast("binary").alias("kept"), F.array().cast(RANGES).alias("removed"))
+    return some.unionByName(none).withColumnRenamed("id", id)
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,9 +269,9 @@ def drop_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     What a cut leaves of a character goes too. Texts without repeats, NULL ones among them, stay
     as they are.
     """
-    ranges = repeated_ranges(_read(docs, id, text))
     rest = F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != text))
-    rows = docs.select(rest.alias("rest"), F.col(text).alias("text"), F.col(id).alias("id")).join(ranges, "id", "left")
+    rows = docs.select(rest.alias("rest"), F.col(text).cast("string").alias("text"), F.col(id).alias("id"))
+    some, none = _split(rows, _read(docs, id, text))
     kind = rows.schema["rest"].dataType.simpleString()
-    found = rows.select("rest", "text", "ranges").mapInArrow(_rewrite, f"rest {kind}, text string")
+    found = some.select("rest", "text", "ranges").mapInArrow(_rewrite, f"rest {kind}, text string").unionByName(none.select("rest", "text"))
     return found.select(*(F.col("text").alias(x) if x == text else F.col("rest")[x].alias(x) for x in docs.columns))
