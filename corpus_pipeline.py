@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.llm import bpe, decontaminate, jaccard_join, quality, queries, repeated_text
-from grantgraph.session import new_work_path
+from grantgraph.llm.membership import small
+from grantgraph.session import cut_lineage, new_work_path
 from grantgraph.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
@@ -26,7 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    others = cut_lineage(groups.where("doc_id <> component_id").select("doc_id"))
+    return docs.join(small(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 26
+SMALL = 1_000_000  # rows of a few numbers each that are sent whole to every executor
 _CHUNK = 1 << 15  # bits in one of Spark's bitmaps
 
 
@@ -52,3 +53,11 @@ def in_bitmap(
         return then(keep(batches)) if then else keep(batches)
 
     return rows.withColumn("place in bitmap", _place(id)).mapInArrow(work, schema or rows.schema)
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """Mark a narrow table for a broadcast join if it has ``SMALL`` rows at most.
+
+    The other side, with its texts, then isn't shuffled. A larger table is joined as usual.
+    """
+    return F.broadcast(rows) if rows.limit(SMALL + 1).count() <= SMALL else rows

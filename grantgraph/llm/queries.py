@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.llm import bpe, decontaminate, embedding_dedup, jaccard_join, license_scan, quality, repeated_text, toxicity
+from grantgraph.llm.membership import small
 from grantgraph.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -35,7 +36,7 @@ def vocabulary_file(folder: str | None = None) -> str:
 def examples(spark: SparkSession, tables: str, label: str, folds: int, held_out: int) -> DataFrame:
     """Labelled texts (text, label) without those of the held-out fold."""
     labels = read_table(spark, tables, "labels").where(fold("doc_id", folds) != held_out).select("doc_id", F.col(label).alias("label"))
-    return read_table(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+    return read_table(spark, tables, "documents").select("doc_id", "text").join(small(labels), "doc_id").select("text", "label")
 
 
 def fold(id: str, folds: int) -> Column:
