@@ -14,17 +14,18 @@ joins, so a key with a huge number of changes is combined map-side.
 
 Edges are folded per vertex pair, because an added edge's id depends on deletes before
 it. Only pairs that have changes are folded: their stored edges and changes are hashed
-by pair, sorted, and walked pair by pair inside ``mapInPandas`` (one Python call per
-Arrow batch, not per pair); all other edges pass through an anti-join untouched.
+by pair, sorted, and walked pair by pair inside ``mapInArrow`` (one Python call per
+Arrow batch, not per pair), which keeps whole numbers and times exact; all other edges pass through an anti-join untouched.
 """
 
 from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from grantgraph.operators.graph.load import drop_dangling
@@ -151,19 +152,14 @@ def apply_vertex_changes(
 def _fold_pair(props: list[str]):
     """The per-pair fold: stored edges of one vertex pair, then its changes in order."""
 
-    def present(v) -> bool:
-        return v is not None and not (isinstance(v, float) and v != v)
-
     def fold(records: list[dict]) -> list[dict]:
         live = [
-            {"label": r["label"], "edge_id": int(r["edge_id"]), **{p: r[p] for p in props}}
+            {"label": r["label"], "edge_id": r["edge_id"], **{p: r[p] for p in props}}
             for r in records if r["_kind"] == "edge"
         ]
         changes = sorted((r for r in records if r["_kind"] == "change"), key=lambda r: (r["_at"], r["_cid"]))
         for c in changes:
-            label = c["label"] if present(c["label"]) else None
-            eid = int(c["edge_id"]) if present(c["edge_id"]) else None
-            action = c["action"]
+            label, eid, action = c["label"], c["edge_id"], c["action"]
             if action == "add":
                 if label is None or not c["_ends_ok"]:
                     continue
@@ -180,7 +176,7 @@ def _fold_pair(props: list[str]):
             elif action == "update":
                 for e in picked:
                     for p in props:
-                        if present(c[p]):
+                        if c[p] is not None:
                             e[p] = c[p]
             elif action == "drop":
                 named = set(c["props"]) if c["props"] is not None else set()
@@ -195,22 +191,18 @@ def _fold_pair(props: list[str]):
     return fold
 
 
-def _fold_sorted_partitions(fold, columns: list[str], int_props: list[str]):
+def _fold_sorted_partitions(fold, schema: pa.Schema):
     """Run ``fold`` over each vertex pair of partitions sorted by pair; a pair may span
     Arrow batches, so the last, possibly incomplete pair of a batch waits for the next."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[dict] = []
 
-        def emit(rows: list[dict]) -> pd.DataFrame:
-            out = pd.DataFrame(rows, columns=columns)
-            for p in int_props:
-                out[p] = out[p].astype("Int64")
-            out["edge_id"] = out["edge_id"].astype("int64")
-            return out
+        def emit(rows: list[dict]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(rows, schema=schema)
 
         for batch in batches:
-            records = pending + batch.to_dict("records")
+            records = pending + batch.to_pylist()
             pending = []
             if not records:
                 continue
@@ -258,7 +250,7 @@ def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame
         F.lit("change").alias("_kind"), *EDGE_PAIR, "label",
         F.col("edge_id").cast("bigint").alias("edge_id"),
         *[(F.col(p) if p in ch.columns else F.lit(None)).cast(typed(p)).alias(p) for p in props],
-        "action", F.col("changed_at").alias("_at"), F.col("change_id").alias("_cid"),
+        "action", F.unix_micros(F.col("changed_at").cast("timestamp")).alias("_at"), F.col("change_id").alias("_cid"),
         F.col("props").alias("props"),
         F.coalesce(F.col("_ends_ok"), F.lit(False)).alias("_ends_ok"),
     )
@@ -267,7 +259,7 @@ def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame
     untouched = edges.join(pairs, list(EDGE_PAIR), "left_anti")
     edge_rows = touched.select(
         F.lit("edge").alias("_kind"), *EDGE_PAIR, "label", "edge_id", *props,
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("timestamp").alias("_at"),
+        F.lit(None).cast("string").alias("action"), F.lit(None).cast("bigint").alias("_at"),
         F.lit(None).cast("bigint").alias("_cid"), F.lit(None).cast("array<string>").alias("props"),
         F.lit(None).cast("boolean").alias("_ends_ok"),
     )
@@ -277,11 +269,6 @@ def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame
         + [StructField("edge_id", LongType())]
         + [StructField(p, edges.schema[p].dataType) for p in props]
     )
-    types = {p: edges.schema[p].dataType.simpleString() for p in props}
-    int_props = [p for p in props if types[p] in ("int", "bigint", "smallint", "tinyint")]
     ordered = both.repartition(*EDGE_PAIR).sortWithinPartitions(*EDGE_PAIR)
-    folded = ordered.mapInPandas(
-        _fold_sorted_partitions(_fold_pair(props), out_schema.fieldNames(), int_props),
-        out_schema,
-    )
+    folded = ordered.mapInArrow(_fold_sorted_partitions(_fold_pair(props), to_arrow_schema(out_schema)), out_schema)
     return untouched.unionByName(folded)

@@ -83,8 +83,10 @@ def count_edges(edges: DataFrame, labels=None) -> DataFrame:
 
 
 def count_by_label(df: DataFrame) -> DataFrame:
-    """Rows per label plus a total row whose label is NULL (a rollup)."""
-    return df.rollup("label").agg(F.count(F.lit(1)).alias("count"))
+    """Rows per label plus a total row whose label is NULL, also for an empty table."""
+    count = F.count(F.lit(1)).alias("count")
+    total = df.agg(count).select(F.lit(None).cast(df.schema["label"].dataType).alias("label"), "count")
+    return df.groupBy("label").agg(count).unionByName(total)
 
 
 def count_edges_between(edges: DataFrame, pairs: DataFrame) -> DataFrame:

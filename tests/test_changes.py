@@ -177,3 +177,30 @@ def test_edge_change_log_on_odd_tables(spark, data_dir):
     want = sorted(tuple(x[k] for k in cols) for x in live)
     got = sorted(tuple(r[k] for k in cols) for r in apply_edge_changes(v, e, log).collect())
     assert got == want
+
+
+def _edge_log(spark, rows):
+    columns = "change_id long, changed_at string, action string, src_label string, src_id string, dst_label string, dst_id string, label string, edge_id long, share long, props array<string>"
+    full = [(i, at, action, "P", "a", "P", "b", "E", None, share, None) for i, at, action, share in rows]
+    return spark.createDataFrame(full, columns).selectExpr("* except (changed_at)", "cast(changed_at as timestamp) as changed_at")
+
+
+def test_edge_changes_keep_exact_times_and_numbers(spark):
+    vertices = spark.createDataFrame([("P", "a"), ("P", "b")], "label string, id string")
+    big = 2**60 + 1
+    edges = spark.createDataFrame(
+        [("P", "a", "P", "b", "E", 1, 5, big)],
+        "src_label string, src_id string, dst_label string, dst_id string, label string, edge_id long, share long, serial long",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 05:50 and 06:10 UTC read 01:50 and 01:10 on local clocks.
+        log = _edge_log(spark, [(2, "2020-11-01T05:50:00Z", "update", 7), (1, "2020-11-01T06:10:00Z", "update", 8)])
+        row = apply_edge_changes(vertices, edges, log).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.share, row.serial) == (8, big)
+    same = "2020-11-02T00:00:00Z"
+    log = _edge_log(spark, [(2**53 + 1, same, "update", 9), (2**53, same, "update", 3)])
+    assert apply_edge_changes(vertices, edges, log).first().share == 9

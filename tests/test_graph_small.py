@@ -144,3 +144,9 @@ def test_dangling_edges_drop_error_or_create(spark, g):
     all_edges = load_edges(links, "P", "A", "OWNED", "p", "a", vertices=g.vertices, on_dangling="create")
     assert all_edges.count() == 2
     assert [tuple(r) for r in dangling_vertices(all_edges, g.vertices).collect()] == [("A", "9")]
+
+
+def test_counts_of_an_empty_table_have_the_total_row(spark):
+    from grantgraph.operators.graph.query import count_by_label
+
+    assert [tuple(r) for r in count_by_label(spark.createDataFrame([], "label string, id string")).collect()] == [(None, 0)]
