@@ -23,7 +23,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder on shared storage before running "
                 "iterative or multi-stage jobs on a cluster"
