@@ -63,6 +63,8 @@ def _node_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
                     keys = mix(keys) + runs[k : len(runs) - RUN + 1 + k]
             else:
                 keys = mix(runs[:1]) + np.uint64(n)
+            if RUN <= n <= 2 * RUN:  # one shingle more can break all runs of so small a set
+                keys = np.concatenate([keys, mix(mix(runs[:-1]) + runs[1:])])
             counts = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
             rows.append(
                 (

@@ -60,6 +60,12 @@ def test_near_duplicates_equal_brute_force(spark, words, percent):
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
+def test_small_sets_that_differ_by_one_shingle_are_linked(spark):
+    texts = [" ".join(f"v{k}x{n}" for n in range(size)) for k in range(40) for size in (8, 9)]
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(table(spark, texts), 5, 80).collect()}
+    assert found == {k: k - k % 2 for k in range(80)}
+
+
 def test_count_tree_keeps_every_pair_that_can_reach_the_threshold():
     draw = np.random.default_rng(0)
     base = draw.poisson(2, (300, jaccard_join.GROUPS))
