@@ -2,9 +2,7 @@
 
 from grantgraph.functions.fields import (
     assignee_name,
-    date_part,
     full_name,
-    to_int,
     year_month_key,
 )
 from grantgraph.functions.text import (
@@ -19,11 +17,9 @@ __all__ = [
     "ENGLISH_STOP_WORDS",
     "array_to_string",
     "assignee_name",
-    "date_part",
     "full_name",
     "full_text",
     "remove_stop_words",
-    "to_int",
     "tokenize",
     "year_month_key",
 ]

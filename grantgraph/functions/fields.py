@@ -15,15 +15,6 @@ def date_parts(date: str | Column) -> Column:
     return F.split(_col(date), "-")
 
 
-def date_part(date: str | Column, index: int) -> Column:
-    """Part ``index`` (0 = year, 1 = month, 2 = day) of a '-'-separated date, as text.
-
-    Uses ``get`` so that a short date gives NULL instead of an error under ANSI mode.
-    No calendar check: '2009-02-30' gives day '30'.
-    """
-    return F.get(date_parts(date), index)
-
-
 def full_name(first: str | Column = "name_first", last: str | Column = "name_last") -> Column:
     """First name, one space, last name; NULL if either is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last))
@@ -41,8 +32,3 @@ def assignee_name(
 def year_month_key(year: str | Column = "year", month: str | Column = "month") -> Column:
     """Year text followed directly by month text, e.g. '201005'."""
     return F.concat(_col(year), _col(month))
-
-
-def to_int(c: str | Column) -> Column:
-    """Integer value of a text column; NULL when the text is not an integer ('05' is 5)."""
-    return _col(c).try_cast("int")

@@ -18,24 +18,6 @@ from grantgraph.functions.text import content_words
 CLEAN_PATENT_COLUMNS = ("id", "year", "month", "day")
 
 
-def filter_patent_type(patents: DataFrame, patent_type: str = "utility") -> DataFrame:
-    """Rows of one patent type, compared exactly; NULL types drop out."""
-    return patents.where(F.col("type") == F.lit(patent_type))
-
-
-def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows where every named column is not NULL."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_year_after(df: DataFrame, cutoff: str = "2007", year: str = "year") -> DataFrame:
-    """Rows whose year text is greater than the cutoff, compared as text, with no upper bound."""
-    return df.where(F.col(year) > F.lit(str(cutoff)))
-
-
 def clean_patent_condition(
     patent_type: str = "utility", after_year: str = "2007"
 ) -> Column:
@@ -129,6 +111,27 @@ def quarantine_patents(
     )
 
 
+LINK_REASONS = ("no_owner", "unknown_owner", "unknown_patent", "rejected_patent", "outside_years")
+
+
+def checked_links(
+    links: DataFrame, patents: DataFrame, assignees: DataFrame, first_year: int, last_year: int
+) -> DataFrame:
+    """Every raw link with the first reason why it can't become an ownership edge, or NULL.
+
+    Patents are first reduced to two flags per id, so repeated versions never multiply links.
+    """
+    clean = F.coalesce(clean_patent_condition(), F.lit(False))
+    year = F.get(date_parts("date"), 0).try_cast("int")
+    inside = F.coalesce(clean & year.between(first_year, last_year), F.lit(False))
+    known = patents.groupBy(F.col("id").alias("patent_id")).agg(F.max(clean).alias("clean"), F.max(inside).alias("inside"))
+    owners = assignees.select(F.col("id").alias("assignee_id")).distinct().withColumn("owner", F.lit(True))
+    joined = links.select("patent_id", "assignee_id").join(owners, "assignee_id", "left").join(known, "patent_id", "left")
+    failed = F.col("assignee_id").isNull(), F.col("owner").isNull(), F.col("clean").isNull(), ~F.col("clean"), ~F.col("inside")
+    first = F.coalesce(*[F.when(test, reason) for test, reason in zip(failed, LINK_REASONS)])
+    return joined.select("patent_id", "assignee_id", first.alias("reason"))
+
+
 def latest_versions(patents: DataFrame, file_order: tuple[str, ...] = ()) -> DataFrame:
     """One row per patent id: the version from the greatest ``filename``.
 
@@ -144,19 +147,3 @@ def latest_versions(patents: DataFrame, file_order: tuple[str, ...] = ()) -> Dat
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
         .select(*[F.col("_row")[c].alias(c) for c in cols])
     )
-
-
-def project_columns(df: DataFrame, columns) -> DataFrame:
-    """Keep the named columns, in the given order (pruned down to the scan)."""
-    return df.select(*columns)
-
-
-def drop_null_rows(df: DataFrame) -> DataFrame:
-    """Drop rows with a NULL in any column; an empty array is not NULL and survives."""
-    return df.dropna(how="any")
-
-
-def register_view(df: DataFrame, name: str) -> DataFrame:
-    """Make a table queryable from Spark SQL under ``name`` (a session temporary view)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

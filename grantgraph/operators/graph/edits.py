@@ -150,9 +150,10 @@ def delete_vertices_by_label(vertices: DataFrame, edges: DataFrame, labels) -> t
     labels = list(labels)
     if not labels:
         raise ValueError("give keys or labels of the vertices to delete")
-    v = vertices.where(~F.col("label").isin(labels))
-    e = edges.where(~F.col("src_label").isin(labels) & ~F.col("dst_label").isin(labels))
-    return v, e
+    def other(column):
+        return ~F.coalesce(F.col(column).isin(labels), F.lit(False))
+
+    return vertices.where(other("label")), edges.where(other("src_label") & other("dst_label"))
 
 
 def delete_edges(edges: DataFrame, selectors: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from grantgraph.operators.graph.model import (
     EDGE_DST,
     EDGE_GROUP,
+    EDGE_KEY,
     EDGE_PAIR,
     EDGE_SRC,
     VERTEX_KEY,
@@ -49,6 +50,19 @@ def edges_between(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     return selected_edges(edges, pairs, "left_semi")
 
 
+def edges_by_key(edges: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per distinct full edge key in ``keys``: the key, found, and the edge's properties.
+
+    Keys with a NULL part are left out; an edge that doesn't exist has NULL properties.
+    """
+    wanted = keys.select(*EDGE_KEY).dropna().distinct()
+    properties = [c for c in edges.columns if c not in EDGE_KEY]
+    stored = edges.withColumn("found", F.lit(True))
+    return wanted.join(stored, list(EDGE_KEY), "left").select(
+        *EDGE_KEY, F.coalesce("found", F.lit(False)).alias("found"), *properties
+    )
+
+
 def select_properties(df: DataFrame, properties, key=VERTEX_KEY) -> DataFrame:
     """Only the key columns and the requested properties, in that order."""
     return df.select(*key, *properties)
@@ -72,16 +86,6 @@ def search(df: DataFrame, criteria) -> DataFrame:
 # ---------------------------------------------------------------- counts and degrees
 
 
-def count_vertices(vertices: DataFrame, labels=None) -> DataFrame:
-    """Number of vertices of the given labels (all when none given)."""
-    return vertices.where(label_filter("label", labels)).agg(F.count(F.lit(1)).alias("count"))
-
-
-def count_edges(edges: DataFrame, labels=None) -> DataFrame:
-    """Number of edges of the given labels (all when none given)."""
-    return edges.where(label_filter("label", labels)).agg(F.count(F.lit(1)).alias("count"))
-
-
 def count_by_label(df: DataFrame) -> DataFrame:
     """Rows per label plus a total row whose label is NULL, also for an empty table."""
     count = F.count(F.lit(1)).alias("count")
@@ -149,16 +153,6 @@ def degrees(vertices: DataFrame, edges: DataFrame, edge_labels=None) -> DataFram
     )
 
 
-def out_degree(vertices: DataFrame, edges: DataFrame, edge_labels=None) -> DataFrame:
-    """``label, id, out_degree`` for every vertex."""
-    return degrees(vertices, edges, edge_labels).select(*VERTEX_KEY, "out_degree")
-
-
-def in_degree(vertices: DataFrame, edges: DataFrame, edge_labels=None) -> DataFrame:
-    """``label, id, in_degree`` for every vertex."""
-    return degrees(vertices, edges, edge_labels).select(*VERTEX_KEY, "in_degree")
-
-
 def neighbor_counts(
     vertices: DataFrame,
     edges: DataFrame,

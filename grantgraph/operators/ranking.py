@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantgraph.session import cut_lineage
+COPIES_AT_ONCE = 100_000  # bounds the array from which copies of a row are written out
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -26,46 +26,17 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
-def number_within_groups(
-    df: DataFrame, group: list[str], order: list[str], name: str = "n", salt_buckets: int = 64
-) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group, in ``order`` (rows equal in ``order``
-    are interchangeable and numbered in any order).
+def number_within_groups(df: DataFrame, group: list[str], order: list[str], name: str = "n") -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group, in ``order``; other columns settle ties.
 
-    A plain ``row_number`` window sorts each group in one task. Here rows are first counted
-    per distinct ordering value (one row per value, so a group made of many copies of one
-    row becomes a single count), the copies of each value are spread over ``salt_buckets``
-    sub-buckets by a per-row token, and each row's number is the count of values before it,
-    plus the copies in earlier sub-buckets, plus its place in its own sub-bucket.
+    Rows equal in all columns are interchangeable. So they are counted, one row for each set
+    of copies is given the number of rows before it, and the copies are written out again from
+    their count. A group that is mostly copies of one row is small by the time it is sorted.
     """
-    keys = list(group) + list(order)
-    # the row tokens must be identical in the three uses below, so they are written once
-    tagged = cut_lineage(
-        df.withColumn("_tok", F.monotonically_increasing_id()).withColumn(
-            "_salt", F.pmod(F.xxhash64("_tok"), F.lit(salt_buckets))
-        )
-    )
-    values = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    before_value = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    values = values.withColumn("_vb", F.coalesce(F.sum("_c").over(before_value), F.lit(0))).drop("_c")
-    salts = tagged.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_sc"))
-    before_salt = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    salts = salts.withColumn("_sb", F.coalesce(F.sum("_sc").over(before_salt), F.lit(0))).drop("_sc")
-    within = Window.partitionBy(*keys, "_salt").orderBy("_tok")
-    numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    v = values.select(*[F.col(c).alias("_v_" + c) for c in keys], "_vb")
-    joined = numbered.join(v, _all([numbered[c].eqNullSafe(v["_v_" + c]) for c in keys]))
-    sb = salts.select(*[F.col(c).alias("_s_" + c) for c in keys + ["_salt"]], "_sb")
-    joined = joined.join(sb, _all([joined[c].eqNullSafe(sb["_s_" + c]) for c in keys + ["_salt"]]))
-    return joined.withColumn(name, (F.col("_vb") + F.col("_sb") + F.col("_rn")).cast("bigint")).drop(
-        "_tok", "_salt", "_rn", "_vb", "_sb", *["_v_" + c for c in keys], *["_s_" + c for c in keys + ["_salt"]]
-    )
-
-
-def _all(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    rest = [c for c in df.columns if c not in group and c not in order]
+    before = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in [*order, *rest]])
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = counted.withColumn("_last", F.sum("_copies").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = F.sequence(F.col("_last") - F.col("_copies") + 1, F.col("_last"), F.lit(COPIES_AT_ONCE))
+    numbers = F.sequence("_start", F.least(F.col("_last"), F.col("_start") + COPIES_AT_ONCE - 1))
+    return placed.withColumn("_start", F.explode(starts)).select(*df.columns, F.explode(numbers).alias(name))

@@ -204,3 +204,15 @@ def delivery_duplicates(patents: DataFrame) -> DataFrame:
         F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats"),
         F.count(F.when(F.col("filename") > F.col("_first"), 1)).cast("bigint").alias("corrections"),
     )
+
+
+def claims_by_year(clean: DataFrame) -> DataFrame:
+    """``year, count, mean, q1, median, q3`` of ``num_claims``; text that isn't 1 to 9 digits is left out.
+
+    Quartiles are exact: each task counts its distinct values, which are few.
+    """
+    claims = F.when(F.col("num_claims").rlike(r"\A[0-9]{1,9}\z"), F.col("num_claims").cast("int"))
+    found = clean.select("year", claims.alias("n")).groupBy("year").agg(
+        F.count("n").alias("count"), F.avg("n").alias("mean"), F.percentile("n", F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias("q")
+    )
+    return found.select("year", "count", "mean", *[F.get("q", i).alias(x) for i, x in enumerate(("q1", "median", "q3"))])

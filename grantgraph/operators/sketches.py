@@ -1,70 +1,26 @@
-"""One-pass approximate aggregates with bounded memory.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per partition
-(updated batch by batch inside ``mapInPandas``), then merges all summaries at once:
-counters are added per value and the (k+1)-th largest sum is subtracted. Every estimate
-is an under-count by at most N / (k + 1), where N is the number of rows, so values above
-a share ``phi`` of the rows are found and values below ``phi - 1/(k+1)`` never appear.
-"""
+"""One-pass approximate aggregates with bounded memory."""
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NULL, _VALUE = "0", "1"
-
-
-def _summaries(k: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch[column].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"value": counters.index.astype(str), "count": counters.values})
-        total = pd.DataFrame({"value": [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
 
+def frequent_values(df: DataFrame, column: str, phi: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """``column, estimate``: every value (NULL is one) that holds at least ``phi`` of the rows.
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
-    """``value, estimate, rows``: Misra-Gries estimates for the surviving values of
-    ``column`` (NULL is a value), and the total row count. Estimates under-count by at
-    most rows / (k + 1)."""
-    tagged = df.select(
-        F.when(F.col(column).isNull(), F.lit(_NULL))
-        .otherwise(F.concat(F.lit(_VALUE), F.col(column).cast("string")))
-        .alias("_v")
+    One aggregation whose tasks each keep a summary of at most ``tracked`` values. Estimates
+    are off by at most 3.5 / ``tracked`` of the rows. Values are reported from 0.75 ``phi`` on, so
+    that no error of an estimate hides a value that reaches ``phi``.
+    """
+    most = min(tracked, int(2 / phi))  # more values than can pass the filter
+    summary = df.agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows")
     )
-    parts = tagged.mapInPandas(_summaries(k, "_v"), "value string, count long")
-    rows = parts.where(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = parts.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("count"))
-    largest = merged.orderBy(F.desc("count")).limit(k + 1).collect()
-    cut = largest[k]["count"] if len(largest) > k else 0
-    decoded = F.when(F.substring("value", 1, 1) == _NULL, F.lit(None).cast("string")).otherwise(
-        F.expr("substring(value, 2)")
-    )
-    return merged.where(F.col("count") > cut).select(
-        decoded.alias("value"), (F.col("count") - cut).alias("estimate"), F.lit(rows).alias("rows")
-    )
-
-
-def frequent_values(df: DataFrame, column: str, phi: float = 0.01, k: int = 2000) -> DataFrame:
-    """Values whose share of rows is at least ``phi`` (all of them are reported), with
-    estimates; values below ``phi - 1/(k+1)`` of the rows are never reported."""
-    hh = heavy_hitters(df, column, k)
-    slack = 1.0 / (k + 1)
-    return hh.where(F.col("estimate") >= F.lit(phi - slack) * F.col("rows")).select(
-        F.col("value").alias(column), "estimate"
+    return (
+        summary.select("rows", F.inline("top"))
+        .where(F.col("count") >= 0.75 * phi * F.col("rows"))
+        .select(F.col("item").alias(column), F.col("count").alias("estimate"))
     )
 
 

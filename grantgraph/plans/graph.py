@@ -119,6 +119,11 @@ def edges_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query.edges_between(stored_graph(spark, tables_dir).edges, _pairs(spark, tables_dir))
 
 
+def edges_by_edge_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each single edge that the change log names in full, with its properties if it exists."""
+    return query.edges_by_key(stored_graph(spark, tables_dir).edges, read_table(spark, tables_dir, "edge_changes"))
+
+
 def select_vertex_properties(
     spark: SparkSession, tables_dir: str, properties=("year", "num_claims")
 ) -> DataFrame:
@@ -324,6 +329,14 @@ def delete_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delete_vertices_job(spark, tables_dir).vertices
 
 
+def delete_vertices_by_label(spark: SparkSession, tables_dir: str, labels=("ASSIGNEE",)) -> DataFrame:
+    """Delete all vertices of some labels, write the new graph, and return the edges that remain."""
+    g = stored_graph(spark, tables_dir)
+    out = new_work_path(spark, "graph_after_delete")
+    graph_store.save_graph(Graph(*edits.delete_vertices_by_label(g.vertices, g.edges, labels)), out)
+    return graph_store.load_graph(spark, out).edges
+
+
 def delete_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge table without the edges the log's deletes select."""
     g = stored_graph(spark, tables_dir)
@@ -417,3 +430,29 @@ def owner_citation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("patents", F.lit(0)).cast("bigint").alias("patents"),
         F.coalesce("citations", F.lit(0)).cast("bigint").alias("citations"),
     )
+
+
+def owner_citation_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citations from the patents of one owner to those of another, for each ordered pair of owners.
+
+    Citations are summed per (citing owner, cited patent) before they meet the cited patent's
+    owners, so a much-cited patent counts as one row for each owner that cites it.
+    """
+    edges = stored_graph(spark, tables_dir).edges
+    owned = (
+        edges.where("label = 'EDGE' AND src_label = 'PATENT' AND dst_label = 'ASSIGNEE'")
+        .select(F.col("src_id").alias("patent"), F.col("dst_id").alias("owner"))
+        .distinct()
+    )
+    cites = edges.where("label = 'CITES' AND src_label = 'PATENT' AND dst_label = 'PATENT'")
+    by_owner = (
+        cites.select(F.col("src_id").alias("patent"), F.col("dst_id").alias("cited"))
+        .join(owned.withColumnRenamed("owner", "citing_owner"), "patent")
+        .groupBy("citing_owner", F.col("cited").alias("patent"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        by_owner.join(owned.withColumnRenamed("owner", "cited_owner"), "patent")
+        .groupBy("citing_owner", "cited_owner")
+        .agg(F.sum("n").alias("citations"))
+    )

@@ -24,15 +24,17 @@ def sanitize(
     mode: str = "overwrite",
     patent_type: str = "utility",
     after_year: str = "2007",
+    line_breaks: bool = False,
 ) -> dict[str, str]:
     """Clean the raw files and write ``patents``, ``assignees`` and ``links`` under ``out_dir``.
 
     Clean patents are written once and read back for the link restriction, so the
-    patent plan does not run twice.
+    patent plan does not run twice. Set ``line_breaks`` if patent texts hold line breaks within
+    quotes; each patent file is then read by one task.
     """
     out = out_dir.rstrip("/")
     paths = {k: f"{out}/{k}" for k in ("patents", "assignees", "links")}
-    patents = scan_tsv(spark, patent_path)
+    patents = scan_tsv(spark, patent_path, multi_line=line_breaks)
     owners = scan_tsv(spark, assignee_path)
     links = scan_tsv(spark, link_path)
     sink_csv(cleaning.clean_patents(patents, patent_type, after_year), paths["patents"], mode=mode)

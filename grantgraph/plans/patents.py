@@ -14,7 +14,7 @@ from grantgraph.operators.terms import (
     term_weights,
     word_vectors,
 )
-from grantgraph.session import new_work_path
+from grantgraph.session import cut_lineage, new_work_path
 from grantgraph.sources.delimited import scan_csv, scan_row_range, sink_csv, text_schema
 from grantgraph.sources.tables import read_table
 
@@ -196,7 +196,7 @@ def dedupe_raw_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_assignees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner names with at least 1% of the named links, from a bounded-memory summary."""
-    return frequent_values(_named_links(spark, tables_dir), "assignee", phi=0.01, k=2000)
+    return frequent_values(_named_links(spark, tables_dir), "assignee", phi=0.01)
 
 
 def approx_distinct_owners_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,3 +243,26 @@ def top_assignees_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weekly file, rows delivered twice and rows correcting an earlier delivery."""
     return reports.delivery_duplicates(read_table(spark, tables_dir, "patent"))
+
+
+def validate_links_job(checked: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write links with a reason to ``quarantine``, the others to ``accepted``, and counts to ``reasons``."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("quarantine", "accepted", "reasons")}
+    checked = cut_lineage(checked)
+    rejected = checked.where(F.col("reason").isNotNull())
+    rejected.write.parquet(paths["quarantine"])
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(paths["accepted"])
+    rejected.groupBy("reason").count().write.parquet(paths["reasons"])
+    return paths
+
+
+def validate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw ownership link that the graph load would drop, with the first reason."""
+    links, patents, owners = (read_table(spark, tables_dir, t) for t in ("patent_assignee", "patent", "assignee"))
+    checked = cleaning.checked_links(links, patents, owners, GRAPH_FIRST_YEAR, GRAPH_LAST_YEAR)
+    return spark.read.parquet(validate_links_job(checked, new_work_path(spark, "links"))["quarantine"])
+
+
+def claims_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and quartiles of the number of claims of clean patents, per grant year."""
+    return reports.claims_by_year(cleaning.clean_patent_rows(read_table(spark, tables_dir, "patent"), keep=("num_claims",)))

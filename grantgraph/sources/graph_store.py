@@ -1,7 +1,7 @@
 """Durable graph storage and JSON export.
 
-A stored graph is a folder with ``vertices/`` and ``edges/`` (Parquet, partitioned by
-``label`` so label filters prune whole folders) and ``_schema/`` (one JSON line holding
+A stored graph is a folder with ``vertices/`` and ``edges/`` (Parquet, with a folder for each
+label so that label filters prune whole folders) and ``_schema/`` (one JSON line holding
 both table schemas). Reading applies the stored schema, so empty graphs and labels that
 look like numbers come back with their declared types and column order.
 """
@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from grantgraph.operators.graph.model import Graph, label_filter
 
 
+FOLDER = "label_folder"  # its values start with "=", as an empty folder value would be read as NULL
+
+
 def save_graph(graph: Graph, path: str, mode: str = "errorifexists") -> None:
     """Write a graph. The default mode refuses to replace an existing graph; never save
     over a path that the graph being written is read from."""
@@ -28,8 +31,9 @@ def save_graph(graph: Graph, path: str, mode: str = "errorifexists") -> None:
     spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode(mode).text(
         f"{base}/_schema"
     )
-    graph.vertices.write.mode(mode).partitionBy("label").parquet(f"{base}/vertices")
-    graph.edges.write.mode(mode).partitionBy("label").parquet(f"{base}/edges")
+    for name, table in (("vertices", graph.vertices), ("edges", graph.edges)):
+        placed = table.withColumn(FOLDER, F.concat(F.lit("="), "label"))
+        placed.write.mode(mode).partitionBy(FOLDER).parquet(f"{base}/{name}")
 
 
 def load_graph(
@@ -45,8 +49,11 @@ def load_graph(
     tables = []
     for name, labels in (("vertices", vertex_labels), ("edges", edge_labels)):
         schema = StructType.fromJson(doc[name])
-        df = spark.read.schema(schema).option("basePath", f"{base}/{name}").parquet(f"{base}/{name}")
-        tables.append(df.select(*schema.fieldNames()).where(label_filter("label", labels)))
+        stored = StructType(schema.fields).add(FOLDER, "string")
+        df = spark.read.schema(stored).option("basePath", f"{base}/{name}").parquet(f"{base}/{name}")
+        labels = [labels] if isinstance(labels, str) else labels
+        wanted = label_filter(FOLDER, [f"={x}" for x in labels or []])
+        tables.append(df.where(wanted).select(*schema.fieldNames()))
     return Graph(*tables)
 
 

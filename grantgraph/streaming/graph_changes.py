@@ -3,7 +3,8 @@
 Changes may arrive late (after changes with a later ``changed_at``), so a batch cannot
 simply be applied on top of the current table. Each batch instead
 
-1. appends its changes to a change history (``log/batch_id=<n>``), and
+1. appends its changes to a change history (``log/batch_id=<n>``) and the keys it deletes to
+   ``deleted/batch_id=<n>``, and
 2. recomputes, for the keys the batch touches only, the final state from the stored
    base graph and that key's whole history in event-time order, writing it as
    ``delta/batch_id=<n>``.
@@ -53,6 +54,8 @@ def merge_vertex_changes(
         )
         session = batch.sparkSession
         mine = session.read.parquet(f"{state}/log/batch_id={batch_id}")
+        deleted = mine.where("action = 'delete' AND label IS NOT NULL AND id IS NOT NULL")
+        deleted.select(*VERTEX_KEY).distinct().write.mode("overwrite").parquet(f"{state}/deleted/batch_id={batch_id}")
         touched = (
             mine.where(F.col("label").isNotNull() & F.col("id").isNotNull())
             .select(*VERTEX_KEY, "bucket")
@@ -86,17 +89,23 @@ def merge_vertex_changes(
     return q
 
 
-def current_vertices(spark: SparkSession, base_vertices: str, state_dir: str) -> DataFrame:
-    """Base vertices merged with the latest recomputed state of every touched key."""
-    base = spark.read.parquet(base_vertices)
-    props = [c for c in base.columns if c not in VERTEX_KEY]
-    delta_dir = f"{state_dir.rstrip('/')}/delta"
+def _read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """What all batches wrote to ``folder``, or None before the first one has."""
     try:
-        deltas = spark.read.option("basePath", delta_dir).parquet(delta_dir)
+        return spark.read.option("basePath", folder).parquet(folder)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return base  # no batch has completed yet
+            return None
         raise
+
+
+def current_vertices(spark: SparkSession, base_vertices: str, state_dir: str) -> DataFrame:
+    """Base vertices merged with the latest recomputed state of every touched key."""
+    base = spark.read.parquet(base_vertices)
+    props = [c for c in base.columns if c not in VERTEX_KEY]
+    deltas = _read_batches(spark, f"{state_dir.rstrip('/')}/delta")
+    if deltas is None:
+        return base
     latest = deltas.groupBy(*VERTEX_KEY).agg(
         F.max_by(F.struct("present", *props), F.col("batch_id")).alias("_d")
     )
@@ -108,12 +117,9 @@ def current_vertices(spark: SparkSession, base_vertices: str, state_dir: str) ->
 def current_edges(spark: SparkSession, base_edges: str, state_dir: str) -> DataFrame:
     """Base edges without those of stored vertices removed by any delete so far."""
     edges = spark.read.parquet(base_edges)
-    log_dir = f"{state_dir.rstrip('/')}/log"
-    log = spark.read.option("basePath", log_dir).parquet(log_dir).drop("batch_id", "bucket")
-    deleted = (
-        log.where((F.col("action") == "delete") & F.col("label").isNotNull() & F.col("id").isNotNull())
-        .select(*VERTEX_KEY)
-        .distinct()
-    )
+    deleted = _read_batches(spark, f"{state_dir.rstrip('/')}/deleted")
+    if deleted is None:
+        return edges
+    deleted = deleted.select(*VERTEX_KEY).distinct()
     e = edges.join(deleted, (edges["src_label"] == deleted["label"]) & (edges["src_id"] == deleted["id"]), "left_anti")
     return e.join(deleted, (e["dst_label"] == deleted["label"]) & (e["dst_id"] == deleted["id"]), "left_anti")

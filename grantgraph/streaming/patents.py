@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantgraph.functions.fields import year_month_key
 from grantgraph.operators.cleaning import clean_patent_rows
-from grantgraph.sources.delimited import text_schema
+from grantgraph.sources.delimited import NO_TEXT, text_schema
 
 RAW_PATENT_COLUMNS = (
     "id", "type", "number", "country", "date", "abstract", "title", "kind",
@@ -27,6 +27,7 @@ def read_raw_patent_stream(
         .option("sep", "\t")
         .option("header", True)
         .option("multiLine", True)
+        .option("nullValue", NO_TEXT)
         .option("enforceSchema", False)
     )
     if max_files_per_trigger:

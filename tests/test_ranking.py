@@ -12,7 +12,7 @@ def test_numbering_matches_brute_force(spark):
     # Made-up rows: group "hot" holds many copies of a few values, others are small.
     rows = [("hot", i % 3) for i in range(3000)] + [("a", 5), ("a", None), ("a", 1), ("b", 7)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(5)
-    got = number_within_groups(df, ["g"], ["v"], "n", salt_buckets=16).collect()
+    got = number_within_groups(df, ["g"], ["v"], "n").collect()
     by_group = defaultdict(list)
     for r in got:
         by_group[r["g"]].append((r["n"], r["v"]))

@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import functions as F
 
-from grantgraph.operators.sketches import approx_distinct_by, frequent_values, heavy_hitters
+from grantgraph.operators.sketches import approx_distinct_by, frequent_values
 from grantgraph.plans import patents
 
 
-def test_heavy_hitters_bounds_on_skewed_values(spark):
-    # Made-up skewed values: one value holds a third of all rows, then a long tail.
+def test_frequent_values_of_skewed_rows(spark):
+    # Made-up skewed values: one value holds a third of all rows, then a long tail and NULLs.
     values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)] + [None] * 150
     df = spark.createDataFrame([(v,) for v in values], "name string").repartition(7)
-    exact = Counter(values)
-    n = len(values)
-    k = 50
-    est = {r["value"]: r["estimate"] for r in heavy_hitters(df, "name", k).collect()}
-    for value, count in exact.items():
-        got = est.get(value, 0)
-        assert 0 <= count - got <= n / (k + 1)
+    assert {r["name"]: r["estimate"] for r in frequent_values(df, "name", 0.01).collect()} == {"hot": 3000, None: 150}
+    assert frequent_values(df.limit(0), "name").count() == 0
 
 
 def test_frequent_values_bounds(spark, data_dir):
     named = patents._named_links(spark, f"{data_dir}/sf0.01")
     exact = {r["assignee"]: r["count"] for r in named.groupBy("assignee").count().collect()}
     n = sum(exact.values())
-    got = {r["assignee"]: r["estimate"] for r in frequent_values(named, "assignee", 0.01, 2000).collect()}
+    got = {r["assignee"]: r["estimate"] for r in frequent_values(named, "assignee", 0.01).collect()}
     for name, c in exact.items():
         if c >= 0.01 * n:
             assert name in got

@@ -22,22 +22,34 @@ def test_tsv_round_trip_keeps_odd_text(spark, scratch):
     ]
     df = spark.createDataFrame(rows, "id string, a string, b string, c string")
     sink_tsv(df, f"{scratch}/t")
-    back = scan_tsv(spark, f"{scratch}/t", schema=text_schema(["id", "a", "b", "c"]))
+    back = scan_tsv(spark, f"{scratch}/t", schema=text_schema(["id", "a", "b", "c"]), multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
-def test_empty_text_reads_back_as_null(spark, scratch):
-    # Delimited files follow the raw feed's convention: an empty field is NULL.
-    df = spark.createDataFrame([("1", "")], "id string, a string")
+def test_empty_text_and_null_stay_apart(spark, scratch):
+    df = spark.createDataFrame([("1", ""), ("2", None)], "id string, a string")
     sink_tsv(df, f"{scratch}/e")
     back = scan_tsv(spark, f"{scratch}/e", schema=text_schema(["id", "a"]))
-    assert back.first()["a"] is None
+    assert sorted(tuple(r) for r in back.collect()) == [("1", ""), ("2", None)]
+
+
+def test_large_file_is_read_by_many_tasks(spark, scratch):
+    spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("a")).coalesce(1).write.option("header", True).csv(f"{scratch}/l")
+    assert scan_tsv(spark, f"{scratch}/l").rdd.getNumPartitions() > 1
+
+
+def test_graph_with_empty_and_missing_labels(spark, scratch):
+    v = spark.createDataFrame([("", "1"), (None, "2"), ("A", "3")], "label string, id string")
+    e = spark.createDataFrame([], "src_label string, src_id string, dst_label string, dst_id string, label string, edge_id bigint")
+    graph_store.save_graph(Graph(v, e), f"{scratch}/g")
+    assert {tuple(r) for r in graph_store.load_graph(spark, f"{scratch}/g").vertices.collect()} == {("", "1"), (None, "2"), ("A", "3")}
+    assert [r["id"] for r in graph_store.load_graph(spark, f"{scratch}/g", [""]).vertices.collect()] == ["1"]
 
 
 def test_raw_patents_round_trip_through_tsv(spark, data_dir, scratch):
     raw = spark.read.parquet(f"{data_dir}/odd/patent.parquet")
     sink_tsv(raw, f"{scratch}/p")
-    back = scan_tsv(spark, f"{scratch}/p", schema=text_schema(raw.columns))
+    back = scan_tsv(spark, f"{scratch}/p", schema=text_schema(raw.columns), multi_line=True)
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
