@@ -10,7 +10,7 @@ Changes apply one at a time in order of ``changed_at``, then ``change_id``:
 Vertices are solved in closed form. Only the last delete and the first add after it
 decide whether a key exists and where its current life began; after that, each property
 takes the value of the last event that set it. That is three keyed aggregations and
-joins, so a key with a huge number of changes is combined map-side.
+joins. The joins bring all changes of one key to one task.
 
 Edges are folded per vertex pair, because an added edge's id depends on deletes before
 it. Only pairs that have changes are folded: their stored edges and changes are hashed

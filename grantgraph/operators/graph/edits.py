@@ -3,8 +3,8 @@
 Change tables carry an ordering column (``change_id`` by default). Vertex changes name
 ``label, id``; edge changes are selectors: a vertex pair, a ``label`` (NULL: every label)
 and an ``edge_id`` (NULL: every edge of the pair and label). Every rule here is a join
-plus a keyed aggregation (``min_by``/``max_by``), so many changes to one key are combined
-map-side rather than gathered in one task.
+plus a keyed aggregation. Many changes to one vertex are combined before they are shuffled;
+those to one vertex pair are shuffled to its edges first.
 """
 
 from __future__ import annotations
