@@ -7,15 +7,15 @@ Changes apply one at a time in order of ``changed_at``, then ``change_id``:
 - delete removes the key (and, for vertices, its edges);
 - drop sets the properties named in ``props`` to NULL on a present key.
 
-Vertices are solved in closed form. Only the last delete and the first add after it
-decide whether a key exists and where its current life began; after that, each property
-takes the value of the last event that set it. That is three keyed aggregations and
-joins. The joins bring all changes of one key to one task.
+Whether a vertex exists after an event is told by its last add or delete up to then, and each
+property has the value that was set last. So the states of all vertices at all times come from
+window functions, and the final tables and the history are both read off them.
 
 Edges are folded per vertex pair, because an added edge's id depends on deletes before
 it. Only pairs that have changes are folded: their stored edges and changes are hashed
 by pair, sorted, and walked pair by pair inside ``mapInArrow`` (one Python call per
-Arrow batch, not per pair), which keeps whole numbers and times exact; all other edges pass through an anti-join untouched.
+Arrow batch, not per pair), which keeps whole numbers and times exact; all other
+edges pass through an anti-join untouched.
 """
 
 from __future__ import annotations
@@ -23,91 +23,93 @@ from __future__ import annotations
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from grantgraph.operators.graph.edits import delete_vertices
 from grantgraph.operators.graph.load import drop_dangling
-from grantgraph.operators.graph.model import EDGE_KEY, EDGE_PAIR, VERTEX_KEY
+from grantgraph.operators.graph.model import EDGE_KEY, EDGE_PAIR, VERTEX_KEY, check_new_columns
 from grantgraph.session import cut_lineage
 
 ACTIONS = ("add", "update", "delete", "drop")
+BEFORE_LOG = -(2**40)  # the "hour" of stored vertices, before that of any change
 
 
-def _order() -> F.Column:
-    return F.struct(F.col("changed_at"), F.col("change_id"))
+def _hours(changed_at: F.Column, kind) -> F.Column:
+    """Whole hours up to a time, which rise with it in every time zone."""
+    if isinstance(kind, TimestampType):
+        return F.floor(F.unix_seconds(changed_at) / 3600)
+    return F.datediff(changed_at, F.lit("1970-01-01")).cast("long") * 24 + F.hour(changed_at)
 
 
-def vertex_change_state(vertices: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per changed key: ``present`` and, for each property, the final value.
+def _with_nearest(events: DataFrame, columns: list[str], prefix: str, later: bool = False) -> DataFrame:
+    """Add, for each column, its last non-NULL value in an earlier event of the same vertex
+    (``later``: its first one in a later event).
 
-    Returns ``label, id, present, _set`` where ``_set`` is a struct of property values
-    to use, or NULL when the stored values stay.
+    Each hour of a vertex is searched on its own. What it passes on to other hours is one row,
+    so a vertex with very many changes is spread over as many tasks as it has busy hours.
+    """
+    pick, direction = (F.min_by, F.desc) if later else (F.max_by, F.asc)
+    one_hour = [*VERTEX_KEY, "hour"]
+    hours = events.groupBy(*one_hour).agg(*[pick(c, F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c) for c in columns])
+    other_hours = Window.partitionBy(*VERTEX_KEY).orderBy(direction("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*one_hour, *[F.last(c, ignorenulls=True).over(other_hours).alias("_" + c) for c in columns])
+    same_hour = Window.partitionBy(*one_hour).orderBy(direction("ord")).rowsBetween(Window.unboundedPreceding, -1)
+    nearest = [
+        F.coalesce(F.last(c, ignorenulls=True).over(same_hour), F.col("_" + c)).alias(prefix + c) for c in columns
+    ]
+    return events.join(hours, one_hour).select(*events.columns, *nearest)
+
+
+def vertex_states(vertices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The state of each changed vertex after each of its events.
+
+    Returns ``label, id, hour, ord, state``: ``ord`` is (changed_at, change_id), and ``state`` holds
+    ``present`` and the properties, which are NULL while the vertex is absent. The first event
+    of a stored vertex is its stored row, with an ``ord`` of NULLs.
     """
     props = [c for c in vertices.columns if c not in VERTEX_KEY]
-    ev = changes.where(
-        F.col("label").isNotNull() & F.col("id").isNotNull() & F.col("action").isin(*ACTIONS)
-    ).select(
-        *VERTEX_KEY,
-        "action",
-        _order().alias("ord"),
-        (F.col("props") if "props" in changes.columns else F.lit(None).cast("array<string>")).alias("props"),
-        *[
-            (F.col(p) if p in changes.columns else F.lit(None)).cast(vertices.schema[p].dataType).alias(p)
-            for p in props
-        ],
-    )
-    last_del = ev.groupBy(*VERTEX_KEY).agg(
-        F.max(F.when(F.col("action") == "delete", F.col("ord"))).alias("last_del")
-    )
-    ev = ev.join(last_del, list(VERTEX_KEY))
-    born = ev.groupBy(*VERTEX_KEY).agg(
-        F.first("last_del").alias("last_del"),
-        F.min(
-            F.when(
-                (F.col("action") == "add")
-                & (F.col("last_del").isNull() | (F.col("ord") > F.col("last_del"))),
-                F.col("ord"),
-            )
-        ).alias("first_add"),
+    log = changes.where(F.col("label").isNotNull() & F.col("id").isNotNull() & F.col("action").isin(*ACTIONS))
+    given = [
+        (F.col(p) if p in log.columns else F.lit(None)).cast(vertices.schema[p].dataType).alias(p) for p in props
+    ]
+    named = F.col("props") if "props" in log.columns else F.lit(None).cast("array<string>")
+    hour = F.coalesce(_hours(F.col("changed_at"), log.schema["changed_at"].dataType), F.lit(BEFORE_LOG))
+    log = log.select(
+        *VERTEX_KEY, "action", hour.alias("hour"), F.struct("changed_at", "change_id").alias("ord"),
+        named.alias("props"), *given,
     )
-    # only the stored keys that have changes are looked up, never the whole vertex table
-    base = (
-        vertices.select(*VERTEX_KEY)
-        .join(born.select(*VERTEX_KEY), list(VERTEX_KEY), "left_semi")
-        .distinct()
-        .withColumn("in_base", F.lit(True))
-    )
-    state = born.join(base, list(VERTEX_KEY), "left").select(
-        *VERTEX_KEY,
-        (F.col("in_base").isNotNull() & F.col("last_del").isNull()).alias("from_base"),
-        "first_add",
-    ).withColumn("present", F.col("from_base") | F.col("first_add").isNotNull())
-
-    ev = ev.drop("last_del").join(state, list(VERTEX_KEY))
-    after_birth = F.col("from_base") | (F.col("ord") > F.col("first_add"))
-    is_birth = (~F.col("from_base")) & (F.col("action") == "add") & (F.col("ord") == F.col("first_add"))
-    setters = []
-    for p in props:
-        value = (
-            F.when(is_birth, F.struct(F.col(p).alias("v")))
-            .when(
-                after_birth & (F.col("action") == "update") & F.col(p).isNotNull(),
-                F.struct(F.col(p).alias("v")),
-            )
-            .when(
-                after_birth & (F.col("action") == "drop")
-                & F.coalesce(F.array_contains("props", F.lit(p)), F.lit(False)),
-                F.struct(F.lit(None).cast(vertices.schema[p].dataType).alias("v")),
-            )
-        )
-        ev = ev.withColumn("_v_" + p, value)
-        setters.append(F.max_by(F.col("_v_" + p), F.when(F.col("_v_" + p).isNotNull(), F.col("ord"))).alias("_s_" + p))
-    final = ev.groupBy(*VERTEX_KEY).agg(*setters)
-    return state.join(final, list(VERTEX_KEY), "left").select(
-        *VERTEX_KEY, "present", *[F.col("_s_" + p) for p in props]
+    stored = vertices.join(log.select(*VERTEX_KEY).distinct(), list(VERTEX_KEY), "left_semi").select(
+        *VERTEX_KEY, F.lit("add").alias("action"), F.lit(BEFORE_LOG).alias("hour"),
+        F.struct(*[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in ("changed_at", "change_id")]).alias("ord"),
+        F.lit(None).cast("array<string>").alias("props"), *props,
     )
+    events = stored.unionByName(log)
+
+    exists = F.when(F.col("action") == "add", True).when(F.col("action") == "delete", False)
+    events = _with_nearest(events.withColumn("exists", exists), ["exists"], "was_")
+    existed = F.coalesce("was_exists", F.lit(False))
+    begins = (F.col("action") == "add") & ~existed
+    setters = {
+        # a struct tells "set to NULL" from "not set"
+        "set_" + p: F.when(begins | ((F.col("action") == "update") & F.col(p).isNotNull()), F.struct(F.col(p).alias("v")))
+        .when((F.col("action") == "drop") & F.array_contains("props", p), F.struct(F.lit(None).cast(vertices.schema[p].dataType).alias("v")))
+        for p in props
+    }
+    present = F.coalesce("exists", existed)
+    events = events.select(*VERTEX_KEY, "hour", "ord", present.alias("present"), *[c.alias(n) for n, c in setters.items()])
+    if props:
+        events = _with_nearest(events, list(setters), "old_")
+    values = [F.when(F.col("present"), F.coalesce("set_" + p, "old_set_" + p)["v"]).alias(p) for p in props]
+    return events.select(*VERTEX_KEY, "hour", "ord", F.struct("present", *values).alias("state"))
+
+
+def final_vertex_states(vertices: DataFrame, changes: DataFrame) -> DataFrame:
+    """``label, id, present`` and the properties of each changed vertex after the whole log."""
+    last = vertex_states(vertices, changes).groupBy(*VERTEX_KEY).agg(F.max_by("state", "ord").alias("state"))
+    return last.select(*VERTEX_KEY, "state.*")
 
 
 def apply_vertex_changes(
@@ -118,35 +120,34 @@ def apply_vertex_changes(
     Edges of a stored vertex that some delete removed are gone for good, even if the
     vertex is added again later: edges only ever reference stored vertices here.
     """
+    final = cut_lineage(final_vertex_states(vertices, changes))  # read twice
+    untouched = vertices.join(final, list(VERTEX_KEY), "left_anti")
+    deletes = changes.where(F.col("action") == "delete")
+    return untouched.unionByName(final.where("present").drop("present")), delete_vertices(vertices, edges, deletes)[1]
+
+
+def vertex_history(vertices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every vertex: the vertex columns, ``valid_from`` and ``valid_to``.
+
+    A version is a longest span of time in which the vertex exists with the same properties.
+    ``valid_from`` is NULL if the span began before the log, ``valid_to`` (exclusive) if it
+    still lasts. Of several changes at one time only their joint result counts.
+    """
+    check_new_columns(vertices, ["valid_from", "valid_to"])
     props = [c for c in vertices.columns if c not in VERTEX_KEY]
-    # materialized once: it feeds the anti-join, the semi-join and the merge below
-    state = cut_lineage(vertex_change_state(vertices, changes))
-    changed = state.select(*VERTEX_KEY)
-    # untouched vertices pass through an anti-join; only changed keys meet their stored row
-    untouched = vertices.join(changed, list(VERTEX_KEY), "left_anti")
-    stored = vertices.join(changed, list(VERTEX_KEY), "left_semi")
-    resolved = (
-        state.where(F.col("present"))
-        .join(stored, list(VERTEX_KEY), "left")
-        .select(
-            *VERTEX_KEY,
-            *[
-                F.when(F.col("_s_" + p).isNotNull(), F.col("_s_" + p)["v"]).otherwise(F.col(p)).alias(p)
-                for p in props
-            ],
-        )
-    )
-    v = untouched.unionByName(resolved)
-    deleted = (
-        changes.where(
-            (F.col("action") == "delete") & F.col("label").isNotNull() & F.col("id").isNotNull()
-        )
-        .select(*VERTEX_KEY)
-        .distinct()
+    states = vertex_states(vertices, changes).withColumn("at", F.col("ord.changed_at"))
+    # "ord" now only needs the time, as each time keeps one state
+    states = states.groupBy(*VERTEX_KEY, "hour", "at").agg(F.max_by("state", "ord").alias("state"))
+    states = _with_nearest(states.withColumn("ord", F.struct("at")), ["state"], "old_")
+    starts = cut_lineage(states.where(~F.col("state").eqNullSafe(F.col("old_state"))).drop("old_state"))
+    versions = _with_nearest(starts, ["at"], "next_", later=True).where("state.present").select(
+        *VERTEX_KEY, F.col("at").alias("valid_from"), F.col("next_at").alias("valid_to"),
+        *[F.col("state")[p].alias(p) for p in props],
     )
-    e = edges.join(deleted, (edges["src_label"] == deleted["label"]) & (edges["src_id"] == deleted["id"]), "left_anti")
-    e = e.join(deleted, (e["dst_label"] == deleted["label"]) & (e["dst_id"] == deleted["id"]), "left_anti")
-    return v, e
+    never = F.lit(None).cast(changes.schema["changed_at"].dataType)
+    unchanged = vertices.join(starts.select(*VERTEX_KEY), list(VERTEX_KEY), "left_anti")
+    unchanged = unchanged.withColumns({"valid_from": never, "valid_to": never})
+    return unchanged.select(*versions.columns).unionByName(versions)
 
 
 def _fold_pair(props: list[str]):

@@ -117,13 +117,10 @@ def update_edges(edges: DataFrame, updates: DataFrame, order: str = "change_id")
     the non-NULL value of the latest selecting update that gives one."""
     props = _props(edges, EDGE_KEY)
     given = [p for p in props if p in updates.columns]
-    hits = _edge_hits(edges, updates, [order] + given)
-    latest = hits.groupBy(*EDGE_KEY).agg(
-        *[
-            F.max_by(F.col(p), F.when(F.col(p).isNotNull(), F.col(order))).alias("_new_" + p)
-            for p in given
-        ]
-    )
+    # updates of one selector become one row before they meet its edges
+    latest = [F.max(F.when(F.col(p).isNotNull(), F.struct(F.col(order), F.col(p).alias("v")))).alias(p) for p in given]
+    hits = _edge_hits(edges, updates.groupBy(*EDGE_KEY).agg(*latest), given)
+    latest = hits.groupBy(*EDGE_KEY).agg(*[F.max(p)["v"].alias("_new_" + p) for p in given])
     joined = edges.join(latest, list(EDGE_KEY), "left")
     return joined.select(
         *EDGE_KEY,
@@ -193,6 +190,7 @@ def drop_vertex_properties(vertices: DataFrame, drops: DataFrame) -> DataFrame:
 def drop_edge_properties(edges: DataFrame, drops: DataFrame) -> DataFrame:
     """Set to NULL the properties named in ``props`` on every edge a drop selector picks."""
     props = _props(edges, EDGE_KEY)
-    hits = _edge_hits(edges, drops, ["props"])
-    flags = _drop_flags(hits, EDGE_KEY, props)
+    flags = _drop_flags(drops, EDGE_KEY, props)  # one row for each selector
+    names = [c for c in flags.columns if c not in EDGE_KEY]
+    flags = _edge_hits(edges, flags, names).groupBy(*EDGE_KEY).agg(*[F.max(c).alias(c) for c in names])
     return _cleared(edges, flags, EDGE_KEY, props)

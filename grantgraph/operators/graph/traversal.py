@@ -3,12 +3,14 @@
 Traversals are breadth-first loops on the driver over DataFrame joins; the data stays on
 the executors. Each hop de-duplicates its frontier, removes what was already visited
 with an anti-join, and is checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor only repeats the current hop. Parallel edges and edge
-direction are collapsed once, up front, into an adjacency table.
+short and a lost executor only repeats the current hop. Each hop reads the edge table as it
+is stored and drops the repeats that parallel edges bring from its own result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,15 +98,6 @@ def reachable(
     return out
 
 
-def _restrict_to_vertices(adj: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Keep only steps whose both ends are vertices of the graph, materialized once so
-    that every hop reads the prepared adjacency instead of recomputing it."""
-    k = vertices.select(*VERTEX_KEY)
-    adj = adj.join(k, (adj["u_label"] == k["label"]) & (adj["u_id"] == k["id"]), "left_semi")
-    adj = adj.join(k, (adj["v_label"] == k["label"]) & (adj["v_id"] == k["id"]), "left_semi")
-    return cut_lineage(adj)
-
-
 def induced_edges(edges: DataFrame, keys: DataFrame, edge_labels=None) -> DataFrame:
     """Edges (of the given labels) whose source and target are both in ``keys``."""
     k = keys.select(*VERTEX_KEY).distinct()
@@ -202,100 +195,44 @@ def paths(
     ``mode='shortest'`` gives every shortest path; ``mode='all'`` every simple path.
     Source equal to target gives one 0-step path; unknown vertices give nothing.
 
-    First a keyed breadth-first search from each target gives every vertex's distance
-    to it; paths are then grown from the source and a step is taken only if the target
-    stays within reach (for shortest paths, only if the distance falls by one). Paths
-    that cannot end at the target are never built.
+    Paths are grown from both ends in turn and joined where they meet, so neither end is
+    searched further than half of ``depth``. A pair leaves the search for shortest paths as
+    soon as it has some.
     """
     if mode not in ("shortest", "all"):
         raise ValueError("mode must be 'shortest' or 'all'")
     reverse = {"out": "in", "in": "out", "both": "both"}[direction]
-    p = pairs.select(*PAIR_COLUMNS).distinct()
-    vk = graph.vertices.select(*VERTEX_KEY)
-    p = p.join(vk, (p["src_label"] == vk["label"]) & (p["src_id"] == vk["id"]), "left_semi")
-    p = p.join(vk, (p["dst_label"] == vk["label"]) & (p["dst_id"] == vk["id"]), "left_semi")
-    p = cut_lineage(p.withColumn("pair", F.struct(*PAIR_COLUMNS)).select("pair"))
-
-    steps = _restrict_to_vertices(
-        adjacency(graph.edges, None, direction, keep_label=True), graph.vertices
-    )
-    back = steps if reverse == direction else _restrict_to_vertices(
-        adjacency(graph.edges, None, reverse, keep_label=True), graph.vertices
-    )
-
-    # distance of every vertex to each pair's target, following edges backwards
-    keys = ["pair", *VERTEX_KEY]
-    layer = cut_lineage(
-        p.select("pair", F.col("pair.dst_label").alias("label"), F.col("pair.dst_id").alias("id"),
-                 F.lit(0).alias("d"))
-    )
-    layers = [layer]
-    at_source = (F.col("label") == F.col("pair.src_label")) & (F.col("id") == F.col("pair.src_id"))
-    for hop in range(1, depth + 1):
-        grow = layer
-        if mode == "shortest":
-            # a pair whose source is in this layer has its shortest length: stop growing it
-            # (pairs found earlier were already dropped, so they have no rows here)
-            grow = layer.join(layer.where(at_source).select("pair"), ["pair"], "left_anti")
-        f = grow.select("pair", F.col("label").alias("_f_label"), F.col("id").alias("_f_id"))
-        nxt = f.join(
-            back,
-            (f["_f_label"] == back["u_label"]) & (f["_f_id"] == back["u_id"])
-            & (f["pair.label"].isNull() | (f["pair.label"] == back["label"])),
-        ).select("pair", F.col("v_label").alias("label"), F.col("v_id").alias("id")).distinct()
-        for seen in layers:
-            nxt = nxt.join(seen.select(*keys), keys, "left_anti")
-        layer = cut_lineage(nxt.withColumn("d", F.lit(hop)))
-        layers.append(layer)
-        if hop < depth and layer.isEmpty():
-            break
-    dist = layers[0]
-    for more in layers[1:]:
-        dist = dist.unionByName(more)
-    dist = cut_lineage(dist)
-
-    start = p.select(
-        "pair",
-        F.array(_vertex_struct("pair.src_label", "pair.src_id")).alias("path"),
-        F.col("pair.src_label").alias("label"),
-        F.col("pair.src_id").alias("id"),
-    )
-    start = start.join(dist, ["pair", *VERTEX_KEY], "inner")
-    done = start.where(
-        (F.col("label") == F.col("pair.dst_label")) & (F.col("id") == F.col("pair.dst_id"))
-    )
-    results = [done.select("pair", "path")]
-    frontier = cut_lineage(start.join(done.select("pair"), ["pair"], "left_anti"))
-    for hop in range(1, depth + 1):
-        f = frontier.select(
-            "pair", "path", F.col("d").alias("_d"),
-            F.col("label").alias("_f_label"), F.col("id").alias("_f_id"),
-        )
-        moved = f.join(
-            steps,
-            (f["_f_label"] == steps["u_label"]) & (f["_f_id"] == steps["u_id"])
-            & (f["pair.label"].isNull() | (f["pair.label"] == steps["label"])),
-        ).select("pair", "path", "_d", F.col("v_label").alias("label"), F.col("v_id").alias("id"))
-        moved = moved.distinct()
-        moved = moved.join(dist, ["pair", *VERTEX_KEY], "inner")
+    p = pairs.select(F.struct(*PAIR_COLUMNS).alias("pair")).distinct()
+    known = graph.vertices.select(_vertex_struct("label", "id").alias("end"))
+
+    def start(side: str) -> DataFrame:
+        end = _vertex_struct(f"pair.{side}_label", f"pair.{side}_id")
+        return cut_lineage(p.select("pair", end.alias("end"), F.array(end).alias("path")).join(known, "end", "left_semi"))
+
+    def grow(side: DataFrame, towards: str) -> DataFrame:
+        steps = adjacency(graph.edges, None, towards, keep_label=True, distinct=False)
+        allowed = F.col("pair.label").isNull() | (F.col("pair.label") == F.col("label"))
+        grown = side.join(
+            steps, (F.col("end.label") == F.col("u_label")) & (F.col("end.id") == F.col("u_id")) & allowed
+        ).select("pair", "path", _vertex_struct("v_label", "v_id").alias("end"))
+        grown = grown.where(~F.array_contains("path", F.col("end"))).distinct().join(known, "end", "left_semi")
+        return cut_lineage(grown.select("pair", "end", F.array_append("path", F.col("end")).alias("path")))
+
+    ahead, behind = start("src"), start("dst")
+    found = []
+    for hops in range(depth + 1):
+        if hops % 2:
+            ahead = grow(ahead, direction)
+        elif hops:
+            behind = grow(behind, reverse)
+        rest = behind.select("pair", "end", F.reverse("path").alias("rest"))
+        met = ahead.join(rest, ["pair", "end"]).where(F.size(F.array_intersect("path", "rest")) == 1)
+        met = met.select("pair", F.concat("path", F.slice("rest", 2, depth + 1)).alias("path"))
         if mode == "shortest":
-            moved = moved.where(F.col("d") == F.col("_d") - 1)
-        else:
-            moved = moved.where(F.lit(hop) + F.col("d") <= F.lit(depth))
-            moved = moved.where(~F.array_contains("path", _vertex_struct("label", "id")))
-        moved = moved.select(
-            "pair", F.array_append("path", _vertex_struct("label", "id")).alias("path"), *VERTEX_KEY, "d"
-        )
-        moved = cut_lineage(moved)
-        arrived = (F.col("label") == F.col("pair.dst_label")) & (F.col("id") == F.col("pair.dst_id"))
-        results.append(moved.where(arrived).select("pair", "path"))
-        frontier = moved.where(~arrived)
-        if hop < depth and frontier.isEmpty():
-            break
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(
+            met = cut_lineage(met)
+            ahead, behind = (side.join(met, "pair", "left_anti") for side in (ahead, behind))
+        found.append(met)
+    return reduce(DataFrame.unionByName, found).select(
         *[F.col("pair." + c).alias(c) for c in PAIR_COLUMNS],
         (F.size("path") - 1).cast("int").alias("hops"),
         "path",

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantgraph.operators.graph.changes import vertex_change_state
+from grantgraph.operators.graph.changes import final_vertex_states
 from grantgraph.operators.graph.model import VERTEX_KEY
 
 
@@ -68,18 +68,8 @@ def merge_vertex_changes(
         log = log.drop("batch_id", "bucket")
         touched = touched.drop("bucket")
         base = session.read.parquet(base_vertices)
-        props = [c for c in base.columns if c not in VERTEX_KEY]
-        base_t = base.join(touched, list(VERTEX_KEY), "left_semi")
-        log_t = log.join(touched, list(VERTEX_KEY), "left_semi")
-        st = vertex_change_state(base_t, log_t)
-        resolved = st.join(base_t, list(VERTEX_KEY), "left").select(
-            *VERTEX_KEY,
-            "present",
-            *[
-                F.when(F.col("_s_" + p).isNotNull(), F.col("_s_" + p)["v"]).otherwise(F.col(p)).alias(p)
-                for p in props
-            ],
-        )
+        log = log.join(touched, list(VERTEX_KEY), "left_semi")
+        resolved = final_vertex_states(base, log)
         resolved.write.mode("overwrite").parquet(f"{state}/delta/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
