@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.graph import changes as change_log
 from grantgraph.operators.graph import edits, query, schema, traversal
+from grantgraph.operators.graph.components import connected_components
+from grantgraph.operators.graph.influence import pagerank
 from grantgraph.operators.graph.model import EDGE_KEY, VERTEX_KEY, Graph
 from grantgraph.operators.ranking import top_k_per_group
-from grantgraph.session import new_work_path
+from grantgraph.session import cut_lineage, new_work_path
 from grantgraph.sources import graph_store
 from grantgraph.sources.tables import read_table
 
@@ -369,6 +371,19 @@ def apply_vertex_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_vertex_changes_job(spark, tables_dir).vertices
 
 
+def vertex_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of every vertex with the time it was valid, and return that table.
+
+    The graph as of a time T holds the rows with ``valid_from`` NULL or at most T and
+    ``valid_to`` NULL or after T.
+    """
+    vertices = stored_graph(spark, tables_dir).vertices
+    history = change_log.vertex_history(vertices, read_table(spark, tables_dir, "vertex_changes"))
+    out = new_work_path(spark, "vertex_history")
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
 def apply_edge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the edge change log in event-time order; write the new edge table to a new folder."""
     g = stored_graph(spark, tables_dir)
@@ -456,3 +471,43 @@ def owner_citation_network(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("citing_owner", "cited_owner")
         .agg(F.sum("n").alias("citations"))
     )
+
+
+def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every PATENT vertex over the citations between patents."""
+    g = stored_graph(spark, tables_dir)
+    patents = g.vertices.where("label = 'PATENT'").select("id")
+    cites = g.edges.where("label = 'CITES' AND src_label = 'PATENT' AND dst_label = 'PATENT'")
+    cites = cites.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    for end in ("src", "dst"):
+        cites = cites.join(patents.select(F.col("id").alias(end)), end, "left_semi")
+    return pagerank(patents, cites)
+
+
+def co_ownership_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each ASSIGNEE vertex, the group of owners it is tied to by jointly owned patents.
+
+    ``group_id`` is the group's smallest owner id; ``owners`` and ``patents`` count the group's
+    owners and the patents that any of them owns. Each owner of a patent is linked to the
+    patent's first owner only, so a patent with very many owners gives no more links than owners.
+    """
+    g = stored_graph(spark, tables_dir)
+    owners = g.vertices.where("label = 'ASSIGNEE'").select(F.col("id").alias("owner"))
+    patents = g.vertices.where("label = 'PATENT'").select(F.col("id").alias("patent"))
+    owned = (
+        g.edges.where("label = 'EDGE' AND src_label = 'PATENT' AND dst_label = 'ASSIGNEE'")
+        .select(F.col("src_id").alias("patent"), F.col("dst_id").alias("owner"))
+        .join(owners, "owner", "left_semi")
+        .join(patents, "patent", "left_semi")
+    )
+    first = cut_lineage(owned.groupBy("patent").agg(F.min("owner").alias("first")))
+    tied = connected_components(owned.join(first, "patent"), "owner", "first")
+    grouped = owners.join(tied.withColumnRenamed("node", "owner"), "owner", "left").select(
+        F.col("owner").alias("id"), F.coalesce("component", "owner").alias("group_id")
+    )
+    grouped = cut_lineage(grouped)
+    held = first.groupBy(F.col("first").alias("id")).agg(F.count(F.lit(1)).alias("patents"))
+    sizes = grouped.join(held, "id", "left").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("owners"), F.coalesce(F.sum("patents"), F.lit(0)).alias("patents")
+    )
+    return grouped.join(sizes, "group_id").select("id", "group_id", "owners", "patents")

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from grantgraph.operators.graph.changes import apply_edge_changes, apply_vertex_changes
+from grantgraph.operators.graph.changes import (
+    apply_edge_changes,
+    apply_vertex_changes,
+    final_vertex_states,
+    vertex_history,
+    vertex_states,
+)
 
 PROPS = ("year", "assignee")
 
@@ -204,3 +212,57 @@ def test_edge_changes_keep_exact_times_and_numbers(spark):
     same = "2020-11-02T00:00:00Z"
     log = _edge_log(spark, [(2**53 + 1, same, "update", 9), (2**53, same, "update", 3)])
     assert apply_edge_changes(vertices, edges, log).first().share == 9
+
+
+def test_vertex_history_matches_states_over_time(spark, data_dir):
+    base = f"{data_dir}/odd"
+    v = spark.read.parquet(f"{base}/graph_vertices.parquet")
+    log = spark.read.parquet(f"{base}/vertex_changes.parquet")
+    props = [c for c in v.columns if c not in ("label", "id")]
+    state = {(r.label, r.id): {p: r[p] for p in props} for r in v.collect()}
+    open_since = {k: (None, dict(s)) for k, s in state.items()}
+    want = []
+    by_time = {}
+    for c in log.orderBy("changed_at", "change_id").collect():
+        by_time.setdefault(c.changed_at, []).append(c)
+    for at, changes in by_time.items():
+        for c in changes:
+            key = (c.label, c.id)
+            if None in key:
+                continue
+            if c.action == "add":
+                state.setdefault(key, {p: c[p] for p in props})
+            elif c.action == "delete":
+                state.pop(key, None)
+            elif key in state:
+                named = set(c.props or []) if c.action == "drop" else set()
+                given = {p: c[p] for p in props if c.action == "update" and c[p] is not None}
+                state[key].update(given | {p: None for p in props if p in named})
+        for key in {(c.label, c.id) for c in changes}:
+            since, old = open_since.get(key, (None, None))
+            if state.get(key) != old:
+                if old is not None:
+                    want.append((*key, since, at, *old.values()))
+                    del open_since[key]
+                if key in state:
+                    open_since[key] = (at, dict(state[key]))
+    want += [(*key, since, None, *old.values()) for key, (since, old) in open_since.items()]
+    got = vertex_history(v, log).select("label", "id", "valid_from", "valid_to", *props)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+
+
+def test_changes_of_one_vertex_are_spread_over_tasks(spark):
+    # 100,000 made-up updates of one vertex, one a second.
+    log = spark.range(100_000).selectExpr(
+        "id as change_id", "timestamp_seconds(id) as changed_at", "'update' as action", "'P' as label", "'1' as id",
+        "int(id) as year", "cast(null as array<string>) as props",
+    )
+    v = spark.createDataFrame([("P", "1", 1)], "label string, id string, year int")
+    states = vertex_states(v, log).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in states.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 100_001 and max(sizes) < 50_000
+    assert final_vertex_states(v, log).first().year == 99_999
