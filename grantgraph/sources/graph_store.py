@@ -53,7 +53,9 @@ def load_graph(
         df = spark.read.schema(stored).option("basePath", f"{base}/{name}").parquet(f"{base}/{name}")
         labels = [labels] if isinstance(labels, str) else labels
         wanted = label_filter(FOLDER, [f"={x}" for x in labels or []])
-        tables.append(df.where(wanted).select(*schema.fieldNames()))
+        # the label is taken from the folder, so that later filters on it prune folders too
+        label = F.expr(f"substring({FOLDER}, 2)").alias("label")
+        tables.append(df.where(wanted).select(*[label if c == "label" else c for c in schema.fieldNames()]))
     return Graph(*tables)
 
 
