@@ -1,7 +1,8 @@
-"""Near-duplicate vectors by cosine similarity, compared within spherical k-means cells.
+"""Near-duplicate vectors by cosine similarity, compared in blocks of spherical k-means cells.
 
-Every vector joins the cells of its ``VISITS`` nearest centres, so that close vectors on either
-side of a border meet. Large cells are cut into blocks whose products are separate work.
+Every vector belongs to the cell of its nearest centre. Cells are packed or cut into blocks, and
+a vector is sent to each block that may hold a vector within the linking angle of it. Angles
+obey the triangle inequality, so no pair is missed, however many centres a crowd has.
 
 Crowds of near copies don't need products. Two vectors within half the linking angle of one
 centre are linked for certain; such a cell's core is counted instead of compared, and meets only
@@ -19,18 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.llm.groups import changes, whole_groups
+from grantgraph.llm.text import mix
 from grantgraph.operators.graph.components import connected_components
 from grantgraph.session import cut_lineage
 
-VISITS = 4
 SAMPLE = 16_384  # most vectors that the centres are learned from
-BLOCK = 1024  # vectors of a cell that are compared in one product
+BLOCK = 16_384  # vectors of a block; packed blocks hold up to twice as many
+FEWEST = 6  # blocks of a table that would fit into fewer, so that its products are spread
+SLICE = 256  # rows of a block that are compared in one product
+SLACK = 1e-6  # what rounding may change in an angle
 
 
-def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
-    """Unit centres of ``cells`` groups of unit vectors; a centre that loses all members stays."""
-    draw = np.random.default_rng(0)
-    centres = vectors[draw.choice(len(vectors), min(cells, len(vectors)), replace=False)]
+def spherical_kmeans(vectors: np.ndarray, centres: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """Unit centres of groups of unit vectors, moved from ``centres``; one that loses all members stays."""
     for _ in range(rounds):
         nearest = np.argmax(vectors @ centres.T, axis=1)
         sums = np.zeros_like(centres)
@@ -40,6 +42,70 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.nd
     return centres
 
 
+def _drawn(vectors: np.ndarray, count: int) -> np.ndarray:
+    return vectors[np.random.default_rng(0).choice(len(vectors), min(count, len(vectors)), replace=False)]
+
+
+def learn_centres(vectors: np.ndarray, cells: int, angle: float) -> np.ndarray:
+    """Up to ``cells`` centres; of those within half of ``angle`` of each other, the largest takes all."""
+    centres = spherical_kmeans(vectors, _drawn(vectors, cells))
+    left, kept = np.argsort(-np.bincount(np.argmax(vectors @ centres.T, axis=1), minlength=len(centres)), kind="stable"), []
+    while len(left):
+        kept.append(left[0])
+        left = left[1:][centres[left[1:]] @ centres[left[0]] < math.cos(angle / 2)]
+    return spherical_kmeans(vectors, centres[kept], 3)
+
+
+class Blocks:
+    """Which blocks the vectors of one length belong to, and which they have to meet.
+
+    Group 2c holds the vectors of cell c outside its core, group 2c + 1 the core. ``low`` and
+    ``high`` are the least and the greatest angle between a group's vectors and its centre.
+    """
+
+    def __init__(self, centres: np.ndarray, groups: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray, angle: float, first: int):
+        size = min(BLOCK, -(-int(counts.sum()) // FEWEST))
+        regions = spherical_kmeans(centres, _drawn(centres, -(-int(counts.sum()) // size)))
+        order = np.lexsort((groups, np.argmax(centres[groups // 2] @ regions.T, axis=1), groups % 2))
+        self.centres, self.angle = centres, angle
+        self.groups, self.low, self.high = groups[order], low[order], high[order]
+        self.parts = -(-counts[order] // size)
+        self.start = np.zeros(len(order), dtype=np.int64)
+        block, filled = first, 0
+        for k, count in enumerate(counts[order]):
+            alone = self.parts[k] > 1
+            if filled and (alone or filled >= size or self.groups[k] % 2 != self.groups[k - 1] % 2):
+                block, filled = block + 1, 0
+            self.start[k] = block
+            block, filled = (block + int(self.parts[k]), 0) if alone else (block, filled + int(count))
+        self.end = block + (filled > 0)
+        # Every block with each of its groups, in the order of blocks.
+        self.held = np.repeat(np.arange(len(order)), self.parts)
+        self.blocks = np.repeat(self.start, self.parts) + np.arange(len(self.held)) - np.repeat(np.cumsum(self.parts) - self.parts, self.parts)
+        self.cuts = np.flatnonzero(np.diff(self.blocks, prepend=-1))
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The own block of each vector, and all blocks that may hold vectors linked with it."""
+        place = np.empty(self.groups.max() + 1, dtype=np.int64)
+        place[self.groups] = np.arange(len(self.groups))
+        at = place[groups]
+        home = self.start[at] + (mix(ids.astype(np.uint64)) % self.parts[at].astype(np.uint64)).astype(np.int64)
+        near = vectors @ self.centres.T
+        cells = self.groups // 2
+        angles = np.arccos(np.clip(near, -1, 1))[:, cells]
+        may = (angles <= self.high + self.angle + SLACK) & (angles >= self.low - self.angle - SLACK)
+        if self.angle < math.pi / 2:
+            # Vectors of another cell lie beyond the plane halfway between the two centres.
+            own = groups // 2
+            apart = np.sqrt(np.maximum(2 - 2 * self.centres[own] @ self.centres.T, 0))
+            ahead = near[np.arange(len(own)), own][:, None] - near
+            may &= (ahead <= (math.sin(self.angle) + SLACK) * apart + SLACK)[:, cells]
+        core = np.flatnonzero(groups % 2)
+        may[core, at[core]] = False
+        met = np.logical_or.reduceat(may[:, self.held], self.cuts, axis=1)
+        return home, [self.blocks[self.cuts][row] for row in met]
+
+
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors scaled to length 1, as bytes of doubles; those that can't be are left out."""
     for batch in batches:
@@ -67,27 +133,34 @@ def _components(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links per vector in each tile, and the smallest id that it reaches there."""
-    for table in whole_groups(batches, ["cell", "i", "j"], rows=4 * BLOCK):
-        starts = changes(table, ["cell", "i", "j"])
+    """Links per vector in each pair of blocks, and the smallest id that it reaches there."""
+    for table in whole_groups(batches, ["i", "j"]):
+        starts = changes(table, ["i", "j"])
         for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
-            own = table.slice(start, end - start)
-            ids, side, core = (own.column(x).to_numpy() for x in ("id", "side", "core"))
+            own = table.slice(start, end - start).sort_by("id")
+            ids, home, core = (own.column(x).to_numpy() for x in ("id", "home", "core"))
             vectors = np.frombuffer(b"".join(own.column("vector").to_pylist())).reshape(len(ids), -1)
-            visits = np.array(own.column("visits").to_pylist())
-            one, two = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-            left, right = np.nonzero(vectors[one] @ vectors[two].T >= least)
-            left, right = one[left], two[right]
-            keep = (side[left] != 2) | (left < right)
-            left, right = left[keep], right[keep]
-            # A pair that meets in several cells counts in the first; two of one core are counted apart.
-            both = np.where((visits[left][:, :, None] == visits[right][:, None, :]).any(axis=2), visits[left], 1 << 30)
-            cell = own.column("cell")[0].as_py()
-            counted = (both.min(axis=1, initial=1 << 30) == cell) & ~((core[left] >= 0) & (core[left] == core[right]))
-            left, right = left[counted], right[counted]
-            links = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
-            low, there = _components(ids, left, right), links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(x[there]) for x in (ids, links, low)], names=["id", "links", "low"])
+            i, j = own.column("i")[0].as_py(), own.column("j")[0].as_py()
+            one, two = np.flatnonzero(home == i), np.flatnonzero(home == j)
+            others, shared = vectors[two].T, len(np.intersect1d(core[one], core[two][core[two] >= 0])) > 0
+            links, low = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+            for k in range(0, len(one) if len(two) else 0, SLICE):
+                rows = one[k : k + SLICE]
+                linked = vectors[rows] @ others >= least
+                if shared:  # two of one core are counted apart
+                    linked &= (core[rows][:, None] != core[two]) | (core[two] < 0)
+                if i == j:
+                    linked[np.arange(len(rows)), k + np.arange(len(rows))] = False
+                else:
+                    links[two] += np.count_nonzero(linked, axis=0)
+                links[rows] += np.count_nonzero(linked, axis=1)
+                left, right = np.nonzero(linked)
+                left, right = low[rows[left]], low[two[right]]
+                new = left != right
+                if new.any():
+                    low = _components(np.arange(len(ids)), left[new], right[new])[low]
+            there = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x[there]) for x in (ids, links, ids[low])], names=["id", "links", "low"])
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -96,62 +169,66 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id: str = "vec_id", em
     Returns one row per vector: ``id``, n_links, component_id (the smallest id that it reaches)
     and kept (whether that is its own). Vectors that are NULL, empty or zero or hold NULL or
     non-finite components link with nothing, nor do vectors of different lengths. Ids must be
-    unique whole numbers. Cosines are worked out in double precision and no link is below the
-    threshold; links can be missed only between vectors without a common near centre.
+    unique whole numbers. Cosines are worked out in double precision, and every pair that reaches
+    the threshold is linked. Vectors far from all centres meet most others, so a table without
+    any clusters takes work that grows with the square of its rows.
     """
     rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
     units = cut_lineage(rows.where("id is not null").mapInArrow(_unit, "id long, vector binary").withColumn("size", F.octet_length("vector")))
+    angle = math.acos(cosine)
     centres, first = {}, 0
     for size, count in units.groupBy("size").count().orderBy("size").collect():
         sample = units.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
-        found = spherical_kmeans(np.frombuffer(b"".join(sample)).reshape(len(sample), -1), min(math.isqrt(count), SAMPLE // 4))
+        found = learn_centres(np.frombuffer(b"".join(sample)).reshape(len(sample), -1), min(math.isqrt(count), SAMPLE // 4), angle)
         centres[size] = first, found
-        first += len(found)
+        first += 2 * len(found)
     sent = units.sparkSession.sparkContext.broadcast(centres)
-    angle = math.acos(cosine)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+        """Up to 1,024 vectors of one length at a time."""
         for batch in batches:
-            sizes = batch.column(2).to_numpy()
+            sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes):
-                own = batch.filter(pa.array(sizes == size))
-                start, middle = sent.value[size]
-                near = np.frombuffer(b"".join(own.column(1).to_pylist())).reshape(own.num_rows, -1) @ middle.T
-                visits = np.argsort(-near, axis=1, kind="stable")[:, :VISITS]
-                angles = np.arccos(np.clip(np.take_along_axis(near, visits, axis=1), -1, 1))
-                core = np.where(angles[:, 0] < angle / 2 - 1e-6, visits[:, 0] + start, -1)
-                yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.array((visits + start).tolist(), pa.list_(pa.int32())),
-                     pa.array((angles < 1.5 * angle).tolist(), pa.list_(pa.bool_())), pa.array(core.astype(np.int32))],
-                    names=["id", "vector", "visits", "near", "core"],
-                )
-
-    placed = cut_lineage(units.mapInArrow(assign, "id long, vector binary, visits array<int>, near array<boolean>, core int"))
-    met = placed.select("id", "vector", "visits", "core", F.explode(F.arrays_zip(F.col("visits").alias("cell"), F.col("near").alias("near"))).alias("at"))
-    met = met.select("id", "vector", "visits", "core", "at.cell", "at.near").withColumn("inner", F.col("core") == F.col("cell"))
-    blocks = lambda which: F.ceil(F.count(F.when(which, 1)) / BLOCK).cast("int")
-    cells = met.groupBy("cell").agg(
-        blocks(~F.col("inner")).alias("outer_blocks"), blocks(~F.col("inner") & F.col("near")).alias("near_blocks"), blocks(F.col("inner")).alias("core_blocks")
-    )
-    met = met.join(cells, "cell")
-    own = lambda n: F.pmod(F.xxhash64("id"), F.greatest(n, F.lit(1))).cast("int")
-    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    tile = lambda i, j, side: F.struct(i.alias("i"), j.alias("j"), side.alias("side"))
-    outer, near, core = F.col("outer_blocks"), F.col("near_blocks"), F.col("core_blocks")
-    # Outside the core: all block pairs i <= j. Core block c against near block i: (i, -1 - c).
-    pairs = F.transform(
-        upto(outer),
-        lambda k: tile(F.least(k, own(outer)), F.greatest(k, own(outer)), F.when(k == own(outer), 2).when(own(outer) < k, 0).otherwise(1)),
-    )
-    to_core = F.when(F.col("near"), F.transform(upto(core), lambda k: tile(own(near), -1 - k, F.lit(0)))).otherwise(F.array().cast("array<struct<i:int,j:int,side:int>>"))
-    from_core = F.transform(upto(near), lambda k: tile(k, -1 - own(core), F.lit(1)))
-    tiles = met.select("cell", "id", "vector", "visits", "core", F.explode(F.when(F.col("inner"), from_core).otherwise(F.concat(pairs, to_core))).alias("tile"))
+                same = batch.filter(pa.array(sizes == size))
+                for k in range(0, same.num_rows, 1024):
+                    own = same.slice(k, 1024)
+                    yield int(size), own, np.frombuffer(b"".join(own.column("vector").to_pylist())).reshape(own.num_rows, -1)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, own, vectors in parts(batches):
+            start, middle = sent.value[size]
+            near = vectors @ middle.T
+            cell = np.argmax(near, axis=1)
+            angles = np.arccos(np.clip(near[np.arange(len(cell)), cell], -1, 1))
+            group = start + 2 * cell + (angles < angle / 2 - SLACK)
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(group), pa.array(angles)], names=["id", "vector", "size", "group", "angle"])
+
+    placed = cut_lineage(units.mapInArrow(assign, "id long, vector binary, size int, group long, angle double"))
+    groups = placed.groupBy("size", "group").agg(F.count("*").alias("n"), F.min("angle").alias("low"), F.max("angle").alias("high")).toPandas()
+    plans, blocks = {}, 0
+    for size, own in groups.groupby("size"):
+        start, middle = centres[size]
+        plans[size] = Blocks(middle, own["group"].to_numpy() - start, *(own[x].to_numpy() for x in ("n", "low", "high")), angle, blocks)
+        blocks = plans[size].end
+    planned = units.sparkSession.sparkContext.broadcast(plans)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, own, vectors in parts(batches):
+            group = own.column("group").to_numpy()
+            home, met = planned.value[size].meet(own.column("id").to_numpy(), vectors, group - sent.value[size][0])
+            yield pa.RecordBatch.from_arrays(
+                [own.column("id"), own.column("vector"), pa.array(np.where(group % 2, group, -1)), pa.array(home), pa.array(met, pa.list_(pa.int64()))],
+                names=["id", "vector", "core", "home", "met"],
+            )
+
+    met = placed.mapInArrow(send, "id long, vector binary, core long, home long, met array<long>").select("id", "vector", "core", "home", F.explode("met").alias("other"))
+    tiles = met.select("id", "vector", "core", "home", F.least("home", "other").alias("i"), F.greatest("home", "other").alias("j"))
     compared = (
-        tiles.select("cell", "tile.*", "id", "core", "visits", "vector").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
+        tiles.repartition(max(1, min(blocks * (blocks + 1), 8192)), "i", "j").sortWithinPartitions("i", "j")
         .mapInArrow(lambda x: _compare(x, cosine), "id long, links long, low long")
     )
-    cores = placed.where("core >= 0").groupBy("core").agg((F.count("*") - 1).alias("links"), F.min("id").alias("low"))
-    counted = placed.select("id", "core").join(cores, "core").select("id", "links", "low")
+    cores = placed.where("group % 2 = 1").groupBy("group").agg((F.count("*") - 1).alias("links"), F.min("id").alias("low"))
+    counted = placed.select("id", "group").join(cores, "group").select("id", "links", "low")
     links = cut_lineage(compared.unionByName(counted).where("links > 0"))
     component = connected_components(links, "id", "low")
     total = links.groupBy("id").agg(F.sum("links").alias("n_links"))

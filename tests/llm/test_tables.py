@@ -24,6 +24,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert len(found) == len(rows) and all(found[1000 + k].n_links == 0 and found[1000 + k].kept for k in range(len(odd)))
 
 
+def test_near_vectors_of_a_crowd_with_many_centres(spark):
+    draw = np.random.default_rng(1)
+    crowd = draw.normal(size=64) + draw.normal(scale=0.33, size=(700, 64))
+    tight = draw.normal(size=64) + draw.normal(scale=0.1, size=(200, 64))
+    vectors = np.concatenate([crowd, tight, draw.normal(size=(500, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    lowest = np.arange(len(unit))
+    for _ in range(len(unit)):
+        lowest = np.minimum(lowest, np.where(links, lowest, len(unit)).min(axis=1))
+    rows = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sorted(embedding_dedup.near_vectors(rows).collect())
+    assert [(r.n_links, r.component_id) for r in found] == list(zip(links.sum(axis=1).tolist(), lowest.tolist()))
+
+
 def test_preferences_share_the_longest_equal_start(spark):
     # Made-up chat turns.
     turns = lambda *rows: spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
