@@ -12,21 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.llm import bpe, decontaminate, embedding_dedup, jaccard_join, license_scan, quality, repeated_text, toxicity
+from grantgraph.llm.license_texts import LICENSE_NOTICES
 from grantgraph.llm.membership import small
 from grantgraph.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
-# Notices by which texts state their licence, by licence identifier.
-LICENSE_NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-}
-
 
 def vocabulary_file(folder: str | None = None) -> str:
     """The tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from grantgraph.llm import bpe, decontaminate, jaccard_join, license_scan, quality, repeated_text, toxicity
+from grantgraph.llm.license_texts import LICENSE_NOTICES
 from grantgraph.operators.graph.components import connected_components
 
 ODD = [None, "", "  \n\t", "one", "one two three", "É ß 日本語 x²", "same same " * 300]
@@ -145,6 +146,30 @@ def test_licence_notices(spark):
     assert texts[0][place.start : place.end] == "released UNDER the\nMIT License."
 
 
+def test_usual_licence_wordings(spark):
+    gnu = "the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or"
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+ * in the documentation and/or other materials provided with the distribution.
+ * """
+    texts = {
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file': ["Apache-2.0"],
+        "Some words. (c) Somebody. All rights reserved. More words follow here.": ["all-rights-reserved"],
+        gnu.format("", 2): ["GPL-2.0"], gnu.format("", 3): ["GPL-3.0"], gnu.format("Lesser ", "2.1"): ["LGPL-2.1"], gnu.format("Affero ", 3): ["AGPL-3.0"],
+        bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR": ["BSD-2-Clause"],
+        bsd + "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.": ["BSD-3-Clause"],
+        "This is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided": ["ISC"],
+        "Text under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "They reserved all rights to the licence of the house.": [],
+    }
+    found = license_scan.find_licenses(table(spark, list(texts)), LICENSE_NOTICES).collect()
+    assert [sorted(r.license for r in found if r.doc_id == k) for k in range(len(texts))] == list(texts.values())
+
+
 def test_maximal_segments_equal_their_definition():
     draw = np.random.default_rng(5)
     for _ in range(200):
