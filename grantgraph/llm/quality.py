@@ -118,7 +118,7 @@ class PassageAttention:
 def learn(examples: DataFrame, sample: int = 1500) -> PassageAttention:
     """Learn from texts with a label of 1 (good) or 0.
 
-    At most ``sample`` texts of each label are used, those with the smallest hashes, and of a
+    At most ``sample`` different texts of each label are used, those with the smallest hashes, and of a
     text with over 1,000 passages every k-th, so the training data have a fixed bound. Rows
     with a NULL label are left out. Without examples every text scores about 0.5.
     """
@@ -133,7 +133,7 @@ def learn(examples: DataFrame, sample: int = 1500) -> PassageAttention:
     model, bags, labels = PassageAttention(), [], []
     for label in (0, 1):
         chosen = keyed.where(F.col("label") == label)
-        edge = chosen.select("hash").orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+        edge = chosen.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
         if edge is None:
             continue
         chosen = chosen.where(F.col("hash") <= edge).dropDuplicates(["hash"]).select("text", "label")

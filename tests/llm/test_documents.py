@@ -223,6 +223,13 @@ def test_quality_on_held_out_texts(spark):
     assert sum((r.score >= 0.3) == ((r.doc_id + 200) % 3 > 0) for r in found if r.doc_id < 100) >= 95
 
 
+def test_quality_sample_counts_copies_once(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(quality.PassageAttention, "fit", lambda self, bags, labels: used.extend(labels))
+    quality.learn(spark.createDataFrame([(f"text {k}", k % 2) for k in range(20)] * 10, "text string, label int"), sample=5)
+    assert sorted(used) == [0] * 5 + [1] * 5
+
+
 def test_components_of_chains_hubs_and_nothing(spark):
     chain = [(k, k + 1) for k in range(100, 140)]
     links = chain + [(1, k) for k in range(2, 30)] + [(5, 5), (None, 3), (200, 201), (201, 200)]
