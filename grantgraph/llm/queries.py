@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantgraph.llm import bpe, decontaminate, embedding_dedup, jaccard_join, license_scan, quality, repeated_text, toxicity
+from grantgraph.llm import bpe, decontaminate, embedding_dedup, jaccard_join, license_scan, prefix_trie, quality, repeated_text, toxicity
 from grantgraph.llm.license_texts import LICENSE_NOTICES
 from grantgraph.llm.membership import small
 from grantgraph.sources.tables import read_table
@@ -90,3 +90,12 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose four-word shingles are 85 percent alike."""
     return jaccard_join.near_duplicates(read_table(spark, tables, "documents"), words=4, percent=85)
+
+
+def shared_starts(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The starts that conversations share, with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    none = F.sha2(F.lit(""), 256)
+    return nodes.join(prefix_trie.end_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", none).alias("ends_sha256")
+    )
