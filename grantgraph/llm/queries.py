@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantgraph.llm import bpe, decontaminate, embedding_dedup, jaccard_join, license_scan, prefix_trie, quality, repeated_text, toxicity
+from grantgraph.llm import bpe, decontaminate, embedding_dedup, jaccard_join, license_scan, prefix_trie, quality, repeated_text, token_alignment, top_k, toxicity
 from grantgraph.llm.license_texts import LICENSE_NOTICES
 from grantgraph.llm.membership import small
 from grantgraph.sources.tables import read_table
@@ -99,3 +99,17 @@ def shared_starts(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return nodes.join(prefix_trie.end_digests(ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", none).alias("ends_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, and how usual their links are."""
+    files = [os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_documents(read_table(spark, tables, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner products."""
+    vectors = read_table(spark, tables, "embeddings")
+    return top_k.top_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
