@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from grantgraph.session import new_work_path
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANKS = re.compile(r"\s{20000}")  # tiktoken's patterns run out of stack on longer runs than about this
-CHUNK_CHARS = 4_000_000  # texts that are aligned in one go
+CHUNK_CHARS = 1_000_000  # texts that are aligned in one go
 WIDE = 1_024  # links of a group that are written out one by one; larger groups are counted by id first
 FREQUENT = 1_000_000  # pairs whose counts are sent to every executor
 
@@ -39,8 +40,7 @@ class Tokenizers:
         ranks = {bytes(codes[c] for c in entry): k for entry, k in content["model"]["vocab"].items() if entry not in special}
         self.a = tiktoken.Encoding("first", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=second)
-        self.slower = Tokenizer.from_str(first)
-        self.slower.encode_special_tokens = True
+        self.file, self.slower = first, None  # the slower library is seldom needed and takes much memory
         self.a_bytes = [b""] * (max(ranks.values()) + 1)
         for entry, k in ranks.items():
             self.a_bytes[k] = entry
@@ -49,32 +49,32 @@ class Tokenizers:
         self.a_length = np.array([len(x) for x in self.a_bytes])
         self.b_length = np.array([len(x) for x in self.b_bytes])
 
-    def first(self, text: str) -> list[int]:
+    def first(self, text: str) -> np.ndarray:
         """Ids of a blank and the text, by a library that is faster, or by one that copes with any text."""
         if len(text) > 20_000 and BLANKS.search(text):
-            return self.slower.encode(" " + text, add_special_tokens=False).ids
-        return self.a.encode_ordinary(" " + text) if text else []
-
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of both for each text, none where one of them doesn't give back a blank and the text."""
-        texts = [text or "" for text in texts]
-        first = [self.first(text) for text in texts]
-        second = self.b.encode(texts, num_threads=1)
-        for k, (text, a, b) in enumerate(zip(texts, first, second)):
-            whole = (" " + text).encode()
-            if not text or b"".join(map(self.b_bytes.__getitem__, b)) != whole or b"".join(map(self.a_bytes.__getitem__, a)) != whole:
-                first[k], second[k] = [], []
-        return first, second
-
-
-def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+            if self.slower is None:
+                self.slower = Tokenizer.from_str(self.file)
+                self.slower.encode_special_tokens = True
+            return np.array(self.slower.encode(" " + text, add_special_tokens=False).ids)
+        return np.array(self.a.encode_ordinary(" " + text))
+
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """The ids of both for each text, none where the second doesn't give back a blank and the text.
+
+        The first splits the bytes of any text and never changes them.
+        """
+        second = self.b.encode([text or "" for text in texts], num_threads=1)
+        second = [ids if text and b"".join(map(self.b_bytes.__getitem__, ids)) == (" " + text).encode() else [] for text, ids in zip(texts, second)]
+        return [self.first(text) if ids else np.empty(0, np.int64) for text, ids in zip(texts, second)], second
+
+
+def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
     """For each value of ``short``, the place of the first value of ``long`` that isn't smaller.
 
-    Both rise. Each search starts where the value would be if both lists were spread evenly, doubles
-    its steps until it has passed the value, and halves the last step. All searches go in step.
+    Both rise. Each search begins at a guess, its place in ``start``, doubles its steps until it has
+    passed the value, and then halves the last step. All searches go in step.
     """
-    low = np.arange(len(short)) * len(long) // max(len(short), 1)
-    high = low.copy()
+    low, high = start.copy(), start.copy()
     for bound, ahead in ((low, -1), (high, 1)):
         step, todo = 1, np.arange(len(short))
         while True:
@@ -94,29 +94,35 @@ def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     return low
 
 
-def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of each list lie before every byte at which both have an end."""
-    short, long = (a, b) if len(a) <= len(b) else (b, a)
-    place = gallop(short, long)
-    found = np.flatnonzero(place < len(long))
-    found = found[long[place[found]] == short[found]]
-    ranks = found + 1, place[found] + 1
-    return ranks if len(a) <= len(b) else ranks[::-1]
-
-
 def _spans(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For spans of the given sizes laid end to end: the span of each element, and its place there."""
     span = np.repeat(np.arange(len(sizes)), sizes)
     return span, np.arange(len(span)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def common_ends(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list lie before every byte at which both have an end.
+
+    ``a`` and ``b`` are the ends of texts laid end to end, which have ``n_a`` and ``n_b`` tokens. The
+    shorter list is searched for in the longer one.
+    """
+    short, long, n_short, n_long = (a, b, n_a, n_b) if len(a) <= len(b) else (b, a, n_b, n_a)
+    text, rank = _spans(n_short)
+    place = gallop(short, long, (np.cumsum(n_long) - n_long)[text] + rank * n_long[text] // np.maximum(n_short, 1)[text])
+    found = np.flatnonzero(place < len(long))
+    found = found[long[place[found]] == short[found]]
+    ranks = found + 1, place[found] + 1
+    return ranks if len(a) <= len(b) else ranks[::-1]
+
+
 class _Chunk:
     """The groups and links of some texts, laid end to end."""
 
-    def __init__(self, first: list[list[int]], second: list[list[int]], both: Tokenizers):
+    def __init__(self, first: list[np.ndarray], second: list[list[int]], both: Tokenizers):
         self.n_a, self.n_b = (np.array([len(x) for x in ids], dtype=np.int64) for ids in (first, second))
-        self.a, self.b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((first, self.n_a), (second, self.n_b)))
-        cut_a, cut_b = common_ends(np.cumsum(both.a_length[self.a]), np.cumsum(both.b_length[self.b]))
+        self.a = np.concatenate(first).astype(np.int64)
+        self.b = np.fromiter(chain.from_iterable(second), np.int64, self.n_b.sum())
+        cut_a, cut_b = common_ends(np.cumsum(both.a_length[self.a]), np.cumsum(both.b_length[self.b]), self.n_a, self.n_b)
         self.end_a, self.end_b = cut_a, cut_b
         self.size_a, self.size_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
         self.text = np.searchsorted(np.cumsum(self.n_a), cut_a)  # of each group; texts end at common ends
