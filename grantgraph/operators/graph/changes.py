@@ -63,6 +63,11 @@ def _with_nearest(events: DataFrame, columns: list[str], prefix: str, later: boo
     return events.join(hours, one_hour).select(*events.columns, *nearest)
 
 
+def _before_log(changes: DataFrame) -> F.Column:
+    """The ``ord`` of stored rows: a struct of NULLs, which comes before all others."""
+    return F.struct(*[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in ("changed_at", "change_id")]).alias("ord")
+
+
 def vertex_states(vertices: DataFrame, changes: DataFrame) -> DataFrame:
     """The state of each changed vertex after each of its events.
 
@@ -83,7 +88,7 @@ def vertex_states(vertices: DataFrame, changes: DataFrame) -> DataFrame:
     )
     stored = vertices.join(log.select(*VERTEX_KEY).distinct(), list(VERTEX_KEY), "left_semi").select(
         *VERTEX_KEY, F.lit("add").alias("action"), F.lit(BEFORE_LOG).alias("hour"),
-        F.struct(*[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in ("changed_at", "change_id")]).alias("ord"),
+        _before_log(changes),
         F.lit(None).cast("array<string>").alias("props"), *props,
     )
     events = stored.unionByName(log)
@@ -150,6 +155,34 @@ def vertex_history(vertices: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.select(*versions.columns).unionByName(versions)
 
 
+def states_as_of(vertices: DataFrame, changes: DataFrame, moments: DataFrame) -> DataFrame:
+    """The state of vertices at given moments: ``moments`` (``label, id, at`` and other columns) with ``state``.
+
+    ``state`` holds ``present`` and the properties after all vertex changes up to and including ``at``;
+    it is NULL for a vertex that never existed till then. The moments of a vertex are placed among
+    its changes and take the last state before them, searched hour by hour, so neither
+    a busy vertex nor one that is asked for very often ends up in one task.
+    """
+    check_new_columns(moments, ["state", "hour", "ord", "rest"])
+    rest = [c for c in moments.columns if c not in VERTEX_KEY]
+    kind = changes.schema["changed_at"].dataType
+    asked = moments.select(
+        *VERTEX_KEY, _hours(F.col("at"), moments.schema["at"].dataType).alias("hour"),
+        F.struct(F.col("at").cast(kind).alias("changed_at"), F.lit(2**63 - 1).alias("change_id")).alias("ord"), F.struct(*rest).alias("rest"),
+    )
+    known = vertex_states(vertices, changes)
+    props = [F.col(c) for c in vertices.columns if c not in VERTEX_KEY]
+    unchanged = vertices.join(changes.select(*VERTEX_KEY).distinct(), list(VERTEX_KEY), "left_anti").select(
+        *VERTEX_KEY, F.lit(BEFORE_LOG).alias("hour"), _before_log(changes),
+        F.struct(F.lit(True).alias("present"), *props).alias("state"),
+    )
+    events = known.unionByName(unchanged).join(asked.select(*VERTEX_KEY).distinct(), list(VERTEX_KEY), "left_semi")
+    events = events.unionByName(asked, allowMissingColumns=True)
+    found = _with_nearest(events, ["state"], "old_").where("rest is not null")
+    nameless = moments.where("label is null or id is null").select(*moments.columns, F.lit(None).cast(known.schema["state"].dataType).alias("state"))
+    return found.select(*VERTEX_KEY, "rest.*", F.col("old_state").alias("state")).select(*nameless.columns).unionByName(nameless)
+
+
 def _fold_pair(props: list[str]):
     """The per-pair fold: stored edges of one vertex pair, then its changes in order."""
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.graph import changes as change_log
 from grantgraph.operators.graph import edits, query, schema, traversal
+from grantgraph.operators.graph.communities import communities
 from grantgraph.operators.graph.components import connected_components
+from grantgraph.operators.graph.cycles import cycle_groups
 from grantgraph.operators.graph.influence import pagerank
 from grantgraph.operators.graph.model import EDGE_KEY, VERTEX_KEY, Graph
+from grantgraph.operators.graph.reach import neighborhood_sizes as reach_sizes
+from grantgraph.operators.graph.triangles import triangle_counts
 from grantgraph.operators.ranking import top_k_per_group
 from grantgraph.session import cut_lineage, new_work_path
 from grantgraph.sources import graph_store
@@ -473,15 +477,74 @@ def owner_citation_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PageRank of every PATENT vertex over the citations between patents."""
+def _citations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ids of PATENT vertices, and the citations between them as ``src, dst``."""
     g = stored_graph(spark, tables_dir)
     patents = g.vertices.where("label = 'PATENT'").select("id")
     cites = g.edges.where("label = 'CITES' AND src_label = 'PATENT' AND dst_label = 'PATENT'")
     cites = cites.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
     for end in ("src", "dst"):
         cites = cites.join(patents.select(F.col("id").alias(end)), end, "left_semi")
-    return pagerank(patents, cites)
+    return patents, cites
+
+
+def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every PATENT vertex over the citations between patents."""
+    return pagerank(*_citations(spark, tables_dir))
+
+
+def citation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of technology: each PATENT vertex with the smallest id of its citation community."""
+    patents, cites = _citations(spark, tables_dir)
+    return communities(patents, cites.where("src <> dst").toDF("a", "b"))
+
+
+def citation_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of owners who cite each other's patents, directly or through others.
+
+    ``circle_id`` is the smallest owner id of the circle, ``owners`` the number of owners in it.
+    """
+    edges = stored_graph(spark, tables_dir).edges
+    owners = edges.where("label = 'EDGE' AND src_label = 'PATENT' AND dst_label = 'ASSIGNEE'").select(F.col("dst_id").alias("id")).distinct()
+    cites = owner_citation_network(spark, tables_dir).select(F.col("citing_owner").alias("a"), F.col("cited_owner").alias("b"))
+    circles = cut_lineage(cycle_groups(owners, cites))
+    sizes = circles.groupBy("cycle").agg(F.count(F.lit(1)).alias("owners"))
+    return circles.join(sizes, "cycle").select("id", F.col("cycle").alias("circle_id"), "owners")
+
+
+def co_owner_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each owner with partners in jointly held patents, how closely these work with each other."""
+    edges = stored_graph(spark, tables_dir).edges.where("label = 'EDGE' AND src_label = 'PATENT' AND dst_label = 'ASSIGNEE'")
+    owned = cut_lineage(edges.select(F.col("src_id").alias("patent"), F.col("dst_id").alias("a")).distinct())
+    partners = owned.join(owned.withColumnRenamed("a", "b"), "patent").where("a < b").select("a", "b")
+    found = triangle_counts(partners).withColumnRenamed("neighbors", "partners")
+    pairs = F.col("partners") * (F.col("partners") - 1) / 2
+    return found.select("id", "partners", "triangles", F.try_divide(F.col("triangles"), pairs).alias("closeness"))
+
+
+def neighborhood_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vertices lie within one, two and three hops of each vertex, to about 2 percent."""
+    g = stored_graph(spark, tables_dir)
+    return reach_sizes(g.vertices, g.edges, 3)
+
+
+def edge_changes_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each edge change with the state of its two ends at that moment."""
+    vertices = stored_graph(spark, tables_dir).vertices
+    log = read_table(spark, tables_dir, "edge_changes")
+    props = [c for c in vertices.columns if c not in VERTEX_KEY]
+    ends = [F.struct(F.lit(end).alias("end"), F.col(f"{end}_label").alias("label"), F.col(f"{end}_id").alias("id")) for end in ("src", "dst")]
+    moments = log.select("change_id", "action", F.col("changed_at").alias("at"), F.inline(F.array(*ends)))
+    known = change_log.states_as_of(vertices, read_table(spark, tables_dir, "vertex_changes"), moments)
+    both = known.groupBy("change_id").agg(
+        F.first("at").alias("changed_at"), F.first("action").alias("action"),
+        *[F.max(F.when(F.col("end") == end, F.col("state"))).alias(end) for end in ("src", "dst")],
+    )
+    columns = [
+        c for end in ("src", "dst")
+        for c in (F.coalesce(F.col(f"{end}.present"), F.lit(False)).alias(f"{end}_exists"), *[F.col(f"{end}.{p}").alias(f"{end}_{p}") for p in props])
+    ]
+    return both.select("change_id", "changed_at", "action", *columns)
 
 
 def co_ownership_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantgraph.functions.text import array_to_string
-from grantgraph.operators import cleaning, reports
+from grantgraph.functions.text import array_to_string, remove_stop_words, tokenize
+from grantgraph.operators import bursts, cleaning, owner_summary, reports, search, topics
 from grantgraph.operators.sketches import approx_distinct_by, frequent_values
 from grantgraph.operators.terms import (
     latest_clean_documents,
+    latest_patents,
     similar_documents,
     term_weights,
     word_vectors,
@@ -266,3 +267,49 @@ def validate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claims_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and quartiles of the number of claims of clean patents, per grant year."""
     return reports.claims_by_year(cleaning.clean_patent_rows(read_table(spark, tables_dir, "patent"), keep=("num_claims",)))
+
+
+def patent_topics(spark: SparkSession, tables_dir: str, count: int = 20) -> DataFrame:
+    """The topic of each clean patent by its term weights; the topics' heaviest terms are written too."""
+    return patent_topics_job(read_table(spark, tables_dir, "patent"), new_work_path(spark, "topics"), count)
+
+
+def patent_topics_job(patents: DataFrame, out_dir: str, count: int = 20) -> DataFrame:
+    """Write ``topics`` (``id, topic``) and ``terms`` (each topic's ten heaviest terms) under ``out_dir``.
+
+    Returns the stored topics. Documents without a positive term weight have a NULL topic.
+    """
+    docs = cut_lineage(latest_clean_documents(patents).select("id", "words"))
+    found, centres = topics.find_topics(term_weights(docs), count)
+    paths = [f"{out_dir.rstrip('/')}/{name}" for name in ("topics", "terms")]
+    docs.select("id").join(found, "id", "left").write.parquet(paths[0])
+    topics.heaviest_terms(centres, 10).write.parquet(paths[1])
+    return patents.sparkSession.read.schema("id string, topic int").parquet(paths[0])
+
+
+def search_patents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten clean patents that best match the title of each patent in the key table, by an index.
+
+    The index is written to a new folder; ``operators.search.search`` answers later searches from it.
+    """
+    patents = read_table(spark, tables_dir, "patent")
+    index = new_work_path(spark, "search_index")
+    search.write_search_index(latest_clean_documents(patents), index)
+    keys = read_table(spark, tables_dir, "graph_keys").select("id").distinct()
+    titles = latest_patents(patents).join(keys, "id", "left_semi")
+    words = remove_stop_words(tokenize("title"))
+    return search.search(spark, index, titles.select(F.col("id").alias("query_id"), words.alias("words")))
+
+
+def term_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word, the runs of years in which markedly more clean patents used it than usual."""
+    return bursts.term_bursts(latest_clean_documents(read_table(spark, tables_dir, "patent")))
+
+
+def owner_grant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, patents and owners by week, month, year and kind of owner, from a stored weekly summary."""
+    parts = ("year", "month", "day")
+    links = cleaning.clean_links(read_table(spark, tables_dir, "patent_assignee"), _clean(spark, tables_dir), parts)
+    out = new_work_path(spark, "weekly_summary")
+    owner_summary.add_weeks(links, read_table(spark, tables_dir, "assignee"), out)
+    return owner_summary.grant_report(spark, out)

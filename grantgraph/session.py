@@ -49,6 +49,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the work folder and return that table.
+
+    For the state of long loops: a checkpoint keeps the size that was estimated for its plan, and
+    estimates multiply with every join of every round, while a written table has its real size.
+    """
+    path = new_work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def loop_state(df: DataFrame, turn: int) -> DataFrame:
+    """Keep the state of a loop's round ``turn``: a checkpoint, and every fifth time a written table."""
+    return stored(df) if turn % 5 == 4 else cut_lineage(df)
+
+
 # Settings for large runs: adaptive execution re-plans joins from runtime sizes, splits
 # skewed join partitions (a hub owner or hub vertex), and merges small shuffle partitions.
 SCALE_SETTINGS = {
