@@ -44,6 +44,14 @@ def _hours(changed_at: F.Column, kind) -> F.Column:
     return F.datediff(changed_at, F.lit("1970-01-01")).cast("long") * 24 + F.hour(changed_at)
 
 
+def _micros(changed_at: F.Column, kind) -> F.Column:
+    """Microseconds up to a time, as it is stored: without a zone, the session's zone doesn't matter."""
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(changed_at)
+    minutes = _hours(changed_at, kind) * 60 + F.minute(changed_at)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), changed_at) * 1_000_000).cast("long")
+
+
 def _with_nearest(events: DataFrame, columns: list[str], prefix: str, later: bool = False) -> DataFrame:
     """Add, for each column, its last non-NULL value in an earlier event of the same vertex
     (``later``: its first one in a later event).
@@ -284,7 +292,7 @@ def apply_edge_changes(vertices: DataFrame, edges: DataFrame, changes: DataFrame
         F.lit("change").alias("_kind"), *EDGE_PAIR, "label",
         F.col("edge_id").cast("bigint").alias("edge_id"),
         *[(F.col(p) if p in ch.columns else F.lit(None)).cast(typed(p)).alias(p) for p in props],
-        "action", F.unix_micros(F.col("changed_at").cast("timestamp")).alias("_at"), F.col("change_id").alias("_cid"),
+        "action", _micros(F.col("changed_at"), changes.schema["changed_at"].dataType).alias("_at"), F.col("change_id").alias("_cid"),
         F.col("props").alias("props"),
         F.coalesce(F.col("_ends_ok"), F.lit(False)).alias("_ends_ok"),
     )

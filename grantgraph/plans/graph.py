@@ -389,12 +389,12 @@ def vertex_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_edge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the edge change log in event-time order; write the new edge table to a new folder."""
+    """Merge the edge change log in event-time order; write the changed graph to a new folder."""
     g = stored_graph(spark, tables_dir)
     e = change_log.apply_edge_changes(g.vertices, g.edges, read_table(spark, tables_dir, "edge_changes"))
     out = new_work_path(spark, "edges_after_changes")
-    e.write.partitionBy("label").parquet(out)
-    return spark.read.schema(g.edges.schema).option("basePath", out).parquet(out).select(*EDGE_KEY, *g.edge_properties)
+    graph_store.save_graph(Graph(g.vertices, e), out)
+    return graph_store.load_graph(spark, out).edges.select(*EDGE_KEY, *g.edge_properties)
 
 
 def citation_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def export_graph_json(graph: Graph, path: str, mode: str = "errorifexists") -> N
 
 
 def read_graph_json(spark: SparkSession, path: str) -> DataFrame:
-    """Exported JSON Lines read back as ``kind, json``."""
-    return spark.read.text(path).select(
-        F.col("kind").cast("string").alias("kind"), F.col("value").alias("json")
-    )
+    """Exported JSON Lines read back as ``kind, json``; an empty graph gives no rows."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)  # without folders there is no column for them
+    kind = F.regexp_extract("_metadata.file_path", "/kind=([a-z]+)/[^/]*$", 1)
+    return lines.select(kind.alias("kind"), F.col("value").alias("json"))

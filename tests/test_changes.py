@@ -266,3 +266,21 @@ def test_changes_of_one_vertex_are_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 100_001 and max(sizes) < 50_000
     assert final_vertex_states(v, log).first().year == 99_999
+
+
+def test_edge_changes_are_ordered_by_the_time_as_stored(spark):
+    # In New York the clocks went from 02:00 to 03:00 on this day, so 02:30 reads as 03:30 there.
+    v = spark.createDataFrame([("P", "1"), ("P", "2")], "label string, id string")
+    pair = ("P", "1", "P", "2", "")
+    e = spark.createDataFrame([(*pair, 1, 0)], "src_label string, src_id string, dst_label string, dst_id string, label string, edge_id bigint, share int")
+    rows = [(1, "2020-03-08 03:10:00", "update", *pair, None, 10, None), (2, "2020-03-08 02:30:00.5", "update", *pair, None, 20, None)]
+    log = spark.createDataFrame(
+        rows, "change_id bigint, changed_at string, action string, src_label string, src_id string, dst_label string, dst_id string,"
+        " label string, edge_id bigint, share int, props array<string>",
+    ).withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [(r.label, r.share) for r in apply_edge_changes(v, e, log).collect()] == [("", 10)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

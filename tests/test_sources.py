@@ -122,3 +122,10 @@ def test_json_export_round_trips_the_stored_graph(spark, data_dir):
         assert got == want
     # compact form: no blanks between tokens, non-ASCII text written as itself
     assert all(json.dumps(json.loads(r["json"]), separators=(",", ":"), ensure_ascii=False) == r["json"] for r in rows)
+
+
+def test_export_of_an_empty_graph(spark, scratch):
+    v = spark.createDataFrame([], "label string, id string")
+    e = spark.createDataFrame([], "src_label string, src_id string, dst_label string, dst_id string, label string, edge_id bigint")
+    graph_store.export_graph_json(Graph(v, e), f"{scratch}/none")
+    assert graph_store.read_graph_json(spark, f"{scratch}/none").collect() == []
