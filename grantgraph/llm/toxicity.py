@@ -36,24 +36,23 @@ def maximal_segments(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, g
     """All maximal scoring segments of a sequence, each as first start, last end and score.
 
     The sequence is given as its runs of positive scores with the (negative) sum before each.
-    Every run joins the nearest earlier segment that began lower, if that gains; each segment
-    enters and leaves the list once, so the time is linear.
+    Every run joins the nearest earlier segment that began lower, if that gains. Segments keep
+    a link to that neighbour, so none is passed twice by a search and the time is linear.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, neighbour
     total = 0.0
     for start, end, score, gap in zip(starts.tolist(), ends.tolist(), scores.tolist(), gaps.tolist()):
         low = total + gap
         total = high = low + score
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= high:
-                found.append((start, end, low, high))
-                break
-            start, low = found[k][0], found[k][2]
+        k = len(found) - 1
+        while k >= 0 and found[k][2] >= low:
+            k = found[k][4]
+        while k >= 0 and found[k][3] < high:
+            start, _, low, _, before = found[k]
             del found[k:]
-    return [(start, end, high - low) for start, end, low, high in found]
+            k = before
+        found.append((start, end, low, high, k))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 @dataclass
