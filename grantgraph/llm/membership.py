@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ def _place(id: str) -> Column:
     return F.pmod(F.xxhash64(id), F.lit(BITS))
 
 
-def id_bitmap(rows: DataFrame, id: str = "id") -> Broadcast:
-    """The bitmap of all ids in ``rows``."""
-    place = _place(id) + 1
+def id_bitmap(rows: DataFrame, id: str = "id", hashed: bool = False) -> Broadcast:
+    """The bitmap of all ids in ``rows``. Ids that are hashes (``hashed``) are found by their lowest bits."""
+    place = (F.pmod(id, F.lit(BITS)) if hashed else _place(id)) + 1
     chunks = rows.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros(BITS // 8, dtype=np.uint8)
     for chunk, bits in chunks.toLocalIterator():
@@ -33,6 +34,12 @@ def id_bitmap(rows: DataFrame, id: str = "id") -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(bitmap)
 
 
+def found_in(bits: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Which of the values have a bit set at the place that their lowest bits give."""
+    place = values & (BITS - 1)
+    return pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+
+
 def in_bitmap(
     rows: DataFrame, bitmap: Broadcast, found: bool = True, id: str = "id",
     then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None, schema: str | None = None,
@@ -43,11 +50,9 @@ def in_bitmap(
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value
         for batch in batches:
-            place = batch.column(batch.num_columns - 1).to_numpy()
-            there = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(there == found))
+            there = found_in(bitmap.value, batch.column(batch.num_columns - 1).to_numpy())
+            yield batch.select(list(range(batch.num_columns - 1))).filter(there if found else pc.invert(there))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return then(keep(batches)) if then else keep(batches)

@@ -6,7 +6,7 @@ longest text has bytes. So texts are first cut into zones that can be compared o
 1. Of the ``GRAM``-byte strings in a window, the one with the smallest hash is its anchor. Equal
    windows have equal anchors at equal places. Consecutive windows with one anchor form a zone.
 2. Zones whose anchor occurs once hold no repeat. Zones with equal bytes repeat in full.
-3. What is left are the zones where a repeat begins or ends. Aligned at their anchors, they are
+3. What is left are different zones under one anchor: a repeat begins or ends there. Aligned, they are
    a small collection of short strings whose Burrows-Wheeler order is built column by column:
    each round inserts one symbol of every string and updates the order and the common prefixes
    of neighbours. A window is repeated if it matches a neighbour in full.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.llm.groups import whole_groups
-from grantgraph.llm.membership import id_bitmap, in_bitmap
+from grantgraph.llm.membership import found_in, id_bitmap, in_bitmap
 from grantgraph.llm.text import RangeHashes, pieces
 from grantgraph.session import cut_lineage
 
@@ -34,6 +34,7 @@ WINDOW = 200
 GRAM = 32
 REACH = WINDOW - GRAM  # how far the anchor can lie behind a window's start
 CROWD = 50_000  # distinct zones under one anchor beyond which windows are counted instead
+FREQUENT = 10_000  # a zone that makes up one in so many rows is frequent, so there are at most as many
 
 RANGES = "array<struct<start:int,end:int>>"
 
@@ -132,67 +133,86 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         bounds = pa.array(np.searchsorted(row, np.arange(table.num_rows + 1)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [table.column(0).combine_chunks(), table.column(1).combine_chunks(), pa.ListArray.from_arrays(bounds, ranges)],
-            names=["anchor", "content", "ranges"],
+            [table.column("id").combine_chunks(), table.column("place").combine_chunks(), pa.ListArray.from_arrays(bounds, ranges)],
+            names=["id", "place", "ranges"],
         )
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every window of the given zones, with its hash and its start from the anchor."""
+    """A row for every window of the given zones, with its hash and its start from the zone's."""
     for batch in batches:
-        for anchor, content, lead, value in zip(*(x.to_pylist() for x in batch.columns)):
-            starts = np.arange(len(value) - WINDOW + 1)
-            hashes = RangeHashes(np.frombuffer(value, dtype=np.uint8)).of(starts, starts + WINDOW)
-            same = np.ones(len(starts), dtype=np.int64)
+        for row, value in enumerate(batch.column("bytes")):
+            data = np.frombuffer(value.as_buffer(), dtype=np.uint8)
+            starts = np.arange(len(data) - WINDOW + 1)
+            hashes = RangeHashes(data).of(starts, starts + WINDOW)
+            same = pa.array(np.full(len(starts), row))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(same * anchor), pa.array(same * content), pa.array(starts.astype(np.int32)), pa.array(hashes.astype(np.int64))],
-                names=["anchor", "content", "start", "window"],
+                [*(batch.column(x).take(same) for x in ("id", "place", "anchor")), pa.array(starts.astype(np.int32)), pa.array(hashes.astype(np.int64))],
+                names=["id", "place", "anchor", "start", "window"],
             )
 
 
+def _zone_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the zones listed in ``parts`` out of each text."""
+    for batch in batches:
+        for row, (text, parts) in enumerate(zip(batch.column("text"), batch.column("parts").to_pylist())):
+            data = text.as_buffer()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id").take(pa.array([row] * len(parts), pa.int64())),
+                    *(pa.array([x[k] for x in parts], t) for k, t in (("place", pa.int64()), ("anchor", pa.int64()), ("lead", pa.int32()))),
+                    pa.array([data[x["first"] : x["first"] + x["size"]].to_pybytes() for x in parts], pa.binary()),
+                ],
+                names=["id", "place", "anchor", "lead", "bytes"],
+            )
+
+
+def _copied(zones: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The zones whose bytes occur more than once.
+
+    Frequent ones are few, so every task gets their list; what is left to shuffle has no hot key.
+    """
+    key, least = ["anchor", "content"], zones.count() / FREQUENT
+    copies = kinds.where("n > 1")
+    frequent = F.broadcast(copies.where(F.col("n") >= least).select(key))
+    others = zones.join(frequent, key, "left_anti").join(copies.where(F.col("n") < least).select(key), key, "left_semi")
+    return zones.join(frequent, key, "left_semi").unionByName(others)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """For each ``id`` of docs (id, text) with repeats, its repeated byte ranges; they may overlap."""
     kind = docs.schema["id"].dataType.simpleString()
-    zones = docs.mapInArrow(_zone_rows, f"id {kind}, place long, anchor long, content long")
-    anchors = zones.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = cut_lineage(zones.join(anchors.where("n > 1"), "anchor").select("id", "place", "anchor", "content", F.expr("low = high").alias("whole")))
-    mixed = shared.where("not whole").groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("at"))
-    crowds = mixed.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowd"))
-    mixed = cut_lineage(mixed.join(crowds, "anchor"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, parts in zip(batch.column(0), batch.column(1).to_pylist()):
-                data = text.as_buffer()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(pa.array([x[k] for x in parts], t) for k, t in (("anchor", pa.int64()), ("content", pa.int64()), ("lead", pa.int32()))),
-                        pa.array([data[x["first"] : x["first"] + x["size"]].to_pybytes() for x in parts], pa.binary()),
-                    ],
-                    names=["anchor", "content", "lead", "bytes"],
-                )
-
-    holders = in_bitmap(docs, id_bitmap(mixed.select("at.id")))
+    schema = f"id {kind}, place long, anchor long, content long"
+    anchors = id_bitmap(docs.mapInArrow(_zone_rows, schema).groupBy("anchor").count().where("count > 1"), "anchor", hashed=True)
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for zones in _zone_rows(batches):
+            yield zones.filter(found_in(anchors.value, zones.column("anchor").to_numpy()))
+
+    zones = cut_lineage(docs.mapInArrow(shared, schema))
+    holder = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "place")))
+    kinds = cut_lineage(zones.groupBy("anchor", "content").agg(F.count("*").alias("n"), holder.alias("at")))
+    crowds = kinds.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWD).alias("crowd"))
+    mixed = cut_lineage(kinds.join(crowds, "anchor").select("at.*", "anchor", "crowd"))
+    holders = in_bitmap(docs, id_bitmap(mixed))
 
     def strings(which: str) -> DataFrame:
-        part = F.struct(F.expr(FIRST).alias("first"), F.expr(LEAD).alias("lead"), F.expr(SIZE).alias("size"), "anchor", "content")
-        parts = mixed.where(which).select("at.*", "anchor", "content").groupBy("id").agg(F.collect_list(part).alias("parts"))
-        return holders.join(parts, "id").select("text", "parts").mapInArrow(cut, "anchor long, content long, lead int, bytes binary")
+        part = F.struct("place", F.expr(FIRST).alias("first"), F.expr(LEAD).alias("lead"), F.expr(SIZE).alias("size"), "anchor")
+        parts = mixed.where(which).groupBy("id").agg(F.collect_list(part).alias("parts"))
+        return holders.join(parts, "id").select("id", "text", "parts").mapInArrow(_zone_bytes, f"id {kind}, place long, anchor long, lead int, bytes binary")
 
-    few = strings("not crowd").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, f"anchor long, content long, ranges {RANGES}")
-    windows = strings("crowd").mapInArrow(_window_rows, "anchor long, content long, start int, window long")
+    few = strings("not crowd").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, f"id {kind}, place long, ranges {RANGES}")
+    windows = strings("crowd").mapInArrow(_window_rows, f"id {kind}, place long, anchor long, start int, window long")
     twice = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
-    many = windows.join(twice, ["anchor", "window"]).groupBy("anchor", "content").agg(
+    many = windows.join(twice, ["anchor", "window"]).groupBy("id", "place").agg(
         F.collect_list(F.struct("start", (F.col("start") + WINDOW).alias("end"))).alias("ranges")
     )
     full = F.array(F.struct(F.lit(0).alias("start"), F.expr(SIZE).alias("end")))
-    found = few.unionByName(many).where(F.size("ranges") > 0)
-    found = mixed.select("anchor", "content", "n").join(found, ["anchor", "content"], "left").where("n > 1 or ranges is not null")
-    partly = shared.where("not whole").join(found, ["anchor", "content"]).select("id", "place", F.when(F.col("n") > 1, full).otherwise(F.col("ranges")).alias("ranges"))
     first = F.expr(FIRST).cast("int")
     moved = F.transform("ranges", lambda x: F.struct((x.start + first).alias("start"), (x.end + first).alias("end")))
     return (
-        shared.where("whole").select("id", "place", full.alias("ranges")).unionByName(partly)
+        _copied(zones, kinds).select("id", "place", full.alias("ranges"))
+        .unionByName(few.where(F.size("ranges") > 0)).unionByName(many)
         .select("id", moved.alias("ranges")).groupBy("id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     )
 
