@@ -1,15 +1,15 @@
 """Find documents that hold benchmark passages, also in another order, by greedy string tiling.
 
-Documents stream through once. A benchmark item is looked at only where a document shares
-``SEED`` consecutive words with it. There, the longest matches between the item's and the
-document's words that aren't covered yet are marked as tiles, found by rolling hashes of ever
-shorter runs, until none of ``SHORTEST`` words is left. An item is leaked if tiles cover enough
-of its words.
+Documents stream through once. A benchmark item is looked at only where the runs of ``SHORTEST``
+words that a document shares with it cover enough of its words; tiles can't cover more. There,
+the longest match between words of both sides that aren't covered yet is marked as a tile,
+again and again, until no match of ``SHORTEST`` words is left. Matches are found by rolling hashes of
+ever shorter runs. An item is leaked if tiles cover enough of its words.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,115 +17,161 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.text import pieces, shingles, words
+from grantgraph.llm.text import RangeHashes, pieces, shingles, words
 
-SEED = 5
 SHORTEST = 3
 BLOCK_WORDS = 1_000_000  # words of benchmark items that are sent to the tasks at a time
+SHARED_RUNS = 1_000_000  # runs shared with items that are looked at together
 
 
-def runs(hashes: np.ndarray, free: np.ndarray, size: int) -> dict[int, list[int]]:
-    """Starts of the runs of ``size`` free words, by the Karp-Rabin hash of the run."""
-    base, hidden, found = 1_000_003, (1 << 61) - 1, defaultdict(list)
-    top, value, count = pow(base, size, hidden), 0, 0
-    for at, (word, open_) in enumerate(zip(hashes.tolist(), free.tolist())):
-        if not open_:
-            value = count = 0
-            continue
-        value = value * base + word
-        count += 1
-        if count > size:
-            value -= int(hashes[at - size]) * top
-        value %= hidden
-        if count >= size:
-            found[value].append(at - size + 1)
-    return found
+def free_runs(free: np.ndarray, size: int) -> np.ndarray:
+    """Starts of all runs of ``size`` free words."""
+    covered = np.concatenate(([0], np.cumsum(~free)))
+    return np.flatnonzero(covered[size:] == covered[:-size]) if size <= len(free) else np.zeros(0, dtype=np.int64)
+
+
+def matches(item: np.ndarray, text: np.ndarray, free: np.ndarray, open_: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Longest matches of ``size`` free words or more: (-words, start in item, start in text).
+
+    Runs meet by their Karp-Rabin hashes. Those that continue a match to their left are part of it.
+    """
+    own, there = free_runs(free, size), free_runs(open_, size)
+    codes = RangeHashes(np.arange(len(text)), text).of(there, there + size)
+    order = np.argsort(codes, kind="stable")
+    there, codes = there[order], codes[order]
+    wanted = RangeHashes(np.arange(len(item)), item).of(own, own + size)
+    bounds = (np.searchsorted(codes, wanted, side).tolist() for side in ("left", "right"))
+    starts, places = [], []
+    for at, first, last in zip(own.tolist(), *bounds):
+        if first < last:
+            met = there[first:last]
+            if at and free[at - 1]:
+                met = met[(met == 0) | ~open_[met - 1] | (text[met - 1] != item[at - 1])]
+            starts.append(np.full(len(met), at))
+            places.append(met)
+    if not starts:
+        return []
+    starts, places = np.concatenate(starts), np.concatenate(places)
+    lengths = np.zeros(len(starts), dtype=np.int64)
+    going = np.arange(len(starts))
+    while len(going):
+        a, b = starts[going] + lengths[going], places[going] + lengths[going]
+        inside = (a < len(item)) & (b < len(text))
+        going, a, b = going[inside], a[inside], b[inside]
+        going = going[free[a] & open_[b] & (item[a] == text[b])]
+        lengths[going] += 1
+    long = lengths >= size
+    return list(zip((-lengths[long]).tolist(), starts[long].tolist(), places[long].tolist()))
 
 
 def tiles(item: np.ndarray, text: np.ndarray, shortest: int = SHORTEST) -> list[tuple[int, int, int]]:
     """Cover ``item`` greedily by matches with ``text``: (start in item, start in text, words).
 
-    Longer matches come first and no word of either side is used twice. A match longer than the
-    run that is searched for restarts the search at its own length.
+    The longest match comes first, of equals the one that starts first in the item, then in the
+    text. No word of either side is used twice: what others leave of a match waits for its turn.
     """
+    item, text = item.astype(np.uint64), text.astype(np.uint64)
     free, open_, found = np.ones(len(item), dtype=bool), np.ones(len(text), dtype=bool), []
     size = max(shortest, min(len(item), len(text), 20))
     while size >= shortest:
-        starts, matches = runs(text, open_, size), []
-        for value, own in runs(item, free, size).items():
-            for at in own:
-                for there in starts.get(value, ()):
-                    if at and there and free[at - 1] and open_[there - 1] and item[at - 1] == text[there - 1]:
-                        continue  # part of the match that begins a word earlier
-                    n = 0
-                    while (
-                        at + n < len(item) and there + n < len(text) and item[at + n] == text[there + n]
-                        and free[at + n] and open_[there + n]
-                    ):
-                        n += 1
-                    if n >= size:
-                        matches.append((n, at, there))
-        longest = max(matches, default=(0,))[0]
-        if longest > 2 * size:
-            size = longest
-            continue
-        for n, at, there in sorted(matches, key=lambda x: (-x[0], x[1], x[2])):
-            if free[at : at + n].all() and open_[there : there + n].all():
-                free[at : at + n] = open_[there : there + n] = False
-                found.append((at, there, n))
+        queue = matches(item, text, free, open_, size)
+        heapq.heapify(queue)
+        left = int(free.sum())
+        while queue and left >= size:
+            length, at, there = heapq.heappop(queue)
+            both = free[at : at - length] & open_[there : there - length]
+            if both.all():
+                free[at : at - length] = open_[there : there - length] = False
+                found.append((at, there, -length))
+                left += length
+                continue
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], both, [False])))).tolist()
+            for start, end in zip(edges[::2], edges[1::2]):
+                if end - start >= size:
+                    heapq.heappush(queue, (start - end, at + start, there + start))
         size = size - 1 if size <= 2 * shortest else size // 2
     return found
 
 
+class Seeds:
+    """Runs of ``size`` words, sorted by hash, with the items that hold them and their places there."""
+
+    def __init__(self, items: list[np.ndarray], numbers: list[int], size: int):
+        self.size = size
+        runs = [shingles(items[k], np.array([0, len(items[k])]), size)[0] for k in numbers]
+        values = np.concatenate(runs)
+        order = np.argsort(values, kind="stable")
+        self.values = values[order]
+        self.owner = np.repeat(numbers, [len(x) for x in runs])[order]
+        self.place = np.concatenate([np.arange(len(x)) for x in runs])[order]
+        self.likely = np.zeros(1 << 22, dtype=bool)
+        self.likely[self.values >> np.uint64(42)] = True
+
+    def shared(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Text, item, item's words in shared runs, for every two that share any; and the words in such runs."""
+        values, ends = shingles(hashes, bounds, self.size)
+        hits = np.flatnonzero(self.likely[values >> np.uint64(42)])
+        first = np.searchsorted(self.values, values[hits], "left")
+        met = first < len(self.values)
+        met[met] = self.values[first[met]] == values[hits[met]]
+        hits, first = hits[met], first[met]
+        text = np.searchsorted(ends, hits, "right") - 1
+        near = np.zeros(len(hashes) + 1, dtype=np.int64)
+        at = hits - ends[text] + bounds[text]
+        np.add.at(near, at, 1)
+        np.add.at(near, at + self.size, -1)
+        near = np.cumsum(near[:-1]) > 0
+        text, first = np.divmod(np.unique(text * len(self.values) + first), len(self.values))
+        count = np.searchsorted(self.values, self.values[first], "right") - first
+        total = np.cumsum(count)
+        last = np.searchsorted(text, text, "right") - 1  # a text's runs stay together
+        parts = np.flatnonzero(np.diff(total[last] // SHARED_RUNS, prepend=-1)) if len(text) else []
+        for a, b in zip(parts, [*parts[1:], len(text)]):
+            run = np.repeat(first[a:b] - total[a:b] + count[a:b], count[a:b]) + np.arange(total[a] - count[a], total[b - 1])
+            pair = np.repeat(text[a:b], count[a:b]) << 32 | self.owner[run]
+            order = np.lexsort((self.place[run], pair))
+            pair, place = pair[order], self.place[run][order]
+            new = np.diff(pair, prepend=-1) != 0
+            covered = np.where(new, self.size, np.minimum(self.size, np.diff(place, prepend=0)))
+            begin = np.flatnonzero(new)
+            yield pair[begin] >> 32, pair[begin] & 0xFFFFFFFF, np.add.reduceat(covered, begin), near
+
+
 class Items:
     """A block of benchmark items: their words, and the seeds that lead to them."""
 
     def __init__(self, rows: list[tuple[object, np.ndarray]]):
         self.ids = [x for x, _ in rows]
         self.words = [x for _, x in rows]
-        seeds = [shingles(x, np.array([0, len(x)]), SEED)[0] for x in self.words]
-        owner = np.repeat(np.arange(len(rows)), [len(x) for x in seeds])
-        values = np.concatenate(seeds)
-        order = np.argsort(values, kind="stable")
-        self.seeds, self.owner = values[order], owner[order]
-        self.likely = np.zeros(1 << 22, dtype=bool)
-        self.likely[self.seeds >> np.uint64(42)] = True
+        self.sizes = np.array([len(x) for x in self.words])
+        seed = np.minimum(self.sizes, SHORTEST)
+        self.seeds = [Seeds(self.words, np.flatnonzero(seed == size).tolist(), int(size)) for size in np.unique(seed)]
 
     def leaks(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float]]:
         """Row of the text, number of the item, covered share of its words."""
         for row, data, offsets in pieces(texts):
             starts, _, hashes = words(data, offsets)
             bounds = np.searchsorted(starts, offsets)
-            values, ends = shingles(hashes, bounds, SEED)
-            hits = np.flatnonzero(self.likely[values >> np.uint64(42)])
-            first = np.searchsorted(self.seeds, values[hits], "left")
-            last = np.searchsorted(self.seeds, values[hits], "right")
-            met = defaultdict(list)
-            for at, a, b in zip(hits[last > first], first[last > first], last[last > first]):
-                text = int(np.searchsorted(ends, at, "right")) - 1
-                for item in set(self.owner[a:b].tolist()):
-                    met[text, item].append(int(at - ends[text] + bounds[text]))
-            for (text, item), seeds in met.items():
-                size = len(self.words[item])
-                near = np.zeros(bounds[text + 1] - bounds[text], dtype=bool)
-                for at in seeds:
-                    at -= bounds[text]
-                    near[max(0, at - size) : at + size] = True
-                kept = near.copy()
-                kept[1:] |= near[:-1]  # one word after each stretch stands for what is left out
-                there = np.where(near, hashes[bounds[text] : bounds[text + 1]], 0)[kept]
-                covered = sum(n for *_, n in tiles(self.words[item], there)) / size
-                if covered >= coverage:
-                    yield row + text, item, covered
+            for seeds in self.seeds:
+                for text, item, covered, near in seeds.shared(hashes, bounds):
+                    enough = covered / self.sizes[item] >= coverage
+                    for t, i in zip(text[enough].tolist(), item[enough].tolist()):
+                        own = near[bounds[t] : bounds[t + 1]]
+                        kept = own.copy()
+                        kept[1:] |= own[:-1]  # one word after each stretch stands for what is left out
+                        there = np.where(own, hashes[bounds[t] : bounds[t + 1]], 0)[kept]
+                        share = sum(n for *_, n in tiles(self.words[i], there, seeds.size)) / len(self.words[i])
+                        if share >= coverage:
+                            yield row + t, i, share
 
 
 def blocks(benchmark: DataFrame, id: str, text: str) -> Iterator[Items]:
-    """Read the benchmark in blocks of bounded size. Items of fewer than ``SEED`` words are left out."""
+    """Read the benchmark in blocks of bounded size. Items without words are left out."""
     rows, size = [], 0
     for key, value in benchmark.select(id, F.col(text).cast("string")).distinct().toLocalIterator():
         for _, data, offsets in pieces(pa.array([value], pa.string())):
             found = words(data, offsets)[2]
-            if len(found) >= SEED:
+            if len(found):
                 rows.append((key, found))
                 size += len(found)
         if size >= BLOCK_WORDS:
@@ -142,7 +188,8 @@ def find_leaks(
     """Every document with each benchmark item that it leaks.
 
     Returns doc_id, item_id and coverage, the share of the item's words under tiles. Words are
-    runs without white space, A-Z lower-cased. NULL and empty texts leak nothing; an empty
+    runs without white space, A-Z lower-cased. Items of fewer than ``SHORTEST`` words leak where a
+    text holds them whole. NULL and empty texts leak nothing, and neither do such items; an empty
     benchmark gives no rows. The benchmark is worked through in blocks of bounded size, each
     held against all documents.
     """

@@ -137,6 +137,50 @@ def test_tiles_take_the_longest_match_first():
     assert sum(n for *_, n in decontaminate.tiles(item, np.array([5, 6, 7, 8, 0, 1, 2, 3, 4]))) == 8
 
 
+def longest_tiles(item, text, shortest):
+    """Greedy tiling by its definition: look at all pairs of places for each tile."""
+    item, text, found = list(item), list(text), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] != None:
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = -best[0], best[1], best[2]
+        if n < shortest:
+            return found
+        item[i : i + n] = text[j : j + n] = [None] * n
+        found.append((i, j, n))
+
+
+def test_tiles_equal_their_definition():
+    draw = np.random.default_rng(4)
+    for _ in range(150):
+        item, text = draw.integers(1, draw.integers(2, 6), draw.integers(1, 40)), draw.integers(1, 5, draw.integers(1, 60))
+        assert sorted(decontaminate.tiles(item, text)) == sorted(longest_tiles(item, text, 3))
+
+
+def test_leaks_equal_a_tiling_of_all_pairs(spark):
+    draw = random.Random(11)
+    items = [" ".join(draw.choices("abcdefgh", k=n)) for n in (1, 2, 2, 3, 4, 5, 7, 12, 25)] + ["same " * 40]
+    texts = [" ".join(draw.choices("abcdefghijklmn", k=draw.randint(0, 60))) for _ in range(40)]
+    texts += [f"x {item} y" for item in items] + [" ".join(items[8].split()[12:] + items[8].split()[:12]), "same " * 5000, *ODD]
+    want = set()
+    for t, text in enumerate(texts):
+        if text != "same " * 5000:
+            for i, item in enumerate(items):
+                parts = item.split()
+                if sum(n for *_, n in longest_tiles(parts, (text or "").lower().split(), min(3, len(parts)))) >= 0.8 * len(parts):
+                    want.add((t, i))
+        else:
+            want.add((t, 9))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, texts), benchmark).collect()} == want
+    assert decontaminate.find_leaks(table(spark, []), benchmark).count() == 0
+
+
 def test_licence_notices(spark):
     notices = {"MIT": "Released under the MIT License.", "long": " ".join(f"term{k}" for k in range(60))}
     texts = ["x " * 50 + "released UNDER the\nMIT License. y", notices["long"] + " z", " ".join(notices["long"].split()[:30]), *ODD]
@@ -190,6 +234,12 @@ def test_maximal_segments_equal_their_definition():
         assert sorted(x[2] for x in found) == sorted(x[2] for x in split(0, len(scores)))
 
 
+def test_segments_of_falling_sums_take_linear_time():
+    runs = np.arange(200_000)
+    found = toxicity.maximal_segments(runs, runs, np.ones(len(runs)), np.full(len(runs), -2.0))
+    assert len(found) == len(runs)  # a search through all earlier segments would take hours
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(6)
     # Made-up insults in made-up texts.
