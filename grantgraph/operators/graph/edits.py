@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from grantgraph.operators.graph.load import drop_dangling
 from grantgraph.operators.graph.model import (
@@ -22,6 +23,8 @@ from grantgraph.operators.graph.model import (
     with_prefix,
 )
 
+PART = 100_000
+
 
 def _props(df: DataFrame, key) -> list[str]:
     return [c for c in df.columns if c not in key]
@@ -58,7 +61,8 @@ def add_edges(
 ) -> DataFrame:
     """Insert edges; each add is a new (possibly parallel) edge. Adds with a NULL endpoint
     or label, or a missing endpoint vertex, are dropped. In each ``(src, dst, label)`` new
-    edges take ids after the largest existing one, in ``order``."""
+    edges take ids after the largest existing one, in ``order``. Each range of ``PART`` values of a
+    numeric order is numbered by itself, so that many edges of one kind don't meet in one task."""
     props = _props(edges, EDGE_KEY)
     a = adds.where(
         F.col("src_label").isNotNull() & F.col("src_id").isNotNull()
@@ -66,18 +70,16 @@ def add_edges(
         & F.col("label").isNotNull()
     ).select(*EDGE_GROUP, F.col(order).alias("_order"), *_payload(adds, edges, props))
     a = drop_dangling(a, vertices, "drop")
-    groups = a.select(*EDGE_GROUP).distinct()
-    top = (
-        edges.join(groups, list(EDGE_GROUP), "left_semi")
-        .groupBy(*EDGE_GROUP)
-        .agg(F.max("edge_id").alias("_m"))
-    )
-    a = a.join(top, list(EDGE_GROUP), "left")
-    w = Window.partitionBy(*EDGE_GROUP).orderBy("_order")
-    new = a.withColumn(
-        "edge_id", (F.coalesce(F.col("_m"), F.lit(0)) + F.row_number().over(w)).cast("bigint")
-    ).select(*EDGE_KEY, *props)
-    return edges.unionByName(new)
+    whole = isinstance(a.schema["_order"].dataType, NumericType)
+    a = a.withColumn("_part", F.coalesce(F.floor(F.col("_order") / PART), F.lit(-1)) if whole else F.lit(0))
+    parts = a.groupBy(*EDGE_GROUP, "_part").agg(F.count("*").alias("_n"))
+    top = edges.join(parts, list(EDGE_GROUP), "left_semi").groupBy(*EDGE_GROUP).agg(F.max("edge_id").alias("_m"))
+    earlier = Window.partitionBy(*EDGE_GROUP).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    used = F.coalesce("_m", F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    parts = parts.join(top, list(EDGE_GROUP), "left").select(*EDGE_GROUP, "_part", used.alias("_used"))
+    place = F.row_number().over(Window.partitionBy(*EDGE_GROUP, "_part").orderBy("_order"))
+    new = a.join(parts, [*EDGE_GROUP, "_part"]).withColumn("edge_id", (F.col("_used") + place).cast("bigint"))
+    return edges.unionByName(new.select(*EDGE_KEY, *props))
 
 
 def update_vertices(vertices: DataFrame, updates: DataFrame, order: str = "change_id") -> DataFrame:

@@ -126,6 +126,18 @@ def test_add_edge_numbers_after_existing(spark, g):
     assert e.count() == len(E) + 1
 
 
+def test_many_parallel_edges_are_numbered_in_order(spark, g, monkeypatch):
+    monkeypatch.setattr(edits, "PART", 4)
+    adds = spark.createDataFrame(
+        [(k, "P", "1", "A", "1", "OWNED", k) for k in range(1, 30, 2)],
+        "change_id bigint, src_label string, src_id string, dst_label string, dst_id string, label string, share int",
+    )
+    e = edits.add_edges(g.vertices, g.edges, adds)
+    assert sorted((r.edge_id, r.share) for r in e.where("label = 'OWNED' and src_id = '1' and edge_id > 2").collect()) == [
+        (3 + n, k) for n, k in enumerate(range(1, 30, 2))
+    ]
+
+
 def test_added_columns_must_not_clash(spark, g):
     v = g.vertices.withColumn("dist", F.lit(1))
     with pytest.raises(ValueError):
