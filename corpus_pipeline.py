@@ -20,8 +20,8 @@ LEAST_QUALITY = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents of low quality, as learned from all labelled documents but the held-out ones."""
     model = quality.learn(queries.examples(spark, tables, "quality", 5, 0))
-    scored = quality.score_quality(docs, model, score="quality_score")
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # longer than any name in use
+    return quality.score_quality(docs, model, score=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,8 +32,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages that occur more than once out of all documents."""
-    return repeated_text.drop_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages that occur more than once out of all documents; ``n_chars``, if there, follows."""
+    found = repeated_text.drop_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return found
+    return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
