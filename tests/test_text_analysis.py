@@ -13,7 +13,7 @@ import pytest
 from grantgraph.operators.bursts import term_bursts
 from grantgraph.operators.search import search, write_search_index
 from grantgraph.operators.terms import term_weights
-from grantgraph.operators.topics import find_topics, heaviest_terms
+from grantgraph.operators.topics import find_topics, heaviest_terms, unit_vectors
 from grantgraph.plans import patents
 
 
@@ -55,6 +55,13 @@ def test_topics_have_the_closest_centres(spark):
     assert all(abs(middle[r.topic][terms.index(r.term)] - r.weight) < 1e-6 for r in top)
 
 
+def test_a_vector_is_measured_once(spark):
+    """A length worked out anew for every term would take the square of a document's terms."""
+    vectors = unit_vectors(spark.createDataFrame([("a", "x", 3.0), ("a", "y", 4.0), ("b", "x", 0.0)], "id string, term string, weight double"))
+    assert [(r.id, {t.term: round(t.w, 9) for t in r.terms}) for r in vectors.collect()] == [("a", {"x": 0.6, "y": 0.8})]
+    assert "aggregate(" not in vectors._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_few_equal_and_no_documents(spark):
     few = documents(spark, [("a", "2010", ["x"]), ("b", "2010", ["x"]), ("c", "2010", ["y"]), ("d", "2010", [])])
     assert sorted(r.topic for r in find_topics(term_weights(few), 5)[0].collect()) == [0, 1, 2]
