@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from grantgraph.operators import search as text_search
 from grantgraph.operators.bursts import term_bursts
 from grantgraph.operators.search import search, write_search_index
 from grantgraph.operators.terms import term_weights
@@ -96,6 +97,17 @@ def test_search_equals_a_full_scan(spark, scratch):
     assert sorted((q, rank, id, round(score, 9)) for q, rank, id, score in found) == want
 
 
+def test_search_over_many_blocks_stores_no_pairs(spark, scratch, monkeypatch):
+    """Documents dealt to several tasks give the same finds, without a row for each search and document."""
+    write_search_index(documents(spark, made_up_documents(80, 2)), f"{scratch}/index")
+    queries = spark.createDataFrame([(f"q{k}", ["device", "method", f"cell{k}"]) for k in range(8)], "query_id string, words array<string>")
+    whole = search(spark, f"{scratch}/index", queries, 3).collect()
+    monkeypatch.setattr(text_search, "BLOCK_ROWS", 60)
+    dealt = search(spark, f"{scratch}/index", queries, 3)
+    assert sorted(dealt.collect()) == sorted(whole) and len(whole) == 24
+    assert "Aggregate [query_id" not in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_bursts_equal_a_search_over_all_sequences(spark, seed):
     draw = random.Random(seed)
