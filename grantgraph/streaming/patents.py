@@ -20,8 +20,13 @@ def read_raw_patent_stream(
     source_dir: str,
     columns=RAW_PATENT_COLUMNS,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Weekly headed tab-separated patent files as a stream, every column declared text."""
+    """Weekly headed tab-separated patent files as a stream, every column declared text.
+
+    A batch takes at most so many files, or about so many bytes. Every batch has a fixed cost, so
+    a long backlog of small files is read faster by bytes.
+    """
     reader = (
         spark.readStream.schema(text_schema(columns))
         .option("sep", "\t")
@@ -32,6 +37,8 @@ def read_raw_patent_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.csv(source_dir)
 
 
@@ -50,13 +57,16 @@ def ingest_clean_patents(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     timeout: float | None = None,
+    max_bytes_per_trigger: int | None = None,
 ):
     """Clean arriving patent rows and append them to a table partitioned by year.
 
     The Parquet file sink commits each batch in its own log, so after a stop and restart
     no row is lost or written twice. Repeated deliveries are not merged.
     """
-    raw = read_raw_patent_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    raw = read_raw_patent_stream(
+        spark, source_dir, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger
+    )
     writer = (
         clean_patent_rows(raw)
         .writeStream.format("parquet")
@@ -82,6 +92,7 @@ def monthly_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     timeout: float | None = None,
+    max_bytes_per_trigger: int | None = None,
 ):
     """Keep a table of clean patents per grant month (YYYYMM) up to date as files arrive.
 
@@ -90,7 +101,9 @@ def monthly_counts(
     counts toward its own month. After each batch the whole (small, one row per month)
     result is written under ``batch_id=<n>``; a replayed batch overwrites its own folder.
     """
-    raw = read_raw_patent_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    raw = read_raw_patent_stream(
+        spark, source_dir, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger
+    )
     counts = clean_patent_rows(raw).groupBy(year_month_key("year", "month").alias("year_month")).count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:

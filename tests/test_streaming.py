@@ -49,6 +49,15 @@ def test_monthly_counts_after_restart(spark, data_dir, scratch):
     assert got == want
 
 
+def test_a_backlog_of_small_files_takes_few_batches(spark, data_dir, scratch):
+    raw = weekly_files(spark, data_dir, f"{scratch}/in", files=8)
+    q = stream.monthly_counts(spark, f"{scratch}/in", f"{scratch}/m", f"{scratch}/mckpt", max_bytes_per_trigger=1 << 30)
+    assert sum(p["numInputRows"] > 0 for p in q.recentProgress) == 1
+    got = {r["year_month"]: r["count"] for r in stream.read_monthly_counts(spark, f"{scratch}/m").collect()}
+    want = {r["year_month"]: r["count"] for r in reports.month_trend(cleaning.clean_patents(raw)).collect()}
+    assert got == want
+
+
 def test_graph_change_stream_restart_matches_batch(spark, data_dir, scratch):
     from grantgraph.operators.graph.changes import apply_vertex_changes
     from grantgraph.streaming import graph_changes
