@@ -22,7 +22,7 @@ from grantgraph.operators.graph.model import (
     match_seeds,
     seed_keys,
 )
-from grantgraph.session import cut_lineage
+from grantgraph.session import cut_lineage, stored
 
 
 def adjacency(
@@ -195,43 +195,57 @@ def paths(
     ``mode='shortest'`` gives every shortest path; ``mode='all'`` every simple path.
     Source equal to target gives one 0-step path; unknown vertices give nothing.
 
-    Paths are grown from both ends in turn and joined where they meet, so neither end is
-    searched further than half of ``depth``. A pair leaves the search for shortest paths as
-    soon as it has some.
+    Each open path has a part ahead of its source and a part behind its target. At every hop
+    those whose two ends share an edge are complete, and the others grow by one step from the end
+    with fewer edges. So a hub is looked up by the few vertices near the other end, instead of
+    listing its neighbours for each pair. A pair leaves the search for shortest paths as soon as
+    it has some.
     """
     if mode not in ("shortest", "all"):
         raise ValueError("mode must be 'shortest' or 'all'")
     reverse = {"out": "in", "in": "out", "both": "both"}[direction]
-    p = pairs.select(F.struct(*PAIR_COLUMNS).alias("pair")).distinct()
-    known = graph.vertices.select(_vertex_struct("label", "id").alias("end"))
-
-    def start(side: str) -> DataFrame:
-        end = _vertex_struct(f"pair.{side}_label", f"pair.{side}_id")
-        return cut_lineage(p.select("pair", end.alias("end"), F.array(end).alias("path")).join(known, "end", "left_semi"))
-
-    def grow(side: DataFrame, towards: str) -> DataFrame:
-        steps = adjacency(graph.edges, None, towards, keep_label=True, distinct=False)
-        allowed = F.col("pair.label").isNull() | (F.col("pair.label") == F.col("label"))
-        grown = side.join(
-            steps, (F.col("end.label") == F.col("u_label")) & (F.col("end.id") == F.col("u_id")) & allowed
-        ).select("pair", "path", _vertex_struct("v_label", "v_id").alias("end"))
-        grown = grown.where(~F.array_contains("path", F.col("end"))).distinct().join(known, "end", "left_semi")
-        return cut_lineage(grown.select("pair", "end", F.array_append("path", F.col("end")).alias("path")))
-
-    ahead, behind = start("src"), start("dst")
-    found = []
-    for hops in range(depth + 1):
-        if hops % 2:
-            ahead = grow(ahead, direction)
-        elif hops:
-            behind = grow(behind, reverse)
-        rest = behind.select("pair", "end", F.reverse("path").alias("rest"))
-        met = ahead.join(rest, ["pair", "end"]).where(F.size(F.array_intersect("path", "rest")) == 1)
-        met = met.select("pair", F.concat("path", F.slice("rest", 2, depth + 1)).alias("path"))
-        if mode == "shortest":
-            met = cut_lineage(met)
-            ahead, behind = (side.join(met, "pair", "left_anti") for side in (ahead, behind))
+    known = graph.vertices.select(_vertex_struct("label", "id").alias("new"))
+
+    def steps(towards: str) -> DataFrame:
+        found = adjacency(graph.edges, None, towards, keep_label=True, distinct=False)
+        return found.select(_vertex_struct("u_label", "u_id").alias("u"), _vertex_struct("v_label", "v_id").alias("new"), "label")
+
+    def edge_counts(towards: str) -> DataFrame:
+        return stored(steps(towards).groupBy("u").agg(F.count(F.lit(1)).alias("n")))
+
+    allowed = F.col("pair.label").isNull() | (F.col("pair.label") == F.col("label"))
+    src_end, dst_end = F.element_at("ahead", -1), F.element_at("behind", 1)
+    from_src = edge_counts(direction)
+    from_dst = from_src if direction == "both" else edge_counts(reverse)
+
+    def grow(partial: DataFrame) -> DataFrame:
+        ends = partial.select("*", src_end.alias("s"), dst_end.alias("d"))
+        ends = ends.join(from_src.toDF("s", "ns"), "s").join(from_dst.toDF("d", "nd"), "d")  # no edges: no path
+        ends = stored(ends)
+        ahead = ends.where("ns <= nd").join(steps(direction).withColumnRenamed("u", "s"), "s").where(allowed)
+        behind = ends.where("ns > nd").join(steps(reverse).withColumnRenamed("u", "d"), "d").where(allowed)
+        fresh = ~F.array_contains("ahead", F.col("new")) & ~F.array_contains("behind", F.col("new"))
+        grown = ahead.where(fresh).select("pair", F.array_append("ahead", F.col("new")).alias("ahead"), "behind", "new").unionByName(
+            behind.where(fresh).select("pair", "ahead", F.array_prepend("behind", F.col("new")).alias("behind"), "new")
+        )
+        return stored(grown.distinct().join(known, "new", "left_semi").select("pair", "ahead", "behind"))
+
+    partial = pairs.select(F.struct(*PAIR_COLUMNS).alias("pair")).distinct()
+    for side, part in (("src", "ahead"), ("dst", "behind")):
+        partial = partial.withColumn("new", _vertex_struct(f"pair.{side}_label", f"pair.{side}_id")).join(known, "new", "left_semi")
+        partial = partial.withColumn(part, F.array("new")).drop("new")
+    partial = stored(partial)
+    found = [partial.where("ahead = behind").select("pair", F.col("ahead").alias("path"))]
+    partial = partial.where("ahead <> behind")
+    for hops in range(1, depth + 1):
+        if hops > 1:
+            partial = grow(partial)
+        ends = partial.select("*", src_end.alias("u"), dst_end.alias("new"))
+        met = ends.join(steps(direction), ["u", "new"]).where(allowed).select("pair", F.concat("ahead", "behind").alias("path"))
+        met = stored(met.distinct())
         found.append(met)
+        if mode == "shortest":
+            partial = partial.join(met, "pair", "left_anti")
     return reduce(DataFrame.unionByName, found).select(
         *[F.col("pair." + c).alias(c) for c in PAIR_COLUMNS],
         (F.size("path") - 1).cast("int").alias("hops"),

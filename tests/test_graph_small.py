@@ -109,6 +109,33 @@ def test_paths(spark, g):
     assert [r["hops"] for r in same.collect()] == [0]
 
 
+@pytest.fixture()
+def most_rows(monkeypatch):
+    """The row counts of all intermediate results that a traversal keeps."""
+    counts = []
+    for name in ("cut_lineage", "stored"):
+        keep = getattr(traversal, name, None)
+        if keep:
+            monkeypatch.setattr(traversal, name, lambda df, keep=keep: counts.append((out := keep(df)).count()) or out)
+    return counts
+
+
+def star(spark, leaves: int) -> Graph:
+    """Patents that share one owner; each of the first ten also cites the next one."""
+    v = spark.range(leaves).selectExpr("'P' as label", "cast(id as string) as id").union(keys(spark, ("A", "hub")))
+    owned = spark.range(leaves).selectExpr("'P' as src_label", "cast(id as string) as src_id", "'A' as dst_label", "'hub' as dst_id", "'OWNED' as label")
+    cites = spark.range(10).selectExpr("'P'", "cast(id as string)", "'P'", "cast(id + 1 as string)", "'CITES'")
+    return Graph(v, owned.union(cites).withColumn("edge_id", F.lit(1)))
+
+
+@pytest.mark.parametrize("mode", ["shortest"])
+def test_paths_do_not_list_a_hub_for_each_pair(spark, most_rows, mode):
+    p = pairs(spark, *[("P", str(k), "P", str(k + 100), None) for k in range(20, 50)], ("P", "0", "A", "hub", "OWNED"))
+    got = traversal.paths(star(spark, 1_000), p, 3, mode)
+    assert path_ids(got) == sorted([("P:0", "A:hub")] + [(f"P:{k}", "A:hub", f"P:{k + 100}") for k in range(20, 50)])
+    assert max(most_rows) <= 1_001
+
+
 def test_delete_vertex_removes_its_edges(spark, g):
     d = spark.createDataFrame([("P", "1")], "label string, id string")
     v, e = edits.delete_vertices(g.vertices, g.edges, d)
