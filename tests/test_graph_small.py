@@ -128,7 +128,7 @@ def star(spark, leaves: int) -> Graph:
     return Graph(v, owned.union(cites).withColumn("edge_id", F.lit(1)))
 
 
-@pytest.mark.parametrize("mode", ["shortest"])
+@pytest.mark.parametrize("mode", ["shortest", "all"])
 def test_paths_do_not_list_a_hub_for_each_pair(spark, most_rows, mode):
     p = pairs(spark, *[("P", str(k), "P", str(k + 100), None) for k in range(20, 50)], ("P", "0", "A", "hub", "OWNED"))
     got = traversal.paths(star(spark, 1_000), p, 3, mode)
