@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.graph.model import EDGE_DST, EDGE_SRC, VERTEX_KEY
-from grantgraph.session import cut_lineage
+from grantgraph.session import cut_lineage, stored
 
 SKETCH_BITS = 12  # 4,096 registers of one byte: an error of 1.6% on average
 
@@ -27,12 +27,13 @@ def neighborhood_sizes(vertices: DataFrame, edges: DataFrame, hops: int = 3, bit
     links = cut_lineage(links)
     near = links.unionByName(keys.select("v", F.col("v").alias("u")))
     reached = near.groupBy("v").agg(F.hll_sketch_agg(F.xxhash64("u"), bits).alias("seen"), F.count(F.lit(1)).alias("n"))
-    reached = cut_lineage(reached)
+    reached = stored(reached)
     sizes = reached.select("v", F.lit(1).alias("hops"), F.col("n").alias("vertices"))
     for hop in range(2, hops + 1):
         passed = links.join(reached.select(F.col("v").alias("u"), "seen"), "u").select("v", "seen", F.lit(0).cast("long").alias("n"))
         merged = passed.unionByName(reached).groupBy("v").agg(F.hll_union_agg("seen").alias("seen"), F.max("n").alias("n"))
         # An estimate may fall by rounding where nothing new was reached.
-        reached = cut_lineage(merged.select("v", "seen", F.greatest("n", F.hll_sketch_estimate("seen")).alias("n")))
+        merged = merged.select("v", "seen", F.greatest("n", F.hll_sketch_estimate("seen")).alias("n"))
+        reached = stored(merged if hop < hops else merged.drop("seen"))  # nobody needs the last sketches
         sizes = sizes.unionByName(reached.select("v", F.lit(hop).alias("hops"), F.col("n").alias("vertices")))
     return sizes.select("v.*", "hops", "vertices")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from grantgraph.operators.graph import reach
 from grantgraph.operators.graph.communities import communities
 from grantgraph.operators.graph.cycles import cycle_groups
 from grantgraph.operators.graph.reach import neighborhood_sizes
@@ -92,6 +93,20 @@ def test_reach_is_close_to_exact(spark, data_dir):
     assert sum(off) <= 0.01 * len(off)
 
 
+def test_reach_keeps_no_sketches_of_the_last_hop(spark, monkeypatch):
+    kept = []
+    for name in ("cut_lineage", "stored"):
+        keep = getattr(reach, name, None)
+        if keep:
+            monkeypatch.setattr(reach, name, lambda df, keep=keep: kept.append("seen" in df.columns) or keep(df))
+    v = spark.createDataFrame([("P", x) for x in "abcde"], "label string, id string")
+    e = spark.createDataFrame([("P", a, "P", b) for a, b in ("ab", "bc", "cd", "dd")], "src_label string, src_id string, dst_label string, dst_id string")
+    found = {(r.id, r.hops): r.vertices for r in neighborhood_sizes(v, e).collect()}
+    want = {"a": (2, 3, 4), "b": (3, 4, 4), "c": (3, 4, 4), "d": (2, 3, 4), "e": (1, 1, 1)}
+    assert found == {(x, hops): n for x, sizes in want.items() for hops, n in enumerate(sizes, 1)}
+    assert sum(kept) == 2
+
+
 def test_ends_of_edge_changes_as_they_were(spark, data_dir):
     tables = f"{data_dir}/odd"
     log = sorted(spark.read.parquet(f"{tables}/vertex_changes.parquet").collect(), key=lambda r: (r.changed_at, r.change_id))
