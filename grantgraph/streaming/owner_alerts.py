@@ -6,6 +6,7 @@ file has arrived that is too late to add to it, so an alert is final when it is
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -51,8 +52,8 @@ def judge_owner(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
     counts = dict(zip(past, grants))
     today = state.getCurrentWatermarkMs() // DAY_MS
     alerts = []
-    for day in sorted({d for d, _ in pending if d < today}):
-        counts[day] = sum(d == day for d, _ in pending)
+    for day, new in sorted(Counter(d for d, _ in pending if d < today).items()):
+        counts[day] = new
         earlier = sum(n for d, n in counts.items() if day - BEFORE <= d < day)
         if counts[day] >= LEAST and counts[day] * BEFORE >= LEAST * 7 * earlier:
             alerts.append((key[0], day, counts[day], earlier))
@@ -63,7 +64,8 @@ def judge_owner(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
         state.setTimeoutTimestamp((pending[0][0] if pending else max(counts) + BEFORE + 1) * DAY_MS + 1)
     elif state.exists:
         state.remove()
-    yield pd.DataFrame(alerts, columns=["assignee_id", "day", "grants", "earlier"])
+    if alerts:  # most owners have none, and a frame for each of them would take most of the time
+        yield pd.DataFrame(alerts, columns=["assignee_id", "day", "grants", "earlier"])
 
 
 def raise_owner_alerts(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
+
 from grantgraph.operators.graph import reach
 from grantgraph.operators.graph.communities import communities
 from grantgraph.operators.graph.cycles import cycle_groups
@@ -159,3 +161,24 @@ def test_owner_alerts_survive_restarts(spark, scratch):
         seen.append([(r.assignee_id, str(r.date), r.grants, r.earlier) for r in owner_alerts.read_alerts(spark, f"{scratch}/alerts").collect()])
     assert seen == [[], [], [], [("o1", "2010-02-16", 4, 6)]]
     assert [r.id for r in spark.read.parquet(f"{scratch}/late").collect()] == ["late"]
+
+
+def test_owners_without_alerts_give_no_frames():
+    class State:
+        exists = False
+
+        def getCurrentWatermarkMs(self):
+            return 200 * owner_alerts.DAY_MS
+
+        def update(self, value):
+            self.value = value
+
+        def setTimeoutTimestamp(self, at):
+            self.at = at
+
+    def judged(*patents):
+        return list(owner_alerts.judge_owner(("a",), iter([pd.DataFrame(patents, columns=["day", "id"])]), State()))
+
+    assert judged((190, "1"), (190, "2"), (210, "3")) == []
+    (found,) = judged((190, "1"), (190, "2"), (190, "2"), (190, "3"), (191, "4"))
+    assert found.values.tolist() == [["a", 190, 3, 0]]
