@@ -59,6 +59,10 @@ def adjacency(
     return steps.distinct() if distinct else steps
 
 
+def _vertex_struct(label: str, id_: str):
+    return F.struct(F.col(label).alias("label"), F.col(id_).alias("id"))
+
+
 def _step(frontier: DataFrame, adj: DataFrame, group: list[str]) -> DataFrame:
     """Vertices one step from the frontier (``group`` columns carried along), distinct."""
     f = frontier.select(*group, F.col("label").alias("_f_label"), F.col("id").alias("_f_id"))
@@ -134,52 +138,65 @@ def egonet_sizes(
 ) -> DataFrame:
     """For each seed on its own: vertices and edges of its egonet.
 
-    One keyed search for all seeds; the edge count joins each edge to the egonets that
-    hold its source, then keeps those that also hold its target.
+    Each seed has a host: of itself and its neighbours, the one with the most steps. What lies
+    within ``depth - 1`` steps of a host is listed and counted once for all its seeds, and each seed
+    lists only what it reaches beyond that. So many seeds around one hub don't each list the hub's
+    neighbours. Edges are looked up from the end with fewer edges.
     """
-    seeds = seed_keys(graph.vertices, keys)
-    start = seeds.select(
-        F.col("label").alias("seed_label"), F.col("id").alias("seed_id"), "label", "id"
-    )
-    adj = adjacency(graph.edges, edge_labels, direction, distinct=False)
-    near = reachable(start, adj, depth, group=["seed_label", "seed_id"])
-    near = cut_lineage(near.join(graph.vertices.select(*VERTEX_KEY), list(VERTEX_KEY), "left_semi"))
-    vcount = near.groupBy("seed_label", "seed_id").agg(F.count(F.lit(1)).alias("vertices"))
-    e = graph.edges.where(label_filter("label", edge_labels)).select(
-        "src_label", "src_id", "dst_label", "dst_id"
-    )
-    n = near.select("seed_label", "seed_id", "label", "id")
-    by_src = e.join(n, (e["src_label"] == n["label"]) & (e["src_id"] == n["id"])).select(
-        "seed_label", "seed_id", "dst_label", "dst_id"
-    )
-    both = by_src.join(
-        n.select(
-            F.col("seed_label").alias("_sl"), F.col("seed_id").alias("_si"),
-            F.col("label").alias("_l"), F.col("id").alias("_i"),
-        ),
-        (by_src["seed_label"] == F.col("_sl")) & (by_src["seed_id"] == F.col("_si"))
-        & (by_src["dst_label"] == F.col("_l")) & (by_src["dst_id"] == F.col("_i")),
-        "left_semi",
-    )
-    ecount = both.groupBy("seed_label", "seed_id").agg(F.count(F.lit(1)).alias("edges"))
-    return (
-        vcount.join(ecount, ["seed_label", "seed_id"], "left")
-        .select(
-            F.col("seed_label").alias("label"),
-            F.col("seed_id").alias("id"),
-            F.col("vertices").cast("bigint").alias("vertices"),
-            F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
-        )
+    known = graph.vertices.select(_vertex_struct("label", "id").alias("v")).distinct()
+    steps = stored(adjacency(graph.edges, edge_labels, direction))
+    seeds = seed_keys(graph.vertices, keys).where("label is not null and id is not null").distinct()
+    start = seeds.select(_vertex_struct("label", "id").alias("seed"), "label", "id")
+
+    choices = start if depth < 1 else start.unionByName(_step(start, steps, ["seed"]))
+    counts = steps.groupBy(F.col("u_label").alias("label"), F.col("u_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    choices = choices.join(counts, list(VERTEX_KEY), "left")
+    host = F.max(F.struct(F.coalesce("n", F.lit(0)), _vertex_struct("label", "id").alias("host"))).alias("most")
+    start = stored(choices.groupBy("seed").agg(host).select("seed", "most.host", "seed.*"))
+
+    around = reachable(start.select("host", "host.*"), steps, depth - 1, group=["host"])
+    around = stored(around.select("host", _vertex_struct("label", "id").alias("v"), "dist"))
+    layers = [start]
+    for hop in range(1, depth + 1):
+        reached = _step(layers[-1], steps, ["seed", "host"])
+        for seen in layers:
+            reached = reached.join(seen, ["seed", "label", "id"], "left_anti")
+        # The host gets at least as far from there as the seed does.
+        covered = around.where(F.col("dist") < hop).select("host", "v.*")
+        layers.append(stored(reached.join(covered, ["host", "label", "id"], "left_anti").select(*start.columns)))
+    around = around.join(known, "v", "left_semi").select("host", "v")
+    beyond = reduce(DataFrame.unionByName, layers).select("seed", "host", _vertex_struct("label", "id").alias("v"))
+    beyond = stored(beyond.join(known, "v", "left_semi").join(around, ["host", "v"], "left_anti"))
+
+    e = graph.edges.where(label_filter("label", edge_labels))
+    e = e.select(_vertex_struct("src_label", "src_id").alias("a"), _vertex_struct("dst_label", "dst_id").alias("b"))
+    ends = e.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    for end in ("a", "b"):
+        e = e.join(ends.select(F.col("v").alias(end), F.struct("n", "v").alias("rank_" + end)), end)
+    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
+    e = stored(e.select(low["v"].alias("v"), high["v"].alias("high")).groupBy("v", "high").agg(F.count(F.lit(1)).alias("n")))
+
+    up = stored(around.join(e, "v").groupBy("host", F.col("high").alias("v")).agg(F.sum("n").alias("n")))
+    hosts = around.groupBy("host").agg(F.count(F.lit(1)).alias("vertices")).join(
+        up.join(around, ["host", "v"], "left_semi").groupBy("host").agg(F.sum("n").alias("edges")), "host", "left"
     )
+    out = stored(beyond.join(e, "v").select("seed", "host", F.col("high").alias("v"), "n"))
+    parts = [
+        start.join(hosts, "host", "left").select("seed", "vertices", "edges"),
+        beyond.groupBy("seed").agg(F.count(F.lit(1)).alias("vertices"), F.lit(0).alias("edges")),
+        *[found.select("seed", F.lit(0).alias("vertices"), F.col("n").alias("edges")) for found in (
+            beyond.join(up, ["host", "v"]),
+            out.join(around, ["host", "v"], "left_semi"),
+            out.join(beyond, ["seed", "v"], "left_semi"),
+        )],
+    ]
+    sizes = reduce(DataFrame.unionByName, parts).groupBy("seed").agg(F.sum("vertices").alias("vertices"), F.sum("edges").alias("edges"))
+    return sizes.select("seed.*", F.col("vertices").cast("bigint"), F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"))
 
 
 PAIR_COLUMNS = ("src_label", "src_id", "dst_label", "dst_id", "label")
 
 
-def _vertex_struct(label: str, id_: str):
-    return F.struct(F.col(label).alias("label"), F.col(id_).alias("id"))
-
-
 def paths(
     graph: Graph,
     pairs: DataFrame,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -63,3 +66,22 @@ def test_deletes_leave_no_dangling_edges(spark, edges, doomed):
     for r in e.collect():
         assert (r["src_label"], r["src_id"]) in keys and (r["dst_label"], r["dst_id"]) in keys
     assert not keys & set(doomed)
+
+
+@pytest.mark.parametrize("depth, direction, labels", [(0, "both", None), (1, "in", None), (2, "both", None), (2, "out", ["X"]), (3, "both", ["X"])])
+def test_egonet_sizes_equal_a_search_from_each_seed(spark, depth, direction, labels):
+    draw = random.Random(depth)
+    ends = VIDS + [("P", "unknown")]  # edges may have an end that is no vertex
+    edges = [(draw.choice(ends), draw.choice(ends), draw.choice("XXY")) for _ in range(16)] + [(VIDS[0], VIDS[0], "X"), (VIDS[0], VIDS[1], "X")] * 2
+    used = [(a, b) for a, b, label in edges if labels is None or label in labels]
+    steps = {"out": used, "in": [(b, a) for a, b in used], "both": used + [(b, a) for a, b in used]}[direction]
+    expected = set()
+    for seed in VIDS:
+        near = {seed}
+        for _ in range(depth):
+            near |= {b for a, b in steps if a in near}
+        near &= set(VIDS)
+        expected.add((*seed, len(near), sum(a in near and b in near for a, b in used)))
+    seeds = spark.createDataFrame(VIDS + VIDS[:2], "label string, id string")
+    got = traversal.egonet_sizes(build(spark, edges), seeds, depth, labels, direction)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)

@@ -136,6 +136,14 @@ def test_paths_do_not_list_a_hub_for_each_pair(spark, most_rows, mode):
     assert max(most_rows) <= 1_001
 
 
+def test_egonet_sizes_do_not_list_a_hub_for_each_seed(spark, most_rows):
+    seeds = keys(spark, *[("P", str(k)) for k in range(100, 200)])
+    got = traversal.egonet_sizes(star(spark, 1_000), seeds, 2).collect()
+    assert {r["id"] for r in got} == {str(k) for k in range(100, 200)}
+    assert {(r["vertices"], r["edges"]) for r in got} == {(1_001, 1_010)}
+    assert max(most_rows) <= 2_020
+
+
 def test_delete_vertex_removes_its_edges(spark, g):
     d = spark.createDataFrame([("P", "1")], "label string, id string")
     v, e = edits.delete_vertices(g.vertices, g.edges, d)
