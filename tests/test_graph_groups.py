@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 
-from grantgraph.operators.graph import reach
+from grantgraph.operators.graph import components, reach
 from grantgraph.operators.graph.communities import communities
 from grantgraph.operators.graph.cycles import cycle_groups
 from grantgraph.operators.graph.reach import neighborhood_sizes
 from grantgraph.operators.graph.triangles import triangle_counts
 from grantgraph.plans import graph as plans
+from grantgraph.session import cut_lineage
 from grantgraph.streaming import owner_alerts
 
 
@@ -182,3 +183,12 @@ def test_owners_without_alerts_give_no_frames():
     assert judged((190, "1"), (190, "2"), (210, "3")) == []
     (found,) = judged((190, "1"), (190, "2"), (190, "2"), (190, "3"), (191, "4"))
     assert found.values.tolist() == [["a", 190, 3, 0]]
+
+
+def test_components_stop_without_a_round_that_changes_nothing(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    links = spark.createDataFrame([(1, 2), (1, 3), (4, 1), (7, 8), (8, 8), (9, None)], "a long, b long")
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 1, 7: 7, 8: 7}
+    assert len(kept) == 2  # the links and one round
