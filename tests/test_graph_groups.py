@@ -7,13 +7,13 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 
-from grantgraph.operators.graph import components, reach
+from grantgraph.operators.graph import components, cycles, reach
 from grantgraph.operators.graph.communities import communities
 from grantgraph.operators.graph.cycles import cycle_groups
 from grantgraph.operators.graph.reach import neighborhood_sizes
 from grantgraph.operators.graph.triangles import triangle_counts
 from grantgraph.plans import graph as plans
-from grantgraph.session import cut_lineage
+from grantgraph.session import cut_lineage, loop_state
 from grantgraph.streaming import owner_alerts
 
 
@@ -63,6 +63,21 @@ def test_cycles_equal_a_direct_search(spark):
     assert cycle_groups(spark.createDataFrame([("a",)], "id string"), pairs(spark, links).where("false")).first().cycle == "a"
 
 
+def test_cycles_with_null_and_repeated_rows(spark):
+    links = pairs(spark, [("b", "a"), ("a", "b"), ("a", "b"), ("c", None), (None, "c"), (None, None), ("b", "c"), ("d", "d")])
+    nodes = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("d",), (None,)], "id string")
+    found = Counter((r.id, r.cycle) for r in cycle_groups(nodes, links).collect())
+    assert found == Counter([("a", "a"), ("b", "a"), ("b", "a"), ("c", "c"), ("d", "d"), (None, None)])
+
+
+def test_cycle_hops_do_not_repeat_earlier_hops(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(cycles, "loop_state", lambda df, turn: joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner")) or loop_state(df, turn))
+    ring = [(f"v{k}", f"v{(k + 1) % 5}") for k in range(5)]
+    assert {r.cycle for r in cycle_groups(spark.createDataFrame(ring, "id string, next string").select("id"), pairs(spark, ring)).collect()} == {"v0"}
+    assert set(joins) == {3}  # one for each hop
+
+
 def test_triangles_equal_a_direct_count(spark):
     links = random_links(120, 20, 4)
     near = defaultdict(set)
