@@ -31,7 +31,8 @@ def write_search_index(docs: DataFrame, path: str, buckets: int = BUCKETS) -> No
     The index has one row per word and document that holds it (``term, id, score``), where the
     score is what the word adds to that document in any search. Rows are stored in folders by
     the word's hash and in order of the word within their files, so a search reads only the
-    folders and row groups of its own words. The rows of a frequent word are spread over tasks.
+    folders and row groups of its own words. Adaptive execution spreads a large folder over tasks, also
+    if one frequent word fills it.
     """
     docs = cut_lineage(docs.select("id", "words", F.size("words").alias("len")))
     count, mean = docs.agg(F.count(F.lit(1)), F.avg("len")).first()
@@ -41,7 +42,7 @@ def write_search_index(docs: DataFrame, path: str, buckets: int = BUCKETS) -> No
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("len") / F.lit(mean or 1.0)
     score = rarity * (1 + SATURATION) * F.col("tf") / (F.col("tf") + SATURATION * length)
     scored = tf.join(df, "term").select("term", "id", score.alias("score"), _bucket(buckets).alias("bucket"))
-    scored.repartitionByRange("bucket", "term", "id").sortWithinPartitions("bucket", "term", "id").write.partitionBy("bucket").parquet(path)
+    scored.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "id").write.partitionBy("bucket").parquet(path)
 
 
 def _best_of_block(k: int):

@@ -16,6 +16,7 @@ from grantgraph.operators.search import search, write_search_index
 from grantgraph.operators.terms import term_weights
 from grantgraph.operators.topics import find_topics, heaviest_terms, unit_vectors
 from grantgraph.plans import patents
+from grantgraph.session import stored
 
 
 def made_up_documents(count: int, seed: int = 0) -> list[tuple[str, str, list[str]]]:
@@ -97,6 +98,38 @@ def test_search_equals_a_full_scan(spark, scratch):
     assert sorted((q, rank, id, round(score, 9)) for q, rank, id, score in found) == want
 
 
+def test_index_reads_word_counts_twice(spark, scratch, monkeypatch):
+    """Once to count the documents of each word, once to write the index: its rows are dealt out without a sample."""
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(df):
+        def passed(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        kept = stored(df)
+        return kept.mapInArrow(passed, kept.schema) if "tf" in df.columns else kept
+
+    monkeypatch.setattr(text_search, "stored", watched)
+    rows = made_up_documents(60, 3)
+    write_search_index(documents(spark, rows), f"{scratch}/index")
+    pairs = sum(len(set(words)) for _, _, words in rows)
+    assert spark.read.parquet(f"{scratch}/index").count() == pairs
+    assert read.value == 2 * pairs
+
+
+def test_searched_titles_are_of_the_latest_versions(spark, scratch):
+    # Made-up patents: p1 came twice with another title, p2 is not clean, one has no id.
+    columns = "id type number country date abstract title kind num_claims filename withdrawn".split()
+    row = lambda id, title, file, kind="utility": (id, kind, "", "US", "2010-01-05", "text", title, "B2", "1", file, "0")
+    rows = [row("p1", "old pump", "ipg100105.xml"), row("p1", "laser", "ipg100112.xml"), row("p2", "laser", "ipg100105.xml", "design"), row(None, "laser", "ipg100105.xml")]
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/patent.parquet")
+    spark.createDataFrame([("PATENT", x) for x in ("p1", "p1", "p2", "p3", None)], "label string, id string").write.parquet(f"{scratch}/graph_keys.parquet")
+    found = {(r.query_id, r["rank"]) for r in patents.search_patents(spark, scratch).where("id = 'p1'").collect()}
+    assert {query for query, _ in found} == {"p1", "p2"}
+
+
 def test_search_over_many_blocks_stores_no_pairs(spark, scratch, monkeypatch):
     """Documents dealt to several tasks give the same finds, without a row for each search and document."""
     write_search_index(documents(spark, made_up_documents(80, 2)), f"{scratch}/index")
