@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -82,6 +83,7 @@ def raise_owner_alerts(
     raw = read_raw_patent_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     rows = delivered_patents(raw)
     owners = links.where("assignee_id is not null").select(F.col("patent_id").alias("id"), "assignee_id").distinct()
+    owners.persist(StorageLevel.DISK_ONLY)  # every batch joins them, also the one without files that only moves the time on
     owned = rows.where("in_time").join(owners, "id").select("assignee_id", "id", F.datediff("granted", F.lit("1970-01-01")).alias("day"), "arrived")
     alerts = owned.groupBy("assignee_id").applyInPandasWithState(
         judge_owner, "assignee_id string, day int, grants long, earlier long", STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -89,9 +91,13 @@ def raise_owner_alerts(
     alerts = alerts.select("assignee_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date"), "grants", "earlier")
     late = rows.where("not in_time").select("id", "granted", F.col("arrived").cast("date").alias("arrived"))
     queries = []
-    for table, path, name in ((alerts, table_dir, "alerts"), (late, late_dir, "late")):
-        writer = table.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
-        queries.append(_run(writer.outputMode("append"), available_now, timeout))
+    try:
+        for table, path, name in ((alerts, table_dir, "alerts"), (late, late_dir, "late")):
+            writer = table.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
+            queries.append(_run(writer.outputMode("append"), available_now, timeout))
+    finally:
+        if available_now:
+            owners.unpersist()
     return queries
 
 

@@ -179,6 +179,23 @@ def test_owner_alerts_survive_restarts(spark, scratch):
     assert [r.id for r in spark.read.parquet(f"{scratch}/late").collect()] == ["late"]
 
 
+def test_owner_links_are_read_once_for_all_batches(spark, scratch):
+    # Made-up grants: the first batch has the file, the second one only judges the dates that have passed.
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    columns = "id type number country date abstract title kind num_claims filename withdrawn".split()
+    rows = [(f"p{k}", "utility", "", "US", "2010-01-05", "text", "title", "B2", "1", "ipg100105.xml", "0") for k in range(3)]
+    spark.createDataFrame(rows, columns).coalesce(1).write.option("sep", "\t").option("header", True).csv(f"{scratch}/in")
+    links = spark.createDataFrame([(f"p{k}", "o1") for k in range(3)], "patent_id string, assignee_id string")
+    owner_alerts.raise_owner_alerts(spark, f"{scratch}/in", links.mapInArrow(passed, links.schema), f"{scratch}/alerts", f"{scratch}/late", f"{scratch}/state")
+    assert read.value == 3
+
+
 def test_owners_without_alerts_give_no_frames():
     class State:
         exists = False
